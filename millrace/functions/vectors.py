@@ -6,42 +6,50 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from millrace.functions.expressions import holds
 
-def _sum_pairs(left: Column, right: Column, term: Callable[[Column, Column], Column]) -> Column:
-    terms = F.zip_with(left.cast("array<double>"), right.cast("array<double>"), term)
-    return F.aggregate(terms, F.lit(0.0), lambda total, value: total + value)
+# Up to this length a sum is written out term by term, which runs as generated code. Lambda
+# functions are interpreted, about ten times slower, but their plans do not grow.
+_UNROLLED_DIMENSIONS = 64
 
 
-def _constant(query: Sequence[float]) -> Column:
-    return F.lit([float(value) for value in query])
+def _total(vector: Column, query: Sequence[float], term: Callable[..., Column]) -> Column:
+    """The sum of ``term`` over the matching values of two equally long vectors."""
+    query = [float(value) for value in query]
+    if len(query) <= _UNROLLED_DIMENSIONS:
+        return sum((term(vector[i].cast("double"), q) for i, q in enumerate(query)), F.lit(0.0))
+    terms = F.zip_with(vector.cast("array<double>"), F.lit(query), term)
+    return F.aggregate(terms, F.lit(0.0), lambda total, value: total + value)
 
 
 def is_complete(vector: Column, dimensions: int) -> Column:
     """Whether ``vector`` has exactly ``dimensions`` values, none of them null, NaN or infinite."""
-    finite = F.forall(vector, lambda value: value.isNotNull() & (F.abs(value) < math.inf))
-    return vector.isNotNull() & (F.size(vector) == dimensions) & finite
+    # A search that finds nothing is false only if no element is null. NaN sorts above infinity.
+    no_nulls = ~F.array_contains(vector, F.lit(math.inf).cast("float"))
+    bounded = (F.array_min(vector) > -math.inf) & (F.array_max(vector) < math.inf)
+    return holds((F.size(vector) == dimensions) & no_nulls & bounded)
 
 
 def has_direction(vector: Column) -> Column:
-    """Whether ``vector`` is anything but all zeros."""
-    return F.exists(vector, lambda value: value != 0)
+    """Whether a complete ``vector`` is anything but all zeros."""
+    return (F.array_max(vector) != 0) | (F.array_min(vector) != 0)
 
 
-def norm(vector: Column) -> Column:
+def norm(vector: Column, dimensions: int) -> Column:
     """The Euclidean length."""
-    return F.sqrt(_sum_pairs(vector, vector, lambda a, b: a * b))
+    return F.sqrt(_total(vector, [0] * dimensions, lambda value, _: value * value))
 
 
 def dot_product(vector: Column, query: Sequence[float]) -> Column:
     """The sum of the products of matching values."""
-    return _sum_pairs(vector, _constant(query), lambda a, b: a * b)
+    return _total(vector, query, lambda value, wanted: value * wanted)
 
 
 def cosine_similarity(vector: Column, query: Sequence[float]) -> Column:
     """The cosine of the angle between the two. Null if either is all zeros."""
-    return F.try_divide(dot_product(vector, query), norm(vector) * math.hypot(*query))
+    return F.try_divide(dot_product(vector, query), norm(vector, len(query)) * math.hypot(*query))
 
 
 def euclidean_distance(vector: Column, query: Sequence[float]) -> Column:
     """The straight-line distance between the two."""
-    return F.sqrt(_sum_pairs(vector, _constant(query), lambda a, b: (a - b) * (a - b)))
+    return F.sqrt(_total(vector, query, lambda value, wanted: F.pow(value - wanted, 2)))

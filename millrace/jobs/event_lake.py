@@ -1,6 +1,7 @@
 """Batch work on raw event Parquet: a star schema, compaction, dated tables and user journeys."""
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,14 +11,16 @@ from millrace.operators.joins import lookup_join
 from millrace.operators.layout import Compaction, compact, write_sized
 from millrace.operators.ordering import first_per_key, with_next
 from millrace.operators.statistics import analyze
+from millrace.plans.concurrency import concurrently
 from millrace.plans.slices import asc
 from millrace.sources.catalog import register_folder, scratch_database
 from millrace.sources.connectors import Connector
 from millrace.sources.formats import replace_partitions, store, write_folder
-from millrace.sources.tables import read_table, row_address, table_path
+from millrace.sources.tables import TABLE_SCHEMAS, read_table, row_address, table_path
 from millrace.workspace import scratch_folder
 
 EVENT_COLUMNS = ["event_id", "ts", "user_id", "event_type", "value"]
+FACTS = "fact_events"
 # Each dimension table, with its surrogate key and the event column that it stands for.
 DIMENSIONS = {"dim_user": ("user_key", "user_id"), "dim_event_type": ("type_key", "event_type")}
 _DATE_PARTS = {"year": F.year, "month": F.month, "day": F.dayofmonth}
@@ -34,29 +37,29 @@ def build_star_schema(spark: SparkSession, source: str, output: str, database: s
     Keys are hashes of the values they stand for, so facts get theirs without a join and keep
     them from run to run. A collision, which takes billions of members, fails the build.
     """
-    events = spark.read.parquet(source)
-
-    def publish(table: str, stored: DataFrame, partition_by: Sequence[str] = ()) -> None:
-        name = f"{database}.{table}"
-        register_folder(spark, name, f"{output}/{table}", stored.schema, partition_by)
-        analyze(spark, name)
-
+    events = spark.read.schema(TABLE_SCHEMAS["events"]).parquet(source)
     keys = {key: surrogate_key(F.col(column)).alias(key) for key, column in DIMENSIONS.values()}
-    for table, (key, column) in DIMENSIONS.items():
-        members = events.select(keys[key], column).distinct().groupBy(key)
+
+    def build_dimension(table: str) -> None:
+        (key, column), path = DIMENSIONS[table], f"{output}/{table}"
         collision = F.raise_error(f"Two values of {column} have the same key")
         member = F.when(F.count("*") > 1, collision).otherwise(F.first(column)).alias(column)
-        publish(table, store(members.agg(member), f"{output}/{table}"))
+        members = events.select(keys[key], column).distinct().groupBy(key).agg(member)
+        register_folder(spark, f"{database}.{table}", path, store(members, path).schema)
+
+    def build_facts() -> None:
+        days, path = list(_DATE_PARTS), f"{output}/{FACTS}"
+        facts = events.select("event_id", "ts", *keys.values(), "value", *date_parts(days))
+        stored = write_sized(facts, path, days, spread_by=row_address())
+        register_folder(spark, f"{database}.{FACTS}", path, stored.schema, days)
 
-    days = list(_DATE_PARTS)
-    facts = events.select("event_id", "ts", *keys.values(), "value", *date_parts(days))
-    stored = write_sized(facts, f"{output}/fact_events", days, spread_by=row_address())
-    publish("fact_events", stored, days)
+    concurrently(spark, [build_facts, *(partial(build_dimension, table) for table in DIMENSIONS)])
+    analyze(spark, *(f"{database}.{table}" for table in (FACTS, *DIMENSIONS)))
 
 
 def read_star_schema(spark: SparkSession, database: str) -> DataFrame:
     """The facts joined back to both dimensions."""
-    rows = spark.table(f"{database}.fact_events")
+    rows = spark.table(f"{database}.{FACTS}")
     for table, (key, _) in DIMENSIONS.items():
         rows = lookup_join(rows, spark.table(f"{database}.{table}"), key)
     return rows.select(*EVENT_COLUMNS, *_DATE_PARTS, *(key for key, _ in DIMENSIONS.values()))

@@ -6,7 +6,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from millrace.functions.json_values import parse_json
 from millrace.functions.times import to_utc
-from millrace.jobs.events import event_topic, invalid_messages, timed_events, valid_events
+from millrace.jobs.events import event_topic, parse_events, timed_events
 from millrace.plans.barrier import evaluate_once
 from millrace.sources.formats import read_folder
 from millrace.streaming.dedupe import keep_first_deliveries
@@ -20,7 +20,13 @@ ARCHIVE_SCHEMA = (
     "dt date, partition_no int, msg_offset bigint, arrived_at timestamp_ntz, msg_key string,"
     " payload string"
 )
-DEAD_LETTER_SCHEMA = "partition_no int, msg_offset bigint, reason string, payload string"
+OUTCOME_SCHEMAS = {
+    "event": (
+        "partition_no int, msg_offset bigint, id string, user_id string, event_type string,"
+        " event_time timestamp, value double"
+    ),
+    "dead_letter": "partition_no int, msg_offset bigint, reason string, payload string",
+}
 
 
 def start_archive(
@@ -37,14 +43,26 @@ def start_archive(
     return run.to_files(dated, output, file_format, ["dt"])
 
 
-def start_validation(
-    messages: DataFrame, output: str, dead_letters: str, run: Run
-) -> list[StreamingQuery]:
-    """Append valid events, typed, to ``output`` and all other messages to ``dead_letters``."""
-    return [
-        run.stage("events").to_files(valid_events(messages).select(EVENT_COLUMNS), output),
-        run.stage("dead_letters").to_files(invalid_messages(messages), dead_letters),
-    ]
+def start_validation(messages: DataFrame, output: str, run: Run) -> StreamingQuery:
+    """Append typed events to ``output/outcome=event`` and the rest to ``outcome=dead_letter``.
+
+    One query writes both, so a message is parsed once and one commit covers both outputs.
+    """
+    parsed = parse_events(messages)
+    is_valid = F.col("reason").isNull()
+    routed = parsed.select(
+        *EVENT_COLUMNS,
+        "reason",
+        F.when(~is_valid, F.col("payload")).alias("payload"),
+        F.when(is_valid, "event").otherwise("dead_letter").alias("outcome"),
+    )
+    return run.to_files(routed, output, partition_by=["outcome"])
+
+
+def read_validated(spark: SparkSession, output: str, outcome: str) -> DataFrame:
+    """One output of :func:`start_validation`, ``event`` or ``dead_letter``, as committed."""
+    both = read_folder(spark, output, f"{OUTCOME_SCHEMAS[outcome]}, outcome string")
+    return both.where(F.col("outcome") == outcome).drop("outcome")
 
 
 def identified_messages(messages: DataFrame) -> DataFrame:
@@ -64,9 +82,8 @@ def topic_archive_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_dead_letter(spark: SparkSession, data_dir: str) -> DataFrame:
     """Validate the event topic and return the messages that were set aside, with reasons."""
     folder, run = scratch_run(spark, "validation")
-    messages = event_topic(data_dir).stream(spark, run)
-    finish(start_validation(messages, f"{folder}/events", f"{folder}/dead_letters", run))
-    return read_folder(spark, f"{folder}/dead_letters", DEAD_LETTER_SCHEMA)
+    finish([start_validation(event_topic(data_dir).stream(spark, run), f"{folder}/messages", run)])
+    return read_validated(spark, f"{folder}/messages", "dead_letter")
 
 
 def stream_dedupe(spark: SparkSession, data_dir: str, horizon: str | None = None) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,12 +11,13 @@ from millrace.functions.expressions import holds
 from millrace.functions.times import utc_literal
 from millrace.operators.edits import alter_columns, insert_rows
 from millrace.operators.joins import colocated_join, lookup_join, shuffle_join
-from millrace.operators.layout import bucket_count, write_bucketed, write_clustered
+from millrace.operators.layout import bucket_count, cluster, write_bucketed
 from millrace.operators.ordering import with_row_number
 from millrace.operators.statistics import analyze, recorded_statistics
+from millrace.plans.concurrency import concurrently
 from millrace.plans.slices import asc, desc
 from millrace.sources.catalog import register_folder, scratch_database
-from millrace.sources.tables import read_table, row_address, table_path
+from millrace.sources.tables import read_table, table_path
 from millrace.sources.versioned import scratch_table
 from millrace.workspace import scratch_folder
 
@@ -48,8 +50,11 @@ def bucketed_join(spark: SparkSession, data_dir: str) -> DataFrame:
     database = scratch_database(spark, "bucketed")
     lines, orders = read_table(spark, data_dir, "lineitem"), read_table(spark, data_dir, "orders")
     buckets = bucket_count(lines)
-    lines = write_bucketed(lines, f"{database}.lineitem", "l_orderkey", buckets)
-    orders = write_bucketed(orders, f"{database}.orders", "o_orderkey", buckets)
+    writes = [
+        partial(write_bucketed, lines, f"{database}.lineitem", "l_orderkey", buckets),
+        partial(write_bucketed, orders, f"{database}.orders", "o_orderkey", buckets),
+    ]
+    lines, orders = concurrently(spark, writes)
     return colocated_join(lines, _keyed_like_lines(orders), "l_orderkey").select(ORDER_LINE_COLUMNS)
 
 
@@ -58,9 +63,7 @@ def clustered_layout(
 ) -> DataFrame:
     """Rewrite the order lines clustered by ``columns``; read those of 10 to 12 units in 1997."""
     path = f"{scratch_folder(spark, 'clustered')}/lineitem"
-    lines = read_table(spark, data_dir, "lineitem")
-    stored = write_clustered(lines, path, columns, spread_by=row_address())
-    wanted = stored.where(
+    wanted = cluster(spark, table_path(data_dir, "lineitem"), path, columns).where(
         (F.col("l_shipdate") >= utc_literal(datetime(1997, 1, 1)))
         & (F.col("l_shipdate") < utc_literal(datetime(1998, 1, 1)))
         & F.col("l_quantity").isin(10.0, 11.0, 12.0)

@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,6 +13,7 @@ from millrace.operators.edits import concatenate
 from millrace.operators.neighbors import all_neighbors
 from millrace.operators.ordering import top_per_key, with_row_number
 from millrace.operators.similarity import METRICS, nearest_rows
+from millrace.plans.concurrency import concurrently
 from millrace.plans.slices import asc, desc
 from millrace.sources.formats import read_folder, store, write_folder
 from millrace.sources.tables import read_table
@@ -102,4 +104,4 @@ def format_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
         stored = read_folder(spark, f"{folder}/{file_format}", posts.schema, file_format)
         return stored.select(F.lit(file_format).alias("format"), "*")
 
-    return concatenate(map(export, EXPORT_MODES))
+    return concatenate(concurrently(spark, [partial(export, name) for name in EXPORT_MODES]))

@@ -62,6 +62,18 @@ def store_sales(lines: DataFrame, output: str) -> Counted:
     return sales
 
 
+def sales_per_product(lines: DataFrame, output: str) -> DataFrame:
+    """Keep a Parquet copy of the sales as the view ``retail_sales``, and total it per product."""
+    store_sales(lines, output).rows.createOrReplaceTempView("retail_sales")
+    return lines.sparkSession.sql(
+        """
+        SELECT product_id, round(sum(sales_amount), 2) AS total_sales
+        FROM retail_sales
+        GROUP BY product_id
+        """
+    )
+
+
 def write_raw_totals(lines: DataFrame, output: str) -> Counted:
     """Total the sixth field by the fourth, checking nothing else, into tab-separated text.
 
@@ -105,17 +117,9 @@ def flag_high_value_sales(
 
 
 def retail_sales_by_product(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Total sales per product, by SQL on the view ``retail_sales`` of their Parquet copy."""
+    """Total sales per product, over the lines that fit the sales schema."""
     output = f"{scratch_folder(spark, 'retail')}/sales"
-    sales = store_sales(landed_lines(spark, data_dir, "retail"), output).rows
-    sales.createOrReplaceTempView("retail_sales")
-    return spark.sql(
-        """
-        SELECT product_id, round(sum(sales_amount), 2) AS total_sales
-        FROM retail_sales
-        GROUP BY product_id
-        """
-    )
+    return sales_per_product(landed_lines(spark, data_dir, "retail"), output)
 
 
 def retail_sales_by_product_raw(spark: SparkSession, data_dir: str) -> DataFrame:

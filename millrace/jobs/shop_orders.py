@@ -26,6 +26,7 @@ from millrace.streaming.topics import (
 )
 
 ORDER_SCHEMA = "struct<order_id variant, item string, price variant>"
+ORDER_COLUMNS = ["partition_no", "msg_offset", "order_id", "item", "price"]
 PAYMENT_SCHEMA = "struct<amount variant>"
 ITEM_CHANGE_SCHEMA = "batch_no bigint, item string, order_count bigint, avg_price double"
 RELAYED_SCHEMA = "file_path string, line_no bigint, msg_key string, payload string"
@@ -141,8 +142,7 @@ def stream_typed_orders(
 ) -> DataFrame:
     """Name the typed order stream, push the rows that pass ``where``, and return them."""
     folder, run = scratch_run(spark, "typed_orders")
-    orders = typed_orders(shop_topic(data_dir, "orders").stream(spark, run))
-    orders = orders.select("partition_no", "msg_offset", "order_id", "item", "price")
+    orders = typed_orders(shop_topic(data_dir, "orders").stream(spark, run)).select(ORDER_COLUMNS)
     orders.createOrReplaceTempView("typed_orders")
     selected = spark.table("typed_orders").where(where)
     finish([start_push_query(selected, f"{folder}/orders", run, limit)])

@@ -25,3 +25,10 @@ REQUESTS_PER_CLIENT = f"""
 WITH {REQUESTS}
 SELECT ip, count(*) AS req_count, count(*) OVER () AS distinct_ips FROM requests GROUP BY ip
 """
+
+CLIENT_ACTIVITY = f"""
+WITH {REQUESTS}
+SELECT ip, count(*) AS req_count, count(*) FILTER (status >= 400) AS error_count
+FROM requests
+GROUP BY ip
+"""

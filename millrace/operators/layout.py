@@ -69,9 +69,7 @@ def compact(
     ``partition_by`` holds column names or aliased expressions. The source is left as it is and
     a rerun replaces the target.
     """
-    if filesystem.overlap(spark, source, target):
-        raise ValueError("Compaction must write outside the folder that it reads")
-    rows = spark.read.parquet(source)
+    rows = _read_for_rewrite(spark, source, target)
     names = rows.select(*partition_by).columns
     derived = {name: by for name, by in zip(names, partition_by) if isinstance(by, Column)}
     stored = write_sized(rows.withColumns(derived), target, names, target_bytes, row_address())
@@ -80,30 +78,32 @@ def compact(
     return result
 
 
-def write_clustered(
-    frame: DataFrame,
-    path: str,
+def cluster(
+    spark: SparkSession,
+    source: str,
+    target: str,
     columns: Sequence[str],
     target_bytes: int = TARGET_FILE_BYTES,
-    spread_by: Column | None = None,
 ) -> DataFrame:
-    """Overwrite ``path`` so that each file covers a narrow range of all ``columns`` at once.
+    """Rewrite ``source`` to ``target`` so that each file covers a narrow range of all ``columns``.
 
     Each column is cut at its quantiles, and a file holds rows of one cell of the resulting
     grid, so Parquet statistics let a filter on any of the columns skip most files. A crowded
     cell, from a hot value or correlated columns, is split into several files.
     """
+    frame = _read_for_rewrite(spark, source, target)
     total_rows = frame.count()
     rows_per_file = _rows_per_file(frame, target_bytes)
     root = 1 / len(columns)
     ranges = max(_MIN_CLUSTER_RANGES, math.ceil((total_rows / rows_per_file) ** root))
     ranges = min(ranges, math.floor(MAX_PARTITIONS**root))
 
-    cell = F.lit(0)
-    for name in columns:
-        cell = cell * ranges + plan_slices(frame, [asc(name)], ranges, total_rows).number()
-    routed = _one_task_per_file(frame.withColumn("_cell", cell), ["_cell"], rows_per_file, spread_by)
-    return store(routed.drop("_cell").sortWithinPartitions(*columns), path)
+    cell = [f"_range_{place}" for place in range(len(columns))]
+    in_cells = frame.withColumn("_address", row_address())
+    for name, part in zip(columns, cell):
+        in_cells = plan_slices(frame, [asc(name)], ranges, total_rows).assign(in_cells, part)
+    routed = _one_task_per_file(in_cells, cell, rows_per_file, F.col("_address"))
+    return store(routed.select(frame.columns).sortWithinPartitions(*columns), target)
 
 
 def write_bucketed(frame: DataFrame, table: str, key: str, buckets: int) -> DataFrame:
@@ -139,6 +139,12 @@ def write_sorted_outputs(
     return store(in_order, path, partition_by=["output_no"])
 
 
+def _read_for_rewrite(spark: SparkSession, source: str, target: str) -> DataFrame:
+    if filesystem.overlap(spark, source, target):
+        raise ValueError("A rewrite must go outside the folder that it reads")
+    return spark.read.parquet(source)
+
+
 def _rows_per_file(frame: DataFrame, target_bytes: int) -> float:
     """How many rows fill a file, found by writing a sample. Unlimited if all fit with ease."""
     if estimated_bytes(frame) <= target_bytes / 2:

@@ -13,9 +13,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millrace.operators.joins import lookup_join
+from millrace.sources import filesystem
 from millrace.sources.catalog import append_to_table, create_table
 from millrace.sources.commits import COMMIT_NO, Commits
 from millrace.sources.delimited import RecordFormat, is_good, is_rejected
+from millrace.sources.text import list_files, read_numbered_lines
 from millrace.workspace import materialize
 
 REJECT_COLUMNS = ["file_path", "line_no", "line", "reason", "column_name"]
@@ -141,6 +143,16 @@ class IncrementalTable:
         stage = stage.where(path_matches(pattern))
         self.load(stage, lambda files: lookup_join(stage, files, "file_path"))
 
+    def load_folder(self, path: str, pattern: str = ".*") -> None:
+        """:meth:`load` from text files. Only the new ones are opened."""
+
+        def lines_of(files: DataFrame) -> DataFrame:
+            # Spark plans a scan from a list of names in this process in any case.
+            names = [filesystem.literal_pattern(name) for (name,) in files.collect()]
+            return read_numbered_lines(self.spark, names)
+
+        self.load(list_files(self.spark, path).where(path_matches(pattern)), lines_of)
+
     def read(self) -> DataFrame:
         """The rows of all finished loads, led by ``file_path`` and ``line_no``."""
         schema = f"file_path string, line_no bigint, {self.record_format.ddl}"

@@ -26,6 +26,7 @@ MAX_CELLS = 65_536
 MAX_STORED_PER_GROUP = 50_000
 MAX_QUERIES_PER_GROUP = 50_000
 
+_MAX_TASKS = 200_000
 _SAMPLE_ROWS_PER_CELL = 16
 _TRAINING_PASSES = 6
 _TRIAL_QUERIES = 300
@@ -164,6 +165,9 @@ def _match(rows: DataFrame, plan: SearchPlan, k: int, schema: str) -> DataFrame:
     spark = rows.sparkSession
     # One row per cell, so at most MAX_CELLS.
     counts = F.broadcast(spark.createDataFrame(plan.group_counts()))
+    # A fixed width, because the work per byte is too high for partitions to be merged by size.
+    tasks = max(shuffle_width(spark), plan.total_rows * plan.probes // MAX_QUERIES_PER_GROUP)
+    tasks = min(tasks, _MAX_TASKS)
 
     def grouped(side: DataFrame, cells: int, dealt: str, copied: str) -> GroupedData:
         # Both sides come from one table, and a cogroup can tell only aliased columns apart.
@@ -173,9 +177,8 @@ def _match(rows: DataFrame, plan: SearchPlan, k: int, schema: str) -> DataFrame:
             F.pmod(F.xxhash64("id"), f"{dealt}s").alias(dealt),
             F.explode(F.sequence(F.lit(0), F.col(f"{copied}s") - 1)).alias(copied),
         )
-        # A fixed width, because the work per byte is too high for partitions to be merged.
         group = ["cell", "block", "chunk"]
-        return parts.repartition(shuffle_width(spark), *group).groupBy(*group)
+        return parts.repartition(tasks, *group).groupBy(*group)
 
     def search(queries: pa.Table, stored: pa.Table) -> pa.Table:
         places, scores = np.empty((0, 0), np.int32), np.empty(0)
@@ -206,7 +209,8 @@ def _direction_hash(vector: Column) -> Column:
     def rounded(scale: Column) -> Column:
         return F.transform(vector, lambda value: F.rint(value * scale).cast("int"))
 
-    return F.xxhash64(let(10**_DIRECTION_DECIMALS / vectors.norm(vector), rounded))
+    largest = F.greatest(F.array_max(vector), -F.array_min(vector))
+    return F.xxhash64(let(10**_DIRECTION_DECIMALS / largest, rounded))
 
 
 def _probes_needed(rows: DataFrame, cells: Cells, trials: pa.Table, k: int, recall: float) -> int:

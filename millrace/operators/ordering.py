@@ -174,7 +174,7 @@ def _sliced(
     frame: DataFrame, keys: Sequence[str], order: Sequence[SortKey], count: int | None
 ) -> tuple[DataFrame, Slices]:
     slices = plan_slices(frame, [*(asc(key, nulls_first=True) for key in keys), *order], count)
-    return frame.withColumn(_SLICE, slices.number()), slices
+    return slices.assign(frame, _SLICE), slices
 
 
 def _gather(rows: DataFrame, slices: Slices) -> DataFrame:

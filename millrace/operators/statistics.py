@@ -1,10 +1,12 @@
 """Table and column statistics, recorded in the catalog where the optimizer finds them."""
 
 from datetime import datetime, timezone
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from millrace.plans.concurrency import concurrently
 from millrace.session import overridden
 from millrace.sources.catalog import sql_name
 from millrace.sources.literals import literal_rows
@@ -20,11 +22,15 @@ _REPORT_SCHEMA = (
 )
 
 
-def analyze(spark: SparkSession, table: str) -> None:
-    """Record the statistics of ``table`` and its scalar columns, in one pass over it."""
-    columns = ", ".join(sql_name(field.name) for field in _scalar_fields(spark, table))
+def analyze(spark: SparkSession, *tables: str) -> None:
+    """Record the statistics of ``tables`` and their scalar columns, in one pass over each."""
+
+    def statement(table: str) -> str:
+        columns = ", ".join(sql_name(field.name) for field in _scalar_fields(spark, table))
+        return f"ANALYZE TABLE {sql_name(table)} COMPUTE STATISTICS FOR COLUMNS {columns}"
+
     with overridden(spark, {"spark.sql.statistics.ndv.maxError": str(DISTINCT_COUNT_ERROR)}):
-        spark.sql(f"ANALYZE TABLE {sql_name(table)} COMPUTE STATISTICS FOR COLUMNS {columns}")
+        concurrently(spark, [partial(spark.sql, statement(table)) for table in tables])
 
 
 def recorded_statistics(spark: SparkSession, table: str) -> DataFrame:

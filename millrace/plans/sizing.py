@@ -49,9 +49,10 @@ def sample_of(frame: DataFrame, total_rows: int, wanted_rows: int) -> DataFrame:
 def use_all_cores(frame: DataFrame) -> DataFrame:
     """Deal a small input out to all cores ahead of heavy work on each row.
 
-    An input of less than a Parquet row group is scanned by one task. A larger one already has
-    many splits and is returned as it is, without a shuffle.
+    A file of less than a Parquet row group is scanned by one task. An input that is larger or
+    lies in many files already has enough splits, and is returned as it is.
     """
-    if estimated_bytes(frame) > _SMALL_INPUT_BYTES:
+    cores = frame.sparkSession.sparkContext.defaultParallelism
+    if estimated_bytes(frame) > _SMALL_INPUT_BYTES or 2 * len(frame.inputFiles()) >= cores:
         return frame
-    return frame.repartition(frame.sparkSession.sparkContext.defaultParallelism)
+    return frame.repartition(cores)

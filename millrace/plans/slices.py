@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from millrace.functions.expressions import all_of
+from millrace.plans.barrier import evaluate_once
 from millrace.plans.sizing import sample_of
 from millrace.sources.formats import LOSSLESS_OPTIONS
 
@@ -76,18 +77,15 @@ class Slices:
     cuts: Column
     count: int
 
-    def number(self) -> Column:
-        """The slice of the current row, found by binary search."""
-        if self.count == 1:
-            return F.lit(0)
-        steps = [1 << bit for bit in reversed(range((self.count - 1).bit_length()))]
-
-        def advance(found: Column, step: Column) -> Column:
-            candidate = found + step
-            reached = (candidate < self.count) & self._reaches(self.first_row(candidate))
-            return F.when(reached, candidate).otherwise(found)
-
-        return F.aggregate(F.lit(steps), F.lit(0), advance)
+    def assign(self, frame: DataFrame, name: str) -> DataFrame:
+        """Add each row's slice as ``name``, by a binary search unrolled into generated code."""
+        found, reached = F.lit(0), self._reaches(F.col("_cut"))
+        for bit in reversed(range((self.count - 1).bit_length())):
+            frame = frame.withColumn(name, found)
+            candidate = F.col(name) + (1 << bit)
+            frame = frame.withColumn("_cut", self.first_row(candidate))
+            found = F.when(reached, candidate).otherwise(F.col(name))
+        return evaluate_once(frame, name, found).drop("_cut")
 
     def first_row(self, number: Column) -> Column:
         """The row that slice ``number`` starts with. Null for slice 0 and past the last."""
@@ -103,7 +101,7 @@ class Slices:
         for key in reversed(self.order):
             tied = F.col(key.name).eqNullSafe(cut[key.name])
             reached = F.when(tied, reached).otherwise(key.sorts_after(cut[key.name]))
-        return reached
+        return cut.isNotNull() & reached
 
 
 def plan_slices(

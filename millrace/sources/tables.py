@@ -6,6 +6,55 @@ from pyspark.sql.types import StructType
 
 from millrace.sources import filesystem
 
+_MESSAGE = "partition_no int, msg_offset bigint, arrived_at timestamp_ntz, msg_key string"
+
+# The columns that the jobs read from each table. Times are UTC.
+TABLE_SCHEMAS = {
+    "access_log": "file_path string, line_no bigint, line string",
+    "blog_posts": (
+        "post_id string, user_id string, posted_at timestamp_ntz, title string, content string,"
+        " tags array<string>, embedding array<float>, sentiment string"
+    ),
+    "documents": "doc_id bigint, text string",
+    "event_topic": f"{_MESSAGE}, payload string",
+    "events": (
+        "event_id bigint, ts timestamp_ntz, user_id bigint, event_type string, value double,"
+        " props string"
+    ),
+    "file_snapshots": (
+        "snapshot_name string, file_path string, size_bytes bigint, replication int,"
+        " modified_at timestamp_ntz, checksum string"
+    ),
+    "filing_files": "file_path string, kind string, content string",
+    "framed_topic": f"{_MESSAGE}, payload binary",
+    "landing_lines": "folder string, file_path string, line_no bigint, line string",
+    "lineitem": (
+        "l_orderkey bigint, l_partkey bigint, l_suppkey bigint, l_linenumber int,"
+        " l_quantity double, l_extendedprice double, l_discount double, l_tax double,"
+        " l_returnflag string, l_linestatus string, l_shipdate timestamp_ntz"
+    ),
+    "orders": (
+        "o_orderkey bigint, o_custkey bigint, o_orderstatus string, o_totalprice double,"
+        " o_orderdate timestamp_ntz, o_orderpriority string"
+    ),
+    "part": "p_partkey bigint, p_name string, p_brand string, p_retailprice double",
+    "row_writes": (
+        "write_id bigint, target string, op string, written_at timestamp_ntz, user_id string,"
+        " group_id bigint, set_columns array<string>, username string, email string, age int,"
+        " group_name string, delta bigint, ttl_seconds int"
+    ),
+    "schema_versions": "schema_id bigint, subject string, version_no int, definition string",
+    "shop_topics": f"topic string, {_MESSAGE}, payload string",
+    "stock_prices": "ticker string, variable_name string, trade_date date, value double",
+    "supplier": "s_suppkey bigint, s_name string, s_nationkey int",
+    "user_profiles": (
+        "user_id string, username string, email string, age int, country string,"
+        " hobbies array<string>, tags array<string>, metadata map<string,string>,"
+        " addr struct<street string, city string, zip int>,"
+        " phones array<struct<kind string, digits string>>"
+    ),
+}
+
 
 def table_path(data_dir: str, name: str) -> str:
     """Where the table ``name`` lies."""
@@ -14,19 +63,16 @@ def table_path(data_dir: str, name: str) -> str:
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """The table ``name`` as a batch."""
-    return spark.read.parquet(table_path(data_dir, name))
+    return spark.read.schema(TABLE_SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """The table ``name`` as a stream whose backlog is everything stored so far."""
-    return stream_parquet(spark, table_path(data_dir, name))
+    return stream_parquet(spark, table_path(data_dir, name), TABLE_SCHEMAS[name])
 
 
-def stream_parquet(
-    spark: SparkSession, path: str, schema: StructType | str | None = None
-) -> DataFrame:
-    """Stream the Parquet files at ``path``. A folder that may still be empty needs ``schema``."""
-    schema = schema or spark.read.parquet(path).schema
+def stream_parquet(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
+    """Stream the Parquet files at ``path``: a folder, a pattern or a single file."""
     if filesystem.is_file(spark, path):
         # The file source takes a folder or a pattern, but not the name of a single file.
         folder, _, name = path.rpartition("/")

@@ -17,6 +17,16 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.text(path).toDF("line")
 
 
+def stream_lines(spark: SparkSession, path: str) -> DataFrame:
+    """Like :func:`read_lines`, for files as they appear. A file is read once, when it is new."""
+    return spark.readStream.text(path).toDF("line")
+
+
+def list_files(spark: SparkSession, path: str) -> DataFrame:
+    """The ``file_path`` of each file at ``path`` that has content, without opening any."""
+    return spark.read.load(path, "binaryFile").select(_file_path().alias("file_path"))
+
+
 def read_whole_files(spark: SparkSession, path: str) -> DataFrame:
     """``file_path`` and ``content`` of each file at ``path``, unzipped if its name says so.
 

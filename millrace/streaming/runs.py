@@ -15,12 +15,14 @@ from millrace.workspace import scratch_folder
 
 BatchHandler = Callable[[DataFrame, int], None]
 
-# State lies on disk rather than on the heap, and a commit uploads only what changed.
+# State lies on disk rather than on the heap, a commit uploads only what changed, and a write is
+# not preceded by a read just to keep the row count metric.
 _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 # A local disk keeps checksums itself, and the default manager forks processes to rename on it.

@@ -31,6 +31,9 @@ _ROWS_PER_TASK = 1 << 33
 class Topic(Protocol):
     """What jobs need of a topic."""
 
+    def create(self, spark: SparkSession) -> "Topic":
+        """Let readers subscribe before anything is published, and return the topic."""
+
     def read(self, spark: SparkSession) -> DataFrame:
         """The messages stored now, as a batch."""
 
@@ -85,7 +88,6 @@ class FolderTopic:
         )
 
     def create(self, spark: SparkSession) -> "FolderTopic":
-        """Make the folder, so that readers can subscribe before anything is published."""
         filesystem.make_folder(spark, self.path)
         return self
 
@@ -133,6 +135,10 @@ class KafkaTopic:
     name: str
     payload_type: str = "string"
 
+    def create(self, spark: SparkSession) -> "KafkaTopic":
+        """The brokers create topics, on first use or by an administrator's hand."""
+        return self
+
     def read(self, spark: SparkSession) -> DataFrame:
         return self.from_records(spark.read.load(format="kafka", **self._subscription("earliest")))
 
