@@ -81,8 +81,8 @@ def company_csv_load(spark: SparkSession, data_dir: str) -> DataFrame:
     table = f"{scratch_database(spark, 'companies')}.companies"
     rejects = f"{scratch_folder(spark, 'companies')}/rejects"
     load_companies(landed_lines(spark, data_dir, "companies"), table, rejects)
-    as_text = {name: F.to_json(name) for name, kind in COMPANIES.fields.items() if kind == "variant"}
-    return spark.table(table).withColumns(as_text)
+    variants = [name for name, data_type in COMPANIES.fields.items() if data_type == "variant"]
+    return spark.table(table).withColumns({name: F.to_json(name) for name in variants})
 
 
 def distinct_price_rows(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -27,7 +27,8 @@ FROM (SELECT ticker, trade_date, max(value) AS close_price
 """
 
 LATEST_FOOD_RETURNS = f"""
-SELECT (row_number() OVER (ORDER BY primary_ticker, trade_date DESC, company_name))::INT AS position,
+SELECT (row_number() OVER (ORDER BY primary_ticker, trade_date DESC, company_name))::INT
+           AS position,
        primary_ticker, company_name, trade_date, close_price, prev_close, daily_return
 FROM (SELECT DISTINCT primary_ticker, company_name FROM ({LOADED_COMPANIES}))
 JOIN ({DAILY_RETURNS}) ON ticker = primary_ticker

@@ -91,8 +91,8 @@ def replace_days(events: DataFrame, path: str, table: str) -> DataFrame:
 
 def events_star_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the star schema from the raw events and return it joined back together."""
-    database = scratch_database(spark, "star")
-    build_star_schema(spark, table_path(data_dir, "events"), scratch_folder(spark, "star"), database)
+    database, output = scratch_database(spark, "star"), scratch_folder(spark, "star")
+    build_star_schema(spark, table_path(data_dir, "events"), output, database)
     return read_star_schema(spark, database)
 
 
@@ -110,7 +110,9 @@ def partitioned_external_table(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def connector_copy(spark: SparkSession, data_dir: str, target: Connector | None = None) -> DataFrame:
+def connector_copy(
+    spark: SparkSession, data_dir: str, target: Connector | None = None
+) -> DataFrame:
     """Copy the events through a connector, by default to ORC in scratch space, and read them."""
     target = target or Connector("orc", f"{scratch_folder(spark, 'connector')}/events")
     target.write(Connector("parquet", table_path(data_dir, "events")).read(spark))

@@ -59,7 +59,9 @@ def diff_listings(old: DataFrame, new: DataFrame) -> DataFrame:
     share those, as empty files do, they are numbered by name and paired one to one.
     """
     before, after = F.col("old"), F.col("new")
-    change = F.when(before.isNull(), "created").when(after.isNull(), "deleted").otherwise("modified")
+    change = (
+        F.when(before.isNull(), "created").when(after.isNull(), "deleted").otherwise("modified")
+    )
     changed = _by_path(old, new).where(~before.eqNullSafe(after))
     checksum = F.when(change != "modified", F.coalesce(before, after)["checksum"])
     changed = materialize(
@@ -114,7 +116,9 @@ def file_inventory(spark: SparkSession, data_dir: str, snapshot: str = "s2") ->
     return directory_usage(*_snapshots(spark, data_dir, snapshot))
 
 
-def snapshot_diff(spark: SparkSession, data_dir: str, old: str = "s1", new: str = "s2") -> DataFrame:
+def snapshot_diff(
+    spark: SparkSession, data_dir: str, old: str = "s1", new: str = "s2"
+) -> DataFrame:
     """What changed from one snapshot to another."""
     return diff_listings(*_snapshots(spark, data_dir, old, new))
 

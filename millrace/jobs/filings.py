@@ -25,13 +25,14 @@ def _text(key: str) -> Column:
 
 def index_view(raw: DataFrame) -> DataFrame:
     """Who filed what and when, from raw filing headers. What is absent or invalid is null."""
+    accepted = parse_instant(_text("TIMESTAMP_ACCEPTED"), lenient=True)
     return raw.select(
         "file_path",
         "element_no",
         _text("CIK").alias("cik"),
         _text("COMPANY_NAME").alias("company_name"),
         _text("ADSH").alias("adsh"),
-        to_utc(parse_instant(_text("TIMESTAMP_ACCEPTED"), lenient=True)).alias("timestamp_accepted"),
+        to_utc(accepted).alias("timestamp_accepted"),
     )
 
 
@@ -99,4 +100,5 @@ def filings_average_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
         view(elements(parse_array_files(_files(spark, data_dir, kind))))
         for kind, view in TYPED_VIEWS.items()
     )
-    return average_figure(index, attributes, REVENUE_TAG).withColumnRenamed("average", "avg_revenue")
+    revenues = average_figure(index, attributes, REVENUE_TAG)
+    return revenues.withColumnRenamed("average", "avg_revenue")

@@ -37,7 +37,9 @@ def top_patents(lines: DataFrame, k: int) -> DataFrame:
     return top_rows(patents, [desc("claims"), asc("patent_id")], k)
 
 
-def write_graded_students(student_lines: DataFrame, grade_lines: DataFrame, output: str) -> DataFrame:
+def write_graded_students(
+    student_lines: DataFrame, grade_lines: DataFrame, output: str
+) -> DataFrame:
     """Write an ``id,name,grade`` line for each student and grade of equal id, and return them.
 
     ``grade_lines`` are numbered, which lets even identical grades of a hot id be spread out.

@@ -61,7 +61,9 @@ def decoded_events(messages: DataFrame, registry: Registry) -> DataFrame:
     )
 
 
-def start_decoding(messages: DataFrame, registry: Registry, output: str, run: Run) -> StreamingQuery:
+def start_decoding(
+    messages: DataFrame, registry: Registry, output: str, run: Run
+) -> StreamingQuery:
     """Decode a stream into ``output``, with broken messages apart in ``quarantined=true``."""
     return run.to_files(decoded_events(messages, registry), output, partition_by=["quarantined"])
 
@@ -80,7 +82,8 @@ def framed_messages_encode(spark: SparkSession, data_dir: str, version_no: int =
 
 def framed_messages_decode(spark: SparkSession, data_dir: str) -> DataFrame:
     """Decode every stored frame under its writer's schema, quarantining the broken ones."""
-    decoded = decoded_events(read_table(spark, data_dir, "framed_topic"), _registry(spark, data_dir))
+    messages = read_table(spark, data_dir, "framed_topic")
+    decoded = decoded_events(messages, _registry(spark, data_dir))
     path = f"{scratch_folder(spark, 'decoded')}/events"
     return store(decoded, path, partition_by=["quarantined"]).drop("payload", "quarantined")
 

@@ -47,7 +47,9 @@ def write_country_summary(
     return stored
 
 
-def rank_countries(spark: SparkSession, table: str, threshold: float = HIGH_VALUE_FROM) -> DataFrame:
+def rank_countries(
+    spark: SparkSession, table: str, threshold: float = HIGH_VALUE_FROM
+) -> DataFrame:
     """All countries of an invoice table, ranked by their amounts from ``threshold`` up."""
     turnover = spark.sql(
         f"""

@@ -39,8 +39,9 @@ def user_age_expiry(
 def group_static_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """The members of every group, each with their own age and the group's one shared name."""
     log = _log(spark, data_dir, "groups", "group_id", "user_id")
-    members = with_shared_columns(fold_partial_writes(log, ["age"]), log, "group_id", ["group_name"])
-    return members.select("group_id", "user_id", "group_name", "age")
+    members = fold_partial_writes(log, ["age"])
+    named = with_shared_columns(members, log, "group_id", ["group_name"])
+    return named.select("group_id", "user_id", "group_name", "age")
 
 
 def counter_totals(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -91,7 +91,8 @@ def error_prone_ip_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     model = LogisticModel.fit(clients.where("NOT is_test"), ["req_count"], "label")
     scored = clients.withColumn("probability", model.probability())
     scored = scored.withColumn("prediction", (F.col("probability") > 0.5).cast("int"))
-    log.info("Accuracy on test clients: %s", accuracy(scored.where("is_test"), "label", "prediction"))
+    tested = scored.where("is_test")
+    log.info("Accuracy on test clients: %s", accuracy(tested, "label", "prediction"))
     return scored
 
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from millrace.functions.keys import time_of_id
 from millrace.functions.times import utc_literal
 from millrace.operators.edits import concatenate
-from millrace.operators.neighbors import all_neighbors
+from millrace.operators.neighbors import VectorIndex, all_neighbors
 from millrace.operators.ordering import top_per_key, with_row_number
 from millrace.operators.similarity import METRICS, nearest_rows
 from millrace.plans.concurrency import concurrently
@@ -89,6 +89,15 @@ def vector_top_k(
     return concatenate(map(nearest, metrics))
 
 
+def vector_top_k_approx(
+    spark: SparkSession, data_dir: str, query: Sequence[float] = EXAMPLE_QUERY, k: int = 3
+) -> DataFrame:
+    """Index the embeddings, and find the ``k`` most similar to ``query`` in a few of its cells."""
+    path, posts = scratch_folder(spark, "post_index"), _posts(spark, data_dir)
+    index = VectorIndex.build(posts, "post_id", "embedding", EMBEDDING_DIMENSIONS, path, k)
+    return index.search(query, k).withColumnRenamed("id", "post_id")
+
+
 def vector_neighbors_approx(spark: SparkSession, data_dir: str, k: int = 3) -> DataFrame:
     """Every post's ``k`` most similar posts by cosine, found without comparing all pairs."""
     return all_neighbors(_posts(spark, data_dir), "post_id", "embedding", EMBEDDING_DIMENSIONS, k)

@@ -90,7 +90,7 @@ def profile_clone_and_edit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Try an insert, an update and a delete on a clone of the profiles; return both tables."""
     database, folder = scratch_database(spark, "sandbox"), scratch_folder(spark, "sandbox")
     source = VersionedTable(spark, f"{database}.profiles", f"{folder}/profiles")
-    source.publish(read_table(spark, data_dir, "user_profiles").select("user_id", "username", "age"))
+    source.publish(_snapshot(spark, data_dir).select("user_id", "username", "age"))
 
     clone = source.clone(f"{database}.profiles_clone", f"{folder}/profiles_clone")
     clone.edit(insert_rows, literal_rows(spark, [("TEST",)], "user_id string"), ["user_id"])

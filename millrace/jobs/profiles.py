@@ -57,7 +57,8 @@ def profile_flatten(spark: SparkSession, data_dir: str) -> DataFrame:
         "phones": nested.pair_entries(F.col("phones"), "kind", "digits"),
         "addr": nested.record_entries(F.col("addr"), ["street", "city", "zip"]),
     }
-    return nested.flatten_entries(read_table(spark, data_dir, "user_profiles"), ["user_id"], sources)
+    profiles = read_table(spark, data_dir, "user_profiles")
+    return nested.flatten_entries(profiles, ["user_id"], sources)
 
 
 def profile_masking(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -138,7 +138,7 @@ def retail_text_table_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whole-table figures of the sales amounts, from a table declared over the text files."""
     files = f"{scratch_folder(spark, 'retail')}/text"
     lines = landed_lines(spark, data_dir, "retail")
-    write_folder(lines.where(F.col("line_no") > SALES.dialect.header_lines)[["line"]], files, "text")
+    write_folder(lines.where(~SALES.dialect.skips()).select("line"), files, "text")
     table = f"{scratch_database(spark, 'retail')}.sales"
     declare_text_table(spark, table, files, SALES.fields)
     return spark.sql(

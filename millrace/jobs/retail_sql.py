@@ -4,7 +4,9 @@ from millrace.jobs.shared_sql import as_integer, as_number
 
 SALES = f"""
 split_lines AS (
-    SELECT *, string_split(line, ',') AS f FROM landing_lines WHERE folder = 'retail' AND line_no > 1
+    SELECT *, string_split(line, ',') AS f
+    FROM landing_lines
+    WHERE folder = 'retail' AND line_no > 1
 ),
 sales_lines AS (
     SELECT file_path, line_no, line, f, {as_integer("f[1]")} AS sales_id,

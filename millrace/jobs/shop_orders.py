@@ -166,7 +166,7 @@ def orders_by_item_changelog(spark: SparkSession, data_dir: str) -> DataFrame:
     changes = FolderTopic(f"{folder}/changes", "orders_by_item").create(spark)
     replay = DailyReplay.of(shop_topic(data_dir, "orders").read(spark))
     replay.run(lambda: [start_item_changelog(replay.stream, changes, run)])
-    received = changes.read(spark).select(F.from_json("payload", ITEM_CHANGE_SCHEMA).alias("change"))
+    received = changes.read(spark).withColumn("change", F.from_json("payload", ITEM_CHANGE_SCHEMA))
     return received.select("change.*").dropDuplicates(["batch_no", "item"])
 
 

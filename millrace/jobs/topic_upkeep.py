@@ -110,4 +110,5 @@ def skewed_user_join(spark: SparkSession, data_dir: str) -> DataFrame:
         "partition_no", "msg_offset", F.col("msg_key").alias("user_id")
     )
     profiles = read_table(spark, data_dir, "user_profiles").select("user_id", "username", "country")
-    return salted_join(messages, profiles, "user_id").select(*messages.columns, "username", "country")
+    joined = salted_join(messages, profiles, "user_id")
+    return joined.select(*messages.columns, "username", "country")

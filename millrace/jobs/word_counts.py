@@ -46,7 +46,12 @@ def count_first_words(lines: DataFrame, table: str, location: str) -> DataFrame:
     write_folder(lines.select("line"), location, "text", "errorifexists")
     declare_text_table(spark, table, location, {"word": "string"}, delimiter=" ")
     return spark.sql(
-        f"SELECT word, count(*) AS count FROM {sql_name(table)} WHERE word != '' GROUP BY word"
+        f"""
+        SELECT word, count(*) AS count
+        FROM {sql_name(table)}
+        WHERE word IS NOT NULL
+        GROUP BY word
+        """
     )
 
 

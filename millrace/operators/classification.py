@@ -36,13 +36,13 @@ class LogisticModel:
         Equal rows are folded into one weighted row first, so with features such as counts the
         solver iterates over a tiny table. Without rows, both labels are equally likely.
         """
-        weighted = rows.groupBy(*features, label).agg(F.count("*").alias("_weight"))
         if rows.isEmpty():
             return cls({}, 0.0)
-        vectors = VectorAssembler(inputCols=list(features), outputCol="features").transform(weighted)
+        weighted = rows.groupBy(*features, label).agg(F.count("*").alias("_weight"))
+        assemble = VectorAssembler(inputCols=list(features), outputCol="features")
         fitted = LogisticRegression(
             labelCol=label, weightCol="_weight", family="binomial", tol=1e-9
-        ).fit(vectors)
+        ).fit(assemble.transform(weighted))
         return cls(dict(zip(features, map(float, fitted.coefficients))), fitted.intercept)
 
     def probability(self) -> Column:

@@ -57,14 +57,16 @@ def salted_join(
     if how not in ("inner", "left"):
         raise ValueError(f"A salted join is inner or left, not {how!r}")
     hot = hot_keys(left, key) if hot is None else hot
-    if hot.isEmpty():
-        return left.join(right, key, how)
+    if how == "inner" and hot.isEmpty():
+        return left.join(right, key)
 
     def with_pieces(side: DataFrame) -> DataFrame:
         counts = F.broadcast(hot.select(key, F.col("pieces").alias("_pieces")))
         return side.join(counts, key, "left").fillna({"_pieces": 1})
 
-    piece = F.pmod(row_hash(left.schema), F.col("_pieces")).cast("int")
+    # A null key matches nothing, so the rows that a left join keeps with one may go anywhere.
+    spread = row_hash(left.schema)
+    piece = F.when(F.col(key).isNull(), spread).otherwise(F.pmod(spread, "_pieces"))
     every_piece = F.explode(F.sequence(F.lit(0), F.col("_pieces") - 1))
     dealt = with_pieces(left).withColumn("_piece", piece).drop("_pieces")
     copied = with_pieces(right).withColumn("_piece", every_piece).drop("_pieces")

@@ -7,25 +7,28 @@ many it must search depends on the data, so that is measured against exact answe
 
 import logging
 import math
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, GroupedData
+from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
 from millrace.functions import vectors
 from millrace.functions.expressions import let
 from millrace.operators.ordering import top_per_key
+from millrace.operators.similarity import nearest_rows
 from millrace.plans.sizing import sample_of, shuffle_width
 from millrace.plans.slices import asc, desc
+from millrace.sources.formats import read_folder, write_folder
 from millrace.sources.literals import literal_rows
 
 MAX_CELLS = 65_536
 MAX_STORED_PER_GROUP = 50_000
 MAX_QUERIES_PER_GROUP = 50_000
 
+_CELL_SCHEMA = "cell int, centre array<double>, probes int"
 _MAX_TASKS = 200_000
 _SAMPLE_ROWS_PER_CELL = 16
 _TRAINING_PASSES = 6
@@ -160,6 +163,49 @@ def all_neighbors(
     return best.select(F.col("id").alias(key), "neighbor_id", "position", "score")
 
 
+@dataclass(frozen=True)
+class VectorIndex:
+    """Vectors stored at ``path`` in order of their cell, so one search reads only a few cells."""
+
+    spark: SparkSession
+    path: str
+
+    @classmethod
+    def build(
+        cls,
+        frame: DataFrame,
+        key: str,
+        vector: str,
+        dimensions: int,
+        path: str,
+        k: int = 3,
+        recall: float = 0.99,
+    ) -> "VectorIndex":
+        """Overwrite ``path`` with an index tuned for the ``k`` nearest of queries like its rows."""
+        spark, rows = frame.sparkSession, searchable(frame, key, vector, dimensions)
+        if not (total_rows := rows.count()):
+            raise ValueError("There are no usable vectors to index")
+        plan = SearchPlan.fit(rows, total_rows, k, recall)
+        in_cells = rows.withColumn("cell", plan.cells.nearest(F.col("vector"), 1)[0])
+        by_cell = in_cells.repartitionByRange("cell", "id").sortWithinPartitions("cell")
+        write_folder(by_cell, f"{path}/vectors")
+        centres = [(i, centre, plan.probes) for i, centre in enumerate(plan.cells.centres.tolist())]
+        write_folder(literal_rows(spark, centres, _CELL_SCHEMA), f"{path}/cells")
+        return cls(spark, path)
+
+    def candidates(self, query: Sequence[float], probes: int | None = None) -> DataFrame:
+        """The stored rows in the cells nearest to ``query``. An unusual query needs more probes."""
+        cells = read_folder(self.spark, f"{self.path}/cells", _CELL_SCHEMA)
+        dimensions, tuned = cells.select(F.size("centre"), "probes").first()
+        nearest = nearest_rows(cells, "cell", "centre", dimensions, query, k=probes or tuned)
+        stored = self.spark.read.parquet(f"{self.path}/vectors")
+        return stored.where(F.col("cell").isin([row.cell for row in nearest.collect()]))
+
+    def search(self, query: Sequence[float], k: int = 3, probes: int | None = None) -> DataFrame:
+        """``position``, ``id`` and cosine ``score`` of the ``k`` best :meth:`candidates`."""
+        return nearest_rows(self.candidates(query, probes), "id", "vector", len(query), query, k=k)
+
+
 def _match(rows: DataFrame, plan: SearchPlan, k: int, schema: str) -> DataFrame:
     """Each row's best ``k + 1`` matches, itself among them, in every group that it probes."""
     spark = rows.sparkSession
@@ -228,7 +274,8 @@ def _probes_needed(rows: DataFrame, cells: Cells, trials: pa.Table, k: int, reca
             trial = np.arange(len(places)).repeat(places.shape[1])
             yield pa.record_batch({"trial": trial, "cell": homes, "score": scores.ravel()})
 
-    matches = rows.select("vector").mapInArrow(exact_matches, "trial bigint, cell int, score double")
+    schema = "trial bigint, cell int, score double"
+    matches = rows.select("vector").mapInArrow(exact_matches, schema)
     # The best match of a trial is the trial itself.
     truth = top_per_key(matches, ["trial"], [desc("score")], k + 1).where("position > 1").toArrow()
     if not len(truth):

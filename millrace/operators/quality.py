@@ -62,5 +62,7 @@ def mask_columns(frame: DataFrame, masks: Mapping[str, Mask]) -> DataFrame:
     for name, mask in masks.items():
         column, _, field = name.partition(".")
         masked = mask(F.col(name))
-        frame = frame.withColumn(column, F.col(column).withField(field, masked) if field else masked)
+        if field:
+            masked = F.col(column).withField(field, masked)
+        frame = frame.withColumn(column, masked)
     return frame

@@ -131,7 +131,8 @@ def map_reduce(
 
     pairs = map_partitions(lines.select("line"), map_split, f"key {key_type}, value {value_type}")
     by_key = pairs.repartition("key").sortWithinPartitions("key")
-    return map_partitions(by_key, reduce_keys, f"key {key_type}, result {result_type or value_type}")
+    result_schema = f"key {key_type}, result {result_type or value_type}"
+    return map_partitions(by_key, reduce_keys, result_schema)
 
 
 def _combined(pairs: Iterable[tuple], combiner: Reducer) -> Iterator[tuple]:

@@ -52,8 +52,8 @@ class Connector:
 
     def read(self, spark: SparkSession) -> DataFrame:
         """The table. Filters and column choices are pushed down if the connector can."""
-        return spark.read.load(self.path, self.name, **self._all_options())
+        return spark.read.options(**self._all_options()).load(self.path, self.name)
 
     def write(self, frame: DataFrame, mode: str = "errorifexists") -> None:
         """Write ``frame`` from all tasks at once."""
-        frame.write.save(self.path, self.name, mode, **self._all_options())
+        frame.write.options(**self._all_options()).save(self.path, self.name, mode)

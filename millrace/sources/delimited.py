@@ -132,17 +132,16 @@ def declare_text_table(
 ) -> None:
     """Make the unquoted, headerless text files at ``path`` queryable as ``name``.
 
-    The files stay as they are and the schema is applied on every read: a field that is missing
-    or does not fit is null, extra fields are ignored, and only blank lines are skipped. The raw
-    lines remain available as ``<name>_lines``.
+    The files stay as they are and the schema is applied on every read: a field that is missing,
+    empty or does not fit is null, extra fields are ignored, and only blank lines are skipped. The
+    raw lines remain available as ``<name>_lines``.
     """
     spark.catalog.createTable(f"{name}_lines", path, "text", lineSep="\n")
-    columns = ", ".join(
-        f"{parse_as_sql(f'split_part(value, {sql_text(delimiter)}, {place})', data_type)}"
-        f" AS {sql_name(field)}"
-        for place, (field, data_type) in enumerate(fields.items(), start=1)
-    )
+    columns = []
+    for place, (field, data_type) in enumerate(fields.items(), start=1):
+        text = f"nullif(split_part(value, {sql_text(delimiter)}, {place}), '')"
+        columns.append(f"{parse_as_sql(text, data_type)} AS {sql_name(field)}")
     spark.sql(
-        f"CREATE VIEW {sql_name(name)} AS SELECT {columns}"
+        f"CREATE VIEW {sql_name(name)} AS SELECT {', '.join(columns)}"
         f" FROM {sql_name(f'{name}_lines')} WHERE trim(value) != ''"
     )

@@ -22,6 +22,7 @@ LOSSLESS_OPTIONS = {
         **_EXACT_TIMES,
         "header": "true",
         "escape": '"',
+        "charToEscapeQuoteEscaping": '"',
         "multiLine": "true",
         "lineSep": "\n",
         "ignoreLeadingWhiteSpace": "false",
@@ -54,6 +55,17 @@ def read_folder(
     return spark.read.load(path, file_format, schema, **options).select(schema.names)
 
 
+def read_csv(
+    spark: SparkSession, path: str, schema: StructType | str | None = None, infer: bool = False
+) -> DataFrame:
+    """Clean CSV with a header and one record per line, which can be read in splits.
+
+    The columns are those of ``schema``, or inferred in an extra pass, or else all text. For
+    files that may hold bad lines, see ``millrace.sources.delimited``.
+    """
+    return spark.read.csv(path, schema, header=True, escape='"', inferSchema=infer, mode="FAILFAST")
+
+
 def store(
     frame: DataFrame, path: str, file_format: str = "parquet", partition_by: Sequence[str] = ()
 ) -> DataFrame:

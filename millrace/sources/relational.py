@@ -40,16 +40,20 @@ class Database:
         """
         column = self.quote(spark, split_by)
         low, high = self.first_row(spark, f"SELECT MIN({column}), MAX({column}) FROM {table}")
-        return spark.read.jdbc(
-            self.url,
+        return self.scan(
+            spark,
             table,
             column=split_by,
             lowerBound=math.floor(low or 0),
             upperBound=math.ceil(high or 0),
             numPartitions=self.connections,
-            properties=dict(self.properties),
         )
 
+    def scan(self, spark: SparkSession, table: str, **partitioning) -> DataFrame:
+        """``table``, split as ``DataFrameReader.jdbc`` is told. Zoneless times stay zoneless."""
+        reader = spark.read.option("preferTimestampNTZ", "true")
+        return reader.jdbc(self.url, table, properties=dict(self.properties), **partitioning)
+
     def first_row(self, spark: SparkSession, query: str) -> list:
         """The first row of a query that runs inside the database."""
         with self._statement(spark) as statement:
@@ -162,8 +166,7 @@ class LookupTable:
         key, count = self.database.quote(spark, ROW_KEY), self.database.connections
         edges = ["0", *(f"{0x10000 * i // count:04x}" for i in range(1, count)), "g"]
         ranges = [f"{key} >= '{low}' AND {key} < '{high}'" for low, high in pairwise(edges)]
-        url, properties = self.database.url, dict(self.database.properties)
-        return spark.read.jdbc(url, self.name, predicates=ranges, properties=properties).drop(ROW_KEY)
+        return self.database.scan(spark, self.name, predicates=ranges).drop(ROW_KEY)
 
     def _write(self, rows: DataFrame, table: str, mode: str) -> None:
         key_text = F.to_json(F.array(*(F.col(key).cast("string") for key in self.keys)))

@@ -34,6 +34,7 @@ _LOCAL_DISK_SETTINGS = {
     ),
 }
 
+_starting = threading.Lock()
 log = logging.getLogger(__name__)
 
 
@@ -84,7 +85,7 @@ class Run:
                 defaults |= _LOCAL_DISK_SETTINGS
         trigger = {"processingTime": self.every} if self.every else {"availableNow": True}
         # A query copies the session's settings as it starts.
-        with overridden(spark, unset_settings(spark, defaults)):
+        with _starting, overridden(spark, unset_settings(spark, defaults)):
             return writer.trigger(**trigger).start(checkpointLocation=self.checkpoint)
 
 

@@ -15,6 +15,9 @@ from millrace.streaming.runs import Run
 from tests.odd_rows import write_tables_with_odd_rows
 from tests.support import Inbox
 
+# On tiny inputs the optimising compiler costs more than it gains.
+QUICK_JVM = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
+
 # Every example runs Spark jobs, so there are few of them and a failure is not shrunk.
 settings.register_profile(
     "spark",
@@ -41,8 +44,7 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
             # No result may depend on the session's zone, so the tests use one with summer time.
             "spark.sql.session.timeZone": "Europe/Berlin",
             "spark.driver.memory": "3g",
-            # On tiny inputs the optimising compiler costs more than it gains.
-            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+            "spark.driver.extraJavaOptions": QUICK_JVM,
         },
     )
     session.sparkContext.setLogLevel("OFF")

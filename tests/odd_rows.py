@@ -144,7 +144,7 @@ FILINGS = [
     ("index", '[{"CIK":"odd","COMPANY_NAME":"O","TIMESTAMP_ACCEPTED":"2025-03-30 02:30:00.5"}]'),
     ("index", '[{"CIK":"void","TIMESTAMP_ACCEPTED":"2025-03-30T02:30:00-08:00"}]'),
     ("attributes", '[{"CIK":"odd","TAG":"Revenues","VALUE":1e21,"PERIOD_END_DATE":"2024-2-9"}]'),
-    ("attributes", '[{"CIK":"void","TAG":"Revenues","VALUE":"1e3"},{"TAG":"Revenues","VALUE":true}]'),
+    ("attributes", '[{"CIK":"void","TAG":"Revenues","VALUE":"1e3"},{"VALUE":true}]'),
     ("attributes", '[{"CIK":7,"TAG":"Revenues","VALUE":"-0.5","PERIOD_END_DATE":"2024-02-29"}]'),
 ]
 

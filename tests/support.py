@@ -1,14 +1,21 @@
 """Helpers for building small inputs and comparing results."""
 
+import gzip
 import json
 import math
+import time
+from collections import Counter
+from collections.abc import Callable
 from datetime import datetime, timedelta
+from itertools import groupby
 from pathlib import Path
 
 import duckdb
+import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
 MESSAGE_SCHEMA = pa.schema(
@@ -69,8 +76,8 @@ def assert_matches_sql(result: DataFrame, sql: str, data_dir: str | Path) -> Non
 
 def event(minute: float, event_type: str = "view", **fields) -> str:
     """The payload of a valid event that happened ``minute`` minutes after ten."""
-    time = (MORNING + timedelta(minutes=minute)).isoformat() + "Z"
-    body = {"id": f"e{minute}", "user_id": "u1", "event_type": event_type, "event_time": time}
+    moment = (MORNING + timedelta(minutes=minute)).isoformat() + "Z"
+    body = {"id": f"e{minute}", "user_id": "u1", "event_type": event_type, "event_time": moment}
     return json.dumps(body | fields)
 
 
@@ -91,3 +98,60 @@ class Inbox:
         pq.write_table(pa.table(list(zip(*messages)), schema=MESSAGE_SCHEMA), hidden)
         hidden.rename(self.folder / f"{self.offset:06}.parquet")
         self.offset += len(payloads)
+
+
+def largest_partition_share(result: DataFrame) -> float:
+    """The share of the rows of ``result`` that its fullest partition holds."""
+    sizes = Counter(row[0] for row in rows_of(result.select(F.spark_partition_id(), "*")))
+    return max(sizes.values()) / sizes.total()
+
+
+def forget_last_commit(checkpoint: str) -> None:
+    """Leave a checkpoint as a crash just after the sink's write would, so the batch runs again."""
+    commits = Path(checkpoint, "commits")
+    last = max(int(path.name) for path in commits.iterdir() if path.name.isdigit())
+    for name in (f"{last}", f".{last}.crc"):
+        (commits / name).unlink(missing_ok=True)
+
+
+def wait_until(condition: Callable[[], object], seconds: float = 120) -> None:
+    """Return once ``condition`` holds."""
+    deadline = time.monotonic() + seconds
+    while not condition():
+        assert time.monotonic() < deadline, "The condition never came true"
+        time.sleep(0.1)
+
+
+def write_files(folder: Path, files: dict[str, str]) -> str:
+    """Write text files by relative name, zipped if it says so, and return the folder's path."""
+    for name, content in files.items():
+        (folder / name).parent.mkdir(parents=True, exist_ok=True)
+        data = content.encode()
+        (folder / name).write_bytes(gzip.compress(data) if name.endswith(".gz") else data)
+    return str(folder)
+
+
+def text_lines(folder: Path | str) -> list[str]:
+    """The lines of a text output, sorted."""
+    parts = Path(folder).rglob("part-*")
+    return sorted(line for part in parts for line in part.read_text().split("\n")[:-1])
+
+
+def neighbor_recall(found: DataFrame, vectors: dict[str, list[float]], k: int = 3) -> float:
+    """Check that ``found`` is well formed, and return the share of true neighbours in it."""
+    place = {key: i for i, key in enumerate(vectors)}
+    unit = np.array(list(vectors.values()))
+    unit /= np.linalg.norm(unit, axis=1, keepdims=True)
+    cosines = unit @ unit.T
+    np.fill_diagonal(cosines, -np.inf)
+    threshold = np.sort(cosines, axis=1)[:, -k] - 1e-6
+
+    hits = 0
+    rows = sorted(rows_of(found), key=lambda row: (row[0], row[2]))
+    for key, group in groupby(rows, lambda row: row[0]):
+        _, others, positions, scores = zip(*group)
+        assert positions == tuple(range(1, len(set(others)) + 1)) and len(others) <= k
+        assert list(scores) == sorted(scores, reverse=True)
+        assert np.allclose(scores, cosines[place[key], [place[o] for o in others]], 0, 1e-12)
+        hits += sum(score >= threshold[place[key]] for score in scores)
+    return hits / (k * len(vectors))
