@@ -25,7 +25,7 @@ from millrace.streaming.lateness import LateRouter
 from millrace.streaming.push import start_push_query
 from millrace.streaming.runs import Run
 from millrace.streaming.sinks import AppendFolder, KeyedTable
-from millrace.streaming.topics import open_topic
+from millrace.streaming.topics import open_topic, publish_stream
 from millrace.streaming.windows import Windows
 
 Queries = list[StreamingQuery]
@@ -152,8 +152,29 @@ def route_late_events(
     return [run.to_handler(events.select(ingestion.EVENT_COLUMNS), router.route)]
 
 
+def encode_events(
+    spark: SparkSession,
+    source: str,
+    registry: str,
+    target: str,
+    run: Run,
+    topic: str = "events",
+    target_topic: str = "framed_events",
+    version: int = 1,
+) -> Queries:
+    """Publish valid JSON events to another topic as schema-tagged binary messages."""
+    schema = Registry.load(spark.read.parquet(registry)).version(framed_events.SUBJECT, version)
+    frames = framed_events.frame_events(open_topic(source, topic).stream(spark, run), schema)
+    return [publish_stream(frames, open_topic(target, target_topic, "binary"), run)]
+
+
 def decode_frames(
-    spark: SparkSession, source: str, registry: str, output: str, run: Run, topic: str = "events"
+    spark: SparkSession,
+    source: str,
+    registry: str,
+    output: str,
+    run: Run,
+    topic: str = "framed_events",
 ) -> Queries:
     """Decode schema-tagged binary events, quarantining the broken ones."""
     messages = open_topic(source, topic, "binary").stream(spark, run)
@@ -216,7 +237,13 @@ def match_payments(
 
 
 def relay_orders(
-    spark: SparkSession, feed: str, raw: str, processed: str, output: str, run: Run
+    spark: SparkSession,
+    feed: str,
+    raw: str,
+    processed: str,
+    output: str,
+    run: Run,
+    horizon: str | None = None,
 ) -> Queries:
     """Relay new key:payload files through a raw and a processed topic into JSON files."""
     return shop_orders.start_order_relay(
@@ -226,6 +253,7 @@ def relay_orders(
         output,
         _rejects(output),
         run,
+        horizon,
     )
 
 
@@ -257,6 +285,7 @@ COMMANDS = (
     validate_events,
     dedupe_events,
     route_late_events,
+    encode_events,
     decode_frames,
     count_views,
     push_orders,

@@ -4,7 +4,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType, StructType, VariantType
 
-from millrace.functions.times import to_utc
+from millrace.functions.times import to_instant, to_utc
 
 _TIME_UUID = r"(?i)^[0-9a-f]{8}-[0-9a-f]{4}-1[0-9a-f]{3}-[0-9a-f]{4}-[0-9a-f]{12}\z"
 # Version 1 UUIDs count from 1582-10-15 (RFC 9562), this many microseconds before 1970.
@@ -38,6 +38,20 @@ def surrogate_key(natural_key: Column) -> Column:
     return F.xxhash64(natural_key.isNull(), natural_key)
 
 
+def time_id(utc_time: Column, distinguisher: Column) -> Column:
+    """A version 1 UUID for a UTC time, with the other bits hashed from ``distinguisher``."""
+    ticks = (F.unix_micros(to_instant(utc_time)) + _UUID_EPOCH_MICROS) * 10
+    clock, node = (F.lpad(F.hex(number), 16, "0") for number in (ticks, F.xxhash64(distinguisher)))
+    groups = [
+        clock.substr(9, 8),
+        clock.substr(5, 4),
+        F.concat(F.lit("1"), clock.substr(2, 3)),
+        F.concat(F.lit("8"), node.substr(2, 3)),
+        node.substr(5, 12),
+    ]
+    return F.when(ticks >= 0, F.lower(F.concat_ws("-", *groups)))
+
+
 def time_of_id(time_uuid: Column) -> Column:
     """The UTC time inside a version 1 UUID, or null for any other text.
 

@@ -25,7 +25,7 @@ def pseudonym(secret: str) -> Mask:
     """A rule that replaces text with its HMAC-SHA256 (RFC 2104) in hexadecimal.
 
     Equal texts get equal tokens, so masked tables still join. Without the secret, a guessed
-    value cannot be checked against a token.
+    value cannot be checked against a token. It is part of the query plan, so guard event logs.
     """
     key = secret.encode()
     if len(key) > _SHA256_BLOCK_BYTES:

@@ -11,7 +11,7 @@ from millrace.operators.ordering import top_per_key, top_rows
 from millrace.plans.slices import asc, desc
 from millrace.sources.catalog import scratch_database
 from millrace.sources.delimited import Dialect, RecordFormat
-from millrace.sources.formats import store
+from millrace.sources.formats import store, write_folder
 from millrace.sources.tables import read_table
 from millrace.workspace import scratch_folder
 
@@ -40,10 +40,10 @@ log = logging.getLogger(__name__)
 
 
 def load_companies(stage: DataFrame, table: str, rejects: str) -> int:
-    """Append the staged company files to ``table``, and write their bad lines to ``rejects``."""
+    """Append the staged company files to ``table``, and their bad lines to ``rejects``."""
     load = BulkLoad.prepare(stage, COMPANIES, COMPANY_FILES)
-    rejected = store(load.rejected_lines(), rejects)
-    log.info("Rejected %d company lines; see %s", rejected.count(), rejects)
+    write_folder(load.rejected_lines(), rejects, mode="append")
+    log.info("Rejected %d company lines; see %s", load.rejected_lines().count(), rejects)
     return load.into(table, OnError.CONTINUE)
 
 
@@ -69,10 +69,9 @@ def latest_returns(prices: DataFrame, companies: DataFrame, name_like: str, k: i
     named = matching.select(F.col("primary_ticker").alias("ticker"), "company_name").distinct()
     # No report row can come from beyond a ticker's first k names or its last k days.
     named = top_per_key(named, ["ticker"], [asc("company_name")], k).drop("position")
-    returns = daily_returns(prices.join(named, "ticker", "semi"))
-    returns = top_per_key(returns, ["ticker"], [desc("trade_date")], k).drop("position")
+    returns = top_per_key(daily_returns(prices), ["ticker"], [desc("trade_date")], k)
     order = [asc("ticker"), desc("trade_date"), asc("company_name")]
-    report = top_rows(named.join(returns, "ticker"), order, k)
+    report = top_rows(named.join(returns.drop("position"), "ticker"), order, k)
     return report.withColumnRenamed("ticker", "primary_ticker")
 
 

@@ -15,7 +15,7 @@ from millrace.plans.concurrency import concurrently
 from millrace.plans.slices import asc
 from millrace.sources.catalog import register_folder, scratch_database
 from millrace.sources.connectors import Connector
-from millrace.sources.formats import replace_partitions, store, write_folder
+from millrace.sources.formats import replace_partitions, write_folder
 from millrace.sources.tables import TABLE_SCHEMAS, read_table, row_address, table_path
 from millrace.workspace import scratch_folder
 
@@ -45,7 +45,8 @@ def build_star_schema(spark: SparkSession, source: str, output: str, database: s
         collision = F.raise_error(f"Two values of {column} have the same key")
         member = F.when(F.count("*") > 1, collision).otherwise(F.first(column)).alias(column)
         members = events.select(keys[key], column).distinct().groupBy(key).agg(member)
-        register_folder(spark, f"{database}.{table}", path, store(members, path).schema)
+        write_folder(members, path, mode="overwrite")
+        register_folder(spark, f"{database}.{table}", path, members.schema)
 
     def build_facts() -> None:
         days, path = list(_DATE_PARTS), f"{output}/{FACTS}"

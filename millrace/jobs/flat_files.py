@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from millrace.operators.joins import salted_join
 from millrace.operators.ordering import top_rows
+from millrace.plans.sizing import use_all_cores
 from millrace.plans.slices import asc, desc
 from millrace.sources.delimited import Dialect, RecordFormat
 from millrace.sources.tables import read_table
@@ -22,7 +23,7 @@ GRADES = RecordFormat(Dialect(), {"id": "bigint", "grade": "string"})
 def landed_lines(spark: SparkSession, data_dir: str, folder: str) -> DataFrame:
     """``file_path``, ``line_no`` and ``line`` of the files delivered to one landing folder."""
     lines = read_table(spark, data_dir, "landing_lines").where(F.col("folder") == folder)
-    return lines.select("file_path", "line_no", "line")
+    return use_all_cores(lines.select("file_path", "line_no", "line"))
 
 
 def write_yearly_maxima(lines: DataFrame, output: str) -> DataFrame:

@@ -4,19 +4,23 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from millrace.functions.times import parse_instant
+from millrace.jobs.event_windows import FIVE_MINUTES
 from millrace.jobs.events import event_topic, valid_events
 from millrace.operators.framing import (
     audit_compatibility,
     decode_messages,
+    default_of,
     encode_messages,
     evolve_records,
     fits_schema,
 )
 from millrace.plans.sizing import use_all_cores
-from millrace.sources.formats import store
+from millrace.sources.formats import read_folder, store
 from millrace.sources.registry import RecordSchema, Registry
 from millrace.sources.tables import read_table
-from millrace.streaming.runs import Run
+from millrace.streaming.runs import Run, finish, scratch_run
+from millrace.streaming.topics import stored_topic
 from millrace.workspace import scratch_folder
 
 SUBJECT = "activity-value"
@@ -38,6 +42,8 @@ EVENT_FIELDS = {
 def frame_events(messages: DataFrame, schema: RecordSchema) -> DataFrame:
     """The valid JSON events that fit ``schema``, with their payload re-encoded under it."""
     events = valid_events(messages).withColumn("event_time", F.col("event_time_text"))
+    absent = [field for field in schema.fields if field.name not in events.columns]
+    events = events.withColumns({field.name: default_of(field) for field in absent})
     records = events.select(*messages.columns, *(field.name for field in schema.fields))
     return encode_messages(records.where(fits_schema(schema)), schema)
 
@@ -96,6 +102,18 @@ def framed_records_evolve(spark: SparkSession, data_dir: str, reader_version: in
     return evolve_records(decode_messages(messages, registry), registry, reader)
 
 
+def framed_window_counts_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Events per type and closed five-minute window, from frames of all versions as a stream."""
+    folder, run = scratch_run(spark, "framed_counts")
+    messages = stored_topic(data_dir, "framed_topic", "events", "binary").stream(spark, run)
+    events = decode_messages(messages, _registry(spark, data_dir)).select(
+        "record.event_type", parse_instant(F.col("record.event_time")).alias("event_time")
+    )
+    counts = FIVE_MINUTES.count(events.dropna(subset="event_time"), "event_time", ["event_type"])
+    finish([run.to_files(counts, f"{folder}/counts")])
+    return read_folder(spark, f"{folder}/counts", counts.schema)
+
+
 def schema_compatibility_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which fields block each possible schema change, and how many stored frames it affects."""
     return audit_compatibility(

@@ -42,7 +42,7 @@ def write_country_summary(
         F.avg("amount").alias("avg_amount"),
         F.round(F.sum(F.col("quantity") * F.col("amount")), 2).alias("total_sales"),
     )
-    stored = store(summary, output)
+    stored = store(summary, output, mode="overwrite")
     log.info("Kept %d invoice lines", stored.agg(F.sum("kept_lines")).first()[0] or 0)
     return stored
 

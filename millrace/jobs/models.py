@@ -10,7 +10,7 @@ from millrace.functions.keys import held_out
 from millrace.jobs.flat_files import landed_lines
 from millrace.jobs.posts import EMBEDDING_DIMENSIONS
 from millrace.jobs.retail import SALES
-from millrace.jobs.web_logs import client_activity
+from millrace.jobs.web_logs import client_activity, log_lines
 from millrace.operators.classification import LogisticModel, TextClassifier, accuracy
 from millrace.operators.clustering import k_means
 from millrace.operators.regression import LinearSpec, tune_linear
@@ -48,7 +48,10 @@ def sales_amount_regression(
 ) -> DataFrame:
     """Every sale with the ``prediction`` of a least-squares fit of ``label`` on ``features``."""
     sales = _complete_sales(spark, data_dir, [*features, label])
-    scored = LinearSpec(tuple(features)).fit(sales, label).transform(sales)
+    if sales.isEmpty():
+        scored = sales.withColumn("prediction", F.lit(None).cast("double"))
+    else:
+        scored = LinearSpec(tuple(features)).fit(sales, label).transform(sales)
     return scored.select("file_path", "line_no", label, "prediction")
 
 
@@ -80,7 +83,7 @@ def sales_model_tuning(
 
 def error_prone_ip_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predict from its request count whether a client has more errors than the average one."""
-    activity = materialize(client_activity(read_table(spark, data_dir, "access_log")), "clients")
+    activity = materialize(client_activity(log_lines(spark, data_dir)), "clients")
     mean_errors = activity.agg(F.avg("error_count")).first()[0] or 0.0
     clients = activity.select(
         "ip",

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from millrace.functions.expressions import holds
 from millrace.functions.times import utc_literal
-from millrace.operators.edits import alter_columns, insert_rows
+from millrace.operators.edits import alter_columns
 from millrace.operators.joins import colocated_join, lookup_join, shuffle_join
 from millrace.operators.layout import bucket_count, cluster, write_bucketed
 from millrace.operators.ordering import with_row_number
@@ -99,5 +99,5 @@ def table_schema_change(
     table = scratch_table(spark, "orders")
     table.publish(orders.where(is_old).select("o_orderkey", "o_custkey", "o_totalprice"))
     table.edit(alter_columns, {"o_custkey": "string", "o_orderpriority": "string"})
-    table.edit(insert_rows, orders.where(~is_old).select(table.read().columns))
+    table.insert(orders.where(~is_old).select(table.read().columns))
     return table.read()

@@ -15,7 +15,7 @@ from millrace.operators.ordering import top_per_key, with_row_number
 from millrace.operators.similarity import METRICS, nearest_rows
 from millrace.plans.concurrency import concurrently
 from millrace.plans.slices import asc, desc
-from millrace.sources.formats import read_folder, store, write_folder
+from millrace.sources.formats import store
 from millrace.sources.tables import read_table
 from millrace.workspace import scratch_folder
 
@@ -109,8 +109,7 @@ def format_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     posts = _posts(spark, data_dir).select("post_id", "user_id", "posted_at", "title", "content")
 
     def export(file_format: str) -> DataFrame:
-        write_folder(posts, f"{folder}/{file_format}", file_format, EXPORT_MODES[file_format])
-        stored = read_folder(spark, f"{folder}/{file_format}", posts.schema, file_format)
+        stored = store(posts, f"{folder}/{file_format}", file_format, EXPORT_MODES[file_format])
         return stored.select(F.lit(file_format).alias("format"), "*")
 
     return concatenate(concurrently(spark, [partial(export, name) for name in EXPORT_MODES]))

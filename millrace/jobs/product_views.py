@@ -8,6 +8,7 @@ from millrace.functions.json_values import parse_json
 from millrace.jobs.shop_orders import shop_topic
 from millrace.operators.ordering import top_rows
 from millrace.plans.barrier import evaluate_once
+from millrace.plans.sizing import use_all_cores
 from millrace.plans.slices import asc, desc
 from millrace.sources.formats import store
 from millrace.streaming.runs import Run, finish, scratch_run
@@ -49,7 +50,12 @@ def start_view_counts(
 
 def roll_up_views(counts: DataFrame, output: str) -> DataFrame:
     """Overwrite ``output`` with each product's ``total`` over all users, and return it."""
-    return store(counts.groupBy("product").agg(F.sum("views").alias("total")), output)
+    totals = counts.groupBy("product").agg(F.sum("views").alias("total"))
+    return store(totals, output, mode="overwrite")
+
+
+def _batch_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return view_counts(use_all_cores(shop_topic(data_dir, "views").read(spark)))
 
 
 def product_views_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -63,7 +69,7 @@ def product_views_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def product_views_top_pairs(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
     """The ``k`` pairs of user and product with the most views."""
-    counts = view_counts(shop_topic(data_dir, "views").read(spark))
+    counts = _batch_counts(spark, data_dir)
     best = top_rows(counts, [desc("views"), asc("user_id"), asc("product")], k)
     return best.withColumnRenamed("views", "total_views")
 
@@ -71,5 +77,5 @@ def product_views_top_pairs(spark: SparkSession, data_dir: str, k: int = 10) ->
 def product_views_by_product(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the counts per user, then roll that table up to one total per product."""
     folder = scratch_folder(spark, "product_totals")
-    counts = store(view_counts(shop_topic(data_dir, "views").read(spark)), f"{folder}/views")
+    counts = store(_batch_counts(spark, data_dir), f"{folder}/views")
     return roll_up_views(counts, f"{folder}/totals")

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millrace.operators.changes import ChangeLog, apply_changes, net_changes, state_as_of
-from millrace.operators.edits import concatenate, delete_where, insert_rows, update_where
+from millrace.operators.edits import concatenate, delete_where, update_where
 from millrace.sources.catalog import describe_tables, scratch_database
 from millrace.sources.literals import literal_rows
 from millrace.sources.tables import read_table, stream_table
@@ -93,7 +93,7 @@ def profile_clone_and_edit(spark: SparkSession, data_dir: str) -> DataFrame:
     source.publish(_snapshot(spark, data_dir).select("user_id", "username", "age"))
 
     clone = source.clone(f"{database}.profiles_clone", f"{folder}/profiles_clone")
-    clone.edit(insert_rows, literal_rows(spark, [("TEST",)], "user_id string"), ["user_id"])
+    clone.insert(literal_rows(spark, [("TEST",)], "user_id string"), ["user_id"])
     clone.edit(update_where, F.col("age") > 60, {"username": F.lit("Updated")})
     clone.edit(delete_where, F.col("age") < 18)
 

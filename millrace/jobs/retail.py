@@ -2,6 +2,7 @@
 
 import logging
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -13,6 +14,7 @@ from millrace.operators.edits import concatenate
 from millrace.operators.joins import salted_join
 from millrace.operators.loading import BulkLoad, LoadAborted, OnError, validate
 from millrace.plans.barrier import evaluate_once
+from millrace.plans.concurrency import concurrently
 from millrace.sources.catalog import scratch_database, sql_name
 from millrace.sources.delimited import (
     Dialect,
@@ -57,9 +59,9 @@ def store_sales(lines: DataFrame, output: str) -> Counted:
     """Overwrite ``output`` with the typed sales, counting ``rejected`` lines on the way."""
     seen = Observation()
     parsed = SALES.parse(lines).observe(seen, F.count_if(is_rejected()).alias("rejected"))
-    sales = Counted(store(parsed.where(is_good()).select(*SALES.fields), output), seen.get)
-    log.info("Rejected %(rejected)d sales lines", sales.counters)
-    return sales
+    sales = store(parsed.where(is_good()).select(*SALES.fields), output, mode="overwrite")
+    log.info("Rejected %(rejected)d sales lines", seen.get)
+    return Counted(sales, seen.get)
 
 
 def sales_per_product(lines: DataFrame, output: str) -> DataFrame:
@@ -112,8 +114,9 @@ def flag_high_value_sales(
     sales = store_sales(lines, f"{output}/sales").rows
     flagged = sales.where(F.col("sales_amount") > threshold).withColumn("high_value", F.lit(True))
     columns = ["sales_id", "sales_amount", "high_value"]
-    stored = store(flagged, f"{output}/high_value").select(*columns, row_address().alias("_row"))
-    return salted_join(stored, sales.select("sales_id"), "sales_id").select(columns)
+    stored = store(flagged, f"{output}/high_value", mode="overwrite")
+    distinguishable = stored.select(*columns, row_address().alias("_address"))
+    return salted_join(distinguishable, sales.select("sales_id"), "sales_id").select(columns)
 
 
 def retail_sales_by_product(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -160,15 +163,16 @@ def retail_load_error_policies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the sales files into one table per error policy, and report on every file in each."""
     database = scratch_database(spark, "retail")
     load = BulkLoad.prepare(landed_lines(spark, data_dir, "retail"), SALES, FINISHED_FILES)
-    loaded = []
-    for policy in OnError:
+
+    def rows_under(policy: OnError) -> DataFrame:
         table = f"{database}.sales_{policy}"
         try:
             load.into(table, policy, provenance=True)
         except LoadAborted as error:
             log.warning("Nothing was loaded into %s because of %s", table, error)
-        loaded.append(spark.table(table).select(F.lit(policy.value).alias("policy"), "file_path"))
+        return spark.table(table).select(F.lit(policy.value).alias("policy"), "file_path")
 
+    loaded = concurrently(spark, [partial(rows_under, policy) for policy in OnError])
     keys = ["policy", "file_path"]
     counts = concatenate(loaded).groupBy(keys).agg(F.count("*").alias("rows_loaded"))
     files = load.file_report().withColumn("policy", F.explode(F.lit([p.value for p in OnError])))

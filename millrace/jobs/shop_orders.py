@@ -12,6 +12,7 @@ from millrace.functions.times import to_instant, to_utc
 from millrace.plans.barrier import evaluate_once
 from millrace.sources.formats import read_folder
 from millrace.sources.tables import stream_table
+from millrace.streaming.dedupe import drop_repeats
 from millrace.streaming.joins import join_within
 from millrace.streaming.push import start_push_query
 from millrace.streaming.replay import DailyReplay
@@ -24,6 +25,7 @@ from millrace.streaming.topics import (
     publish_stream,
     stored_topic,
 )
+from millrace.streaming.windows import Windows
 
 ORDER_SCHEMA = "struct<order_id variant, item string, price variant>"
 ORDER_COLUMNS = ["partition_no", "msg_offset", "order_id", "item", "price"]
@@ -106,13 +108,19 @@ def paid_orders(
 
 
 def start_order_relay(
-    lines: DataFrame, raw: Topic, processed: Topic, output: str, rejects: str, run: Run
+    lines: DataFrame,
+    raw: Topic,
+    processed: Topic,
+    output: str,
+    rejects: str,
+    run: Run,
+    horizon: str | None = None,
 ) -> list[StreamingQuery]:
     """Relay ``key:payload`` lines through two topics into JSON files at ``output``.
 
     Publishing may repeat a message, so each carries the file and line it came from in its
-    headers, and the last stage writes each such place once. Lines without a colon go to
-    ``rejects``.
+    headers, and the last stage writes each such place once, remembering it for good or for a
+    ``horizon``. Lines without a colon go to ``rejects``.
     """
     spark, place = lines.sparkSession, ["file_path", "line_no"]
     key, payload = split_once(F.col("line"), ":")
@@ -133,8 +141,10 @@ def start_order_relay(
         F.col("headers.line_no").cast("bigint").alias("line_no"),
         "msg_key",
         "payload",
+        "arrived_at",
     )
-    return [*picking_up, *copying, sink.to_files(delivered.dropDuplicates(place), output, "json")]
+    once = drop_repeats(delivered, place, horizon).drop("arrived_at")
+    return [*picking_up, *copying, sink.to_files(once, output, "json")]
 
 
 def stream_typed_orders(
@@ -157,6 +167,18 @@ def orders_by_item_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return table.read()
 
 
+def orders_per_window_stream(
+    spark: SparkSession, data_dir: str, length: str = "1 hour"
+) -> DataFrame:
+    """Orders per item in back-to-back windows of arrival time, each emitted when it closes."""
+    folder, run = scratch_run(spark, "order_windows")
+    orders = typed_orders(shop_topic(data_dir, "orders").stream(spark, run)).dropna(subset="item")
+    timed = orders.withColumn("ordered_at", to_instant(F.col("arrived_at")))
+    counts = Windows(length).count(timed, "ordered_at", ["item"])
+    finish([run.to_files(counts, f"{folder}/counts")])
+    return read_folder(spark, f"{folder}/counts", counts.schema)
+
+
 def orders_by_item_changelog(spark: SparkSession, data_dir: str) -> DataFrame:
     """What a subscriber receives when the orders come in day by day.
 

@@ -29,6 +29,16 @@ WHERE item IS NOT NULL
 GROUP BY item
 """
 
+HOURLY_ORDER_COUNTS = f"""
+WITH {_ORDERS},
+named AS (SELECT * FROM shop_orders WHERE item IS NOT NULL)
+SELECT date_trunc('hour', arrived_at) AS window_start, window_start + INTERVAL 1 HOUR AS window_end,
+       item, count(*) AS count
+FROM named
+WHERE window_end <= (SELECT max(arrived_at) - INTERVAL 10 MINUTE FROM named)
+GROUP BY ALL
+"""
+
 DAILY_ITEM_CHANGES = f"""
 WITH {_ORDERS},
 batches AS (

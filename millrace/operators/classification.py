@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from millrace.functions.text import lower_case
+from millrace.plans.sizing import shuffle_width
 
 MAX_VOCABULARY = 1 << 18
 
@@ -86,6 +87,8 @@ class TextClassifier:
             ),
         ]
         examples = rows.select(_terms(text).alias("_terms"), index.alias("_index"))
+        # Each task sends a count of every word for each label, so there should be few of them.
+        examples = examples.coalesce(shuffle_width(rows.sparkSession))
         return cls(seen, Pipeline(stages=stages).fit(examples))
 
     def predict(self, rows: DataFrame, text: str, name: str) -> DataFrame:

@@ -12,6 +12,7 @@ from millrace.functions.keys import row_hash
 from millrace.plans.sizing import measured_bytes, sample_of, shuffle_width
 
 BROADCAST_LIMIT_BYTES = 128 * 1024**2
+_KEYS_LOGGED = 20
 _PIECES_PER_TASK = 4
 _SAMPLE_ROWS_PER_PIECE = 200
 # Fewer sampled rows than this say nothing about a key, however small the table is.
@@ -41,7 +42,8 @@ def hot_keys(frame: DataFrame, key: str) -> DataFrame:
         .select(key, share.alias("share"), F.ceil(share * pieces).cast("int").alias("pieces"))
     )
     found = hot.toArrow()
-    log.info("Hot values of %s: %s", key, found.sort_by([("share", "descending")]).to_pylist())
+    hottest = found.sort_by([("share", "descending")])[:_KEYS_LOGGED].to_pylist()
+    log.info("%d values of %s are hot: %s", len(found), key, hottest)
     return spark.createDataFrame(found, hot.schema)
 
 

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from millrace.functions.expressions import all_of
 from millrace.functions.keys import key_bucket, row_hash
 from millrace.operators.ordering import with_row_number
-from millrace.plans.sizing import estimated_bytes, sample_of
+from millrace.plans.sizing import estimated_bytes, file_count, sample_of
 from millrace.plans.slices import SortKey, asc, plan_slices
 from millrace.sources import filesystem
 from millrace.sources.formats import store, write_folder
@@ -54,7 +54,7 @@ def write_sized(
     """
     rows_per_file = _rows_per_file(frame, target_bytes)
     routed = _one_task_per_file(frame, partition_by, rows_per_file, spread_by)
-    return store(routed, path, partition_by=partition_by)
+    return store(routed, path, mode="overwrite", partition_by=partition_by)
 
 
 def compact(
@@ -73,7 +73,7 @@ def compact(
     names = rows.select(*partition_by).columns
     derived = {name: by for name, by in zip(names, partition_by) if isinstance(by, Column)}
     stored = write_sized(rows.withColumns(derived), target, names, target_bytes, row_address())
-    result = Compaction(stored, len(rows.inputFiles()), len(stored.inputFiles()))
+    result = Compaction(stored, file_count(rows), file_count(stored))
     log.info("Compacted %d files into %d", result.files_before, result.files_after)
     return result
 

@@ -132,7 +132,8 @@ class IncrementalTable:
         if claimed:
             new_files = new_files.join(self._claimed_files(claimed), "file_path", "anti")
         if not claimed or not new_files.isEmpty():
-            claimed.append(self._claims.append(new_files))
+            self._claims.write(new_files, len(claimed))
+            claimed.append(len(claimed))
 
         for number in sorted(set(claimed) - set(self._rows.numbers())):
             lines = lines_of(self._claimed_files([number]))

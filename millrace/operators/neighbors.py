@@ -181,7 +181,7 @@ class VectorIndex:
         k: int = 3,
         recall: float = 0.99,
     ) -> "VectorIndex":
-        """Overwrite ``path`` with an index tuned for the ``k`` nearest of queries like its rows."""
+        """Write to ``path`` an index tuned for the ``k`` nearest of queries like its rows."""
         spark, rows = frame.sparkSession, searchable(frame, key, vector, dimensions)
         if not (total_rows := rows.count()):
             raise ValueError("There are no usable vectors to index")

@@ -94,7 +94,7 @@ class TaggedOutputs:
 
     @classmethod
     def store(cls, tagged: DataFrame, path: str) -> "TaggedOutputs":
-        """Overwrite ``path``. The code that made the rows runs once for all outputs."""
+        """Write to ``path``. The code that made the rows runs once for all outputs."""
         return cls(store(tagged, path, partition_by=["tag"]))
 
     def __getitem__(self, tag: str) -> DataFrame:

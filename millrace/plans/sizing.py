@@ -4,7 +4,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-_SMALL_INPUT_BYTES = 128 * 1024**2
+_TINY_INPUT_BYTES = 2 * 1024**2
+_ROW_GROUP_BYTES = 128 * 1024**2
 _ROW_OVERHEAD_BYTES = 32
 _FIELD_BYTES = 16
 
@@ -46,13 +47,23 @@ def sample_of(frame: DataFrame, total_rows: int, wanted_rows: int) -> DataFrame:
     return frame.sample(fraction=wanted_rows / total_rows, seed=1)
 
 
-def use_all_cores(frame: DataFrame) -> DataFrame:
-    """Deal a small input out to all cores ahead of heavy work on each row.
+def file_count(frame: DataFrame) -> int:
+    """The number of files that ``frame`` reads, without fetching their names."""
+    return len(frame._jdf.inputFiles())
+
 
-    A file of less than a Parquet row group is scanned by one task. An input that is larger or
-    lies in many files already has enough splits, and is returned as it is.
+def leaves_cores_idle(frame: DataFrame) -> bool:
+    """Whether ``frame`` is worth sharing out, but lies in too few splits to be.
+
+    A Parquet row group is scanned by one task. An input of many row groups or files has enough
+    splits, and a tiny one is done sooner than it is shuffled.
     """
     cores = frame.sparkSession.sparkContext.defaultParallelism
-    if estimated_bytes(frame) > _SMALL_INPUT_BYTES or 2 * len(frame.inputFiles()) >= cores:
-        return frame
-    return frame.repartition(cores)
+    in_range = _TINY_INPUT_BYTES < estimated_bytes(frame) <= _ROW_GROUP_BYTES
+    return in_range and 2 * file_count(frame) < cores
+
+
+def use_all_cores(frame: DataFrame) -> DataFrame:
+    """``frame``, dealt out ahead of heavy work on each row if it would leave cores idle."""
+    cores = frame.sparkSession.sparkContext.defaultParallelism
+    return frame.repartition(cores) if leaves_cores_idle(frame) else frame

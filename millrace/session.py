@@ -31,6 +31,11 @@ def on_one_machine(spark: SparkSession) -> bool:
     return spark.sparkContext.master.startswith("local")
 
 
+def in_one_process(spark: SparkSession) -> bool:
+    """Whether every task runs in this session's own JVM."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
 def unset_settings(spark: SparkSession, settings: Mapping[str, str]) -> dict[str, str]:
     """Those of ``settings`` that the owner of the session has not chosen a value for."""
     return {key: value for key, value in settings.items() if spark.conf.get(key, None) is None}

@@ -2,11 +2,13 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from itertools import count, takewhile
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from millrace.sources import filesystem
+from millrace.sources.formats import MARK_SUCCESS
 
 COMMIT_NO = "commit_no"
 
@@ -26,30 +28,38 @@ class Commits:
         """Where commit ``number`` lies."""
         return f"{self.path}/{COMMIT_NO}={number}"
 
-    def numbers(self) -> list[int]:
-        """The finished commits, oldest first."""
-        pattern = f"{filesystem.literal_pattern(self.path)}/{COMMIT_NO}=*/_SUCCESS"
-        markers = filesystem.matching_paths(self.spark, pattern)
-        return sorted(int(marker.split("/")[-2].partition("=")[2]) for marker in markers)
-
     def has(self, number: int) -> bool:
         """Whether commit ``number`` is finished."""
         return filesystem.exists(self.spark, f"{self.folder(number)}/_SUCCESS")
 
+    def numbers(self) -> list[int]:
+        """The finished commits, oldest first."""
+        return [number for number in self._begun() if self.has(number)]
+
+    def latest(self) -> int | None:
+        """The newest finished commit, if there is one."""
+        return next(filter(self.has, reversed(self._begun())), None)
+
+    def following(self, number: int) -> list[int]:
+        """The unbroken run of finished commits after ``number``. Older ones are not listed."""
+        return list(takewhile(self.has, count(number + 1)))
+
+    def stored_bytes(self, numbers: Sequence[int]) -> int:
+        """The total size of the commits ``numbers``."""
+        return sum(filesystem.stored_bytes(self.spark, self.folder(number)) for number in numbers)
+
     def write(self, frame: DataFrame, number: int) -> None:
         """Write commit ``number``, replacing whatever an interrupted attempt at it left."""
         if self.has(number):
             raise FileExistsError(f"{self.folder(number)} is already committed")
-        writer = frame.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-        writer.parquet(self.folder(number), mode="overwrite")
-
-    def append(self, frame: DataFrame) -> int:
-        """Write the next commit and return its number."""
-        number = max(self.numbers(), default=-1) + 1
-        self.write(frame, number)
-        return number
+        frame.write.options(**MARK_SUCCESS).parquet(self.folder(number), mode="overwrite")
 
     def read(self, numbers: Sequence[int], schema: StructType | str | None = None) -> DataFrame:
         """The rows of the commits ``numbers``, each with its ``commit_no``."""
         reader = self.spark.read.option("basePath", self.path)
         return reader.load([self.folder(number) for number in numbers], "parquet", schema)
+
+    def _begun(self) -> list[int]:
+        pattern = f"{filesystem.literal_pattern(self.path)}/{COMMIT_NO}=*"
+        folders = filesystem.matching_paths(self.spark, pattern)
+        return sorted(int(folder.rpartition("=")[2]) for folder in folders)

@@ -24,6 +24,12 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return system.isFile(location)
 
 
+def is_vacant(spark: SparkSession, path: str) -> bool:
+    """Whether there is nothing at ``path``, or only an empty folder."""
+    system, location = _resolve(spark, path)
+    return not system.exists(location) or len(system.listStatus(location)) == 0
+
+
 def stored_bytes(spark: SparkSession, path: str) -> int:
     """The total size of the files at or below ``path``."""
     system, location = _resolve(spark, path)

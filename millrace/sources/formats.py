@@ -6,6 +6,12 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from millrace.sources import filesystem
+
+MARK_SUCCESS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
+# What Spark leaves in a folder when a write has finished, and while it has not.
+_OUTPUT_MARKERS = ("_SUCCESS", "_temporary")
+
 # Spark's text formats keep only milliseconds unless they are given a pattern.
 _EXACT_TIMES = {
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS][XXX]",
@@ -35,11 +41,20 @@ def write_folder(
     frame: DataFrame,
     path: str,
     file_format: str = "parquet",
-    mode: str = "overwrite",
+    mode: str = "errorifexists",
     partition_by: Sequence[str] = (),
 ) -> None:
-    """Write ``frame`` as one shard per task, without losing any value."""
-    frame.write.save(path, file_format, mode, list(partition_by), **LOSSLESS_OPTIONS[file_format])
+    """Write ``frame`` as one shard per task, without losing any value, and then ``_SUCCESS``.
+
+    The mode ``overwrite`` replaces only an earlier output, finished or not, so a mistyped path
+    cannot wipe out an unrelated folder.
+    """
+    spark = frame.sparkSession
+    if mode == "overwrite" and not filesystem.is_vacant(spark, path):
+        if not any(filesystem.exists(spark, f"{path}/{marker}") for marker in _OUTPUT_MARKERS):
+            raise FileExistsError(f"{path} holds something other than an earlier output")
+    writer = frame.write.options(**MARK_SUCCESS, **LOSSLESS_OPTIONS[file_format])
+    writer.save(path, file_format, mode, list(partition_by))
 
 
 def read_folder(
@@ -67,10 +82,14 @@ def read_csv(
 
 
 def store(
-    frame: DataFrame, path: str, file_format: str = "parquet", partition_by: Sequence[str] = ()
+    frame: DataFrame,
+    path: str,
+    file_format: str = "parquet",
+    mode: str = "errorifexists",
+    partition_by: Sequence[str] = (),
 ) -> DataFrame:
-    """Overwrite the folder ``path`` with ``frame`` and return the rows as stored there."""
-    write_folder(frame, path, file_format, partition_by=partition_by)
+    """Write ``frame`` as :func:`write_folder` does, and return the rows then stored at ``path``."""
+    write_folder(frame, path, file_format, mode, partition_by)
     return read_folder(frame.sparkSession, path, frame.schema, file_format)
 
 

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from millrace.session import on_one_machine
+from millrace.session import in_one_process
 from millrace.sources.literals import literal_rows
 
 URL_SETTING = "spark.millrace.jdbc.url"
@@ -117,7 +117,7 @@ def session_database(spark: SparkSession) -> Database:
     url = spark.conf.get(URL_SETTING, None)
     if url:
         return Database(url)
-    if not on_one_machine(spark):
+    if not in_one_process(spark):
         raise RuntimeError(f"Set {URL_SETTING} to a database that all executors can reach.")
     spark._jvm.System.getProperties().putIfAbsent(
         "derby.stream.error.method", "java.io.OutputStream.nullOutputStream"

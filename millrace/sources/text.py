@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from millrace.operators.joins import lookup_join
+from millrace.sources.formats import write_folder
 from millrace.workspace import materialize
 
 
@@ -75,13 +76,13 @@ def stream_numbered_lines(spark: SparkSession, path: str) -> DataFrame:
 
 
 def store_text(frame: DataFrame, path: str, separator: str = "\t") -> DataFrame:
-    """Overwrite ``path`` with one unquoted line per row, and return the rows as stored there.
+    """Write one unquoted line per row to the new folder ``path``; return the rows as stored.
 
     Null is written as an empty field. No value may hold a line feed, and only the first column
     may hold the separator.
     """
     texts = [F.coalesce(F.col(name).cast("string"), F.lit("")) for name in frame.columns]
-    frame.select(F.concat_ws(separator, *texts)).write.mode("overwrite").text(path)
+    write_folder(frame.select(F.concat_ws(separator, *texts)), path, "text")
 
     rest, columns = F.col("value"), []
     for field in reversed(frame.schema.fields[1:]):

@@ -1,10 +1,11 @@
 """A named table that can be edited, and whose earlier states stay readable."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from millrace.operators.edits import insertable_rows
 from millrace.sources.catalog import scratch_database, sql_folder, sql_name
 from millrace.sources.commits import Commits
 from millrace.workspace import scratch_folder
@@ -12,11 +13,14 @@ from millrace.workspace import scratch_folder
 
 @dataclass(frozen=True)
 class VersionedTable:
-    """Plain Parquet cannot be changed in place, so each edit writes the next state to a new
-    folder below ``path`` and then points the catalog view ``name`` at it. Readers see one whole
-    state or another, and an edit that fails changes nothing.
+    """The table ``name``, with all its states stored below ``path``.
 
-    An edit rewrites the table; fold several into one :meth:`edit` when it is large.
+    Plain Parquet cannot be changed in place, so each edit writes a new folder and then points a
+    catalog view at the result. Readers see one whole state or another, and an edit that fails
+    changes nothing.
+
+    An insert writes only its rows. Any other edit rewrites the table, so fold several into one
+    :meth:`edit` when it is large.
     """
 
     spark: SparkSession
@@ -24,26 +28,33 @@ class VersionedTable:
     path: str
 
     @property
-    def _commits(self) -> Commits:
-        return Commits(self.spark, self.path)
+    def _states(self) -> Commits:
+        return Commits(self.spark, f"{self.path}/states")
+
+    @property
+    def _inserts(self) -> Commits:
+        return Commits(self.spark, f"{self.path}/inserts")
 
     def versions(self) -> list[int]:
         """The stored states, oldest first."""
-        return self._commits.numbers()
+        state = self._states.latest()
+        return [] if state is None else [*range(state + 1), *self._inserts.following(state)]
 
     def read(self, version: int | None = None) -> DataFrame:
         """The current state, or that of ``version``."""
         if version is None:
             return self.spark.table(self.name)
-        if not self._commits.has(version):
+        if version not in self.versions():
             raise LookupError(f"{self.name} has no version {version}")
-        return self.spark.read.parquet(self._commits.folder(version))
+        return self.spark.sql(self._query(version))
 
     def publish(self, rows: DataFrame) -> int:
         """Make ``rows`` the current state and return its version."""
-        version = self._commits.append(rows)
-        self._point_at(version)
-        return version
+        return self._commit(self._states, rows)
+
+    def insert(self, rows: DataFrame, unless_present: Sequence[str] = ()) -> int:
+        """Add ``rows``, as ``millrace.operators.edits.insertable_rows`` shapes them."""
+        return self._commit(self._inserts, insertable_rows(self.read(), rows, unless_present))
 
     def edit(self, change: Callable[..., DataFrame], *arguments) -> int:
         """Publish ``change(current state, *arguments)``. See ``millrace.operators.edits``."""
@@ -64,16 +75,26 @@ class VersionedTable:
         return self.publish(self.read().limit(0))
 
     def drop(self) -> None:
-        """Remove the name from the catalog. The files stay, for :meth:`undrop`."""
+        """Remove the name from the catalog. The files stay, for :meth:`register`."""
         self.spark.sql(f"DROP VIEW IF EXISTS {sql_name(self.name)}")
 
-    def undrop(self) -> None:
-        """Put the name back, on the latest state."""
-        self._point_at(self.versions()[-1])
+    def register(self) -> None:
+        """Point the name at the latest state: after a drop, or in a catalog that lacks it."""
+        query = self._query(self.versions()[-1])
+        self.spark.sql(f"CREATE OR REPLACE VIEW {sql_name(self.name)} AS {query}")
+
+    def _commit(self, commits: Commits, rows: DataFrame) -> int:
+        version = len(self.versions())
+        commits.write(rows, version)
+        self.register()
+        return version
 
-    def _point_at(self, version: int) -> None:
-        files = sql_folder(self._commits.folder(version))
-        self.spark.sql(f"CREATE OR REPLACE VIEW {sql_name(self.name)} AS SELECT * FROM {files}")
+    def _query(self, version: int) -> str:
+        """SQL for the last whole state up to ``version``, and the inserts since."""
+        state = next(filter(self._states.has, range(version, -1, -1)))
+        inserts = map(self._inserts.folder, range(state + 1, version + 1))
+        folders = [self._states.folder(state), *inserts]
+        return " UNION ALL ".join(f"SELECT * FROM {sql_folder(folder)}" for folder in folders)
 
 
 def scratch_table(spark: SparkSession, name: str) -> VersionedTable:

@@ -12,6 +12,15 @@ from millrace.streaming.runs import BatchHandler, Run
 ARRIVAL_ORDER = ("arrived_at", "partition_no", "msg_offset")
 
 
+def drop_repeats(messages: DataFrame, keys: Sequence[str], horizon: str | None = None) -> DataFrame:
+    """Any one message per value of ``keys``, which is enough when the repeats are copies."""
+    if horizon is None:
+        return messages.dropDuplicates(list(keys))
+    timed = messages.withColumn("_arrival", to_instant(F.col("arrived_at")))
+    kept = timed.withWatermark("_arrival", horizon).dropDuplicatesWithinWatermark(list(keys))
+    return kept.drop("_arrival")
+
+
 def keep_first_deliveries(
     messages: DataFrame,
     keys: Sequence[str],
@@ -47,9 +56,7 @@ def keep_first_deliveries(
 def _new_keys(messages: DataFrame, keys: Sequence[str], horizon: str | None) -> DataFrame:
     """A stream of the keys that each micro-batch is the first to hold."""
     if horizon:
-        timed = messages.select(*keys, to_instant(F.col("arrived_at")).alias("_arrival"))
-        recent = timed.withWatermark("_arrival", horizon).dropDuplicatesWithinWatermark(list(keys))
-        return recent.select(*keys)
+        return drop_repeats(messages.select(*keys, "arrived_at"), keys, horizon).select(*keys)
     # The current time is that of the batch, and the same on its replay. Being an aggregate, this
     # folds the copies of a hot key before they are shuffled.
     stamped = messages.select(*keys, F.current_timestamp().alias("_batch"))

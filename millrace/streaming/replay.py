@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from millrace.plans.sizing import use_all_cores
 from millrace.sources import filesystem
 from millrace.sources.formats import write_folder
 from millrace.sources.tables import stream_parquet
@@ -23,10 +24,10 @@ class DailyReplay:
 
     @classmethod
     def of(cls, messages: DataFrame) -> "DailyReplay":
-        """Sort ``messages`` into days in scratch space, in one pass and without a shuffle."""
+        """Sort ``messages`` into days in scratch space, in one pass."""
         spark = messages.sparkSession
         folder = scratch_folder(spark, "replay")
-        by_day = messages.withColumn("day", F.unix_date(F.to_date("arrived_at")))
+        by_day = use_all_cores(messages).withColumn("day", F.unix_date(F.to_date("arrived_at")))
         write_folder(by_day, f"{folder}/waiting", partition_by=["day"])
         filesystem.make_folder(spark, f"{folder}/released")
         return cls(stream_parquet(spark, f"{folder}/released/*", messages.schema), folder)

@@ -15,6 +15,7 @@ from pyspark.sql.streaming import StreamingQuery
 from millrace.functions.expressions import holds
 from millrace.functions.times import to_utc
 from millrace.operators.joins import lookup_join
+from millrace.plans.sizing import leaves_cores_idle
 from millrace.sources import filesystem
 from millrace.sources.commits import Commits
 from millrace.sources.formats import write_folder
@@ -96,6 +97,8 @@ class FolderTopic:
 
     def stream(self, spark: SparkSession, run: Run, starting: str = "earliest") -> DataFrame:
         messages = self._own(stream_parquet(spark, self.path, self._schema))
+        if filesystem.is_file(spark, self.path) and leaves_cores_idle(self.read(spark)):
+            messages = messages.repartition(spark.sparkContext.defaultParallelism, "msg_offset")
         if _checked(starting) == "earliest":
             return messages
 

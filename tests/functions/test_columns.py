@@ -96,6 +96,13 @@ def test_time_ids_give_their_time(check):
     check(keys.time_of_id, cases)
 
 
+def test_made_time_ids_are_standard_and_distinct(frame):
+    moment = datetime(2022, 2, 22, 19, 22, 22)
+    rows = frame("time timestamp_ntz, n int", (moment, 1), (moment, 2))
+    ids = {text for (text,) in rows_of(rows.select(keys.time_id(F.col("time"), F.col("n"))))}
+    assert [(text[:18], uuid.UUID(text).version) for text in ids] == [("c232ab00-9414-11ec", 1)] * 2
+
+
 def test_buckets_and_splits_are_even(spark):
     ids = spark.range(20_000)
     sizes = dict(rows_of(ids.groupBy(keys.key_bucket(F.col("id"), 4)).count()))

@@ -34,7 +34,7 @@ def numbered(frame, *lines):
 
 def test_raw_totals_count_every_kind_of_unusable_line(frame, tmp_path):
     lines = numbered(frame, "a,b,c,Product,d,Amount", SALE, SALE, " ", "x,y")
-    totals = retail.write_raw_totals(lines, str(tmp_path))
+    totals = retail.write_raw_totals(lines, f"{tmp_path}/out")
     assert_rows(totals.rows, [("1", 199.98)])
     assert totals.counters == {"read": 5, "blank": 1, "too_short": 1, "bad_amount": 1}
 
@@ -47,9 +47,9 @@ def test_rejected_sales_are_counted(frame, tmp_path, lines, rejected):
 
 def test_quality_checks_quarantine_and_report(spark, frame, tmp_path):
     rules = {"positive": F.col("n") > 0, "even": F.col("n") % 2 == 0}
-    report = split_by_quality(frame("n int", 2, -1, 3, None), rules, str(tmp_path))
+    report = split_by_quality(frame("n int", 2, -1, 3, None), rules, f"{tmp_path}/out")
     assert (report.nulls, report.violations) == ({"n": 1}, {"positive": 1, "even": 2})
-    quarantine = spark.read.parquet(f"{tmp_path}/is_valid=false")
+    quarantine = spark.read.parquet(f"{tmp_path}/out/is_valid=false")
     assert_rows(quarantine, [(-1, ["positive", "even"]), (3, ["even"])])
 
 
@@ -58,16 +58,16 @@ def test_a_daily_table_prunes_replaces_one_day_and_outlives_its_name(
 ):
     first, second, table = datetime(2024, 1, 1), datetime(2024, 1, 2), f"{database}.events"
     events = frame("id int, ts timestamp_ntz", (1, first), (2, second), (3, None))
-    event_lake.publish_daily_table(events, str(tmp_path), table)
-    untouched = list(tmp_path.glob("dt=2024-01-01/*"))
+    event_lake.publish_daily_table(events, f"{tmp_path}/out", table)
+    untouched = list(tmp_path.glob("out/dt=2024-01-01/*"))
 
     stored = event_lake.replace_days(
-        frame("id int, ts timestamp_ntz", (4, second)), str(tmp_path), table
+        frame("id int, ts timestamp_ntz", (4, second)), f"{tmp_path}/out", table
     )
     assert_rows(stored.select("id", "dt"), [(1, "2024-01-01"), (4, "2024-01-02"), (3, None)])
     assert "2024-01-02" in scan_details(stored.where("dt = '2024-01-02'"), "PartitionFilters")[0]
     spark.sql(f"DROP TABLE {table}")
-    assert list(tmp_path.glob("dt=2024-01-01/*")) == untouched != []
+    assert list(tmp_path.glob("out/dt=2024-01-01/*")) == untouched != []
 
 
 def test_rebuilding_the_star_schema_replaces_it(spark, frame, tmp_path, database):

@@ -3,10 +3,13 @@
 import json
 import math
 from collections import Counter
+from datetime import UTC, datetime
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
+from millrace.functions.times import to_instant
 from millrace.jobs import (
     event_lake,
     framed_events,
@@ -80,6 +83,18 @@ def test_evolved_records(spark, data_dir, schemas, frames, reader_version):
     assert_rows(framed_events.framed_records_evolve(spark, data_dir, reader_version), expected)
 
 
+def test_window_counts_of_framed_events(spark, data_dir, frames):
+    events = [(datetime.fromisoformat(r["event_time"]), r["event_type"]) for *_, r in frames if r]
+    seconds = [(time.replace(tzinfo=time.tzinfo or UTC).timestamp(), kind) for time, kind in events]
+    watermark = max(seconds)[0] - 600
+    counts = Counter((int(time // 300 * 300), kind) for time, kind in seconds)
+    found = framed_events.framed_window_counts_stream(spark, data_dir)
+    assert_rows(
+        found.select(F.unix_seconds(to_instant(F.col("window_start"))), "event_type", "count"),
+        [(start, kind, n) for (start, kind), n in counts.items() if start + 300 <= watermark],
+    )
+
+
 def test_the_star_schema_keeps_every_event_under_one_to_one_keys(spark, data_dir, sql):
     rows = event_lake.events_star_schema(spark, data_dir).toArrow()
     events = (

@@ -81,6 +81,6 @@ def test_updates_see_the_old_row_and_unknown_conditions_change_nothing(frame):
 
 def test_inserts_fill_absent_columns_and_can_skip_present_keys(frame):
     table, rows = frame(TABLE, ("p", 1, 2)), frame("b int, key string", (5, "p"), (6, "q"))
-    assert_rows(edits.insert_rows(table, rows, ["key"]), [("p", 1, 2), ("q", None, 6)])
+    assert_rows(edits.insertable_rows(table, rows, ["key"]), [("q", None, 6)])
     with pytest.raises(ValueError, match="no columns"):
-        edits.insert_rows(table, frame("c int", 1))
+        edits.insertable_rows(table, frame("c int", 1))

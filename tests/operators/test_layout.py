@@ -49,11 +49,11 @@ def test_clustered_files_are_narrow_in_every_column(spark, tmp_path):
 def test_each_output_is_sorted_across_its_files(spark, tmp_path):
     key = F.when(F.col("id") % 2 == 0, "hot").when(F.col("id") % 9 > 0, F.hex(F.col("id") % 101))
     rows = spark.range(5_000).select(key.alias("key"), F.xxhash64("id").alias("time"))
-    stored = layout.write_sorted_outputs(rows, str(tmp_path), "key", [asc("time")], 3)
+    stored = layout.write_sorted_outputs(rows, f"{tmp_path}/out", "key", [asc("time")], 3)
     assert stored.where(F.col("output_no") == key_bucket(F.col("key"), 3)).count() == 5_000
 
     for output in range(3):
-        files = sorted(tmp_path.glob(f"output_no={output}/*.parquet"))
+        files = sorted(tmp_path.glob(f"out/output_no={output}/*.parquet"))
         found = [row for file in files for row in rows_of(pq.ParquetFile(file).read())]
         assert found == sorted(found, key=lambda row: (row[0] is not None, row[0] or "", row[1]))
         for (key, _, position), (next_key, _, next_position) in zip(found, found[1:]):

@@ -23,7 +23,7 @@ def test_each_tag_is_an_output_of_its_own(frame, tmp_path):
     rows = user_code.expand_rows(
         frame("id int", 3, 0, None, 25_000), ["id"], ["id"], count_up, "n int"
     )
-    odd = user_code.TaggedOutputs.store(rows, str(tmp_path))["odd"]
+    odd = user_code.TaggedOutputs.store(rows, f"{tmp_path}/out")["odd"]
     assert "odd" in scan_details(odd, "PartitionFilters")[0]
     assert_rows(odd, [(3, 1), *((25_000, n) for n in range(1, 25_000, 2))])
 

@@ -27,7 +27,16 @@ def test_every_format_returns_exactly_what_was_written(frame, tmp_path, rows):
     rows = [*rows, (None, None, None), ("", datetime(2025, 3, 30, 2, 30, 0, 1), "\r\n")]
     table = frame("a string, t timestamp_ntz, b string", *rows).coalesce(2)
     for file_format in ("parquet", "orc", "json", "csv"):
-        assert_rows(store(table, str(tmp_path / file_format), file_format), rows)
+        assert_rows(store(table, str(tmp_path / file_format), file_format, "overwrite"), rows)
+
+
+def test_only_an_earlier_output_is_ever_overwritten(frame, tmp_path):
+    rows = frame("n int", 1)
+    write_files(tmp_path, {"notes.txt": "keep me"})
+    for path in (tmp_path, tmp_path / "notes.txt"):
+        with pytest.raises(FileExistsError):
+            store(rows, str(path), mode="overwrite")
+    assert (tmp_path / "notes.txt").read_text() == "keep me"
 
 
 def test_csv_columns_are_declared_inferred_or_left_as_text(spark, tmp_path):
@@ -53,7 +62,7 @@ def test_lines_are_numbered_across_the_splits_of_a_file(spark, tmp_path):
 
 def test_text_output_is_unquoted_and_reads_back(frame, tmp_path):
     rows = [('a\t"b"\\', 1), ("", None), ("\r", 2)]
-    assert_rows(store_text(frame("word string, n bigint", *rows), str(tmp_path)), rows)
+    assert_rows(store_text(frame("word string, n bigint", *rows), f"{tmp_path}/out"), rows)
     assert 'a\t"b"\\\t1' in text_lines(tmp_path)
 
 
@@ -92,7 +101,8 @@ def test_a_listing_has_empty_and_hidden_files_at_any_depth(spark, tmp_path):
     assert_rows(
         listing.select("file_path", "size_bytes", "checksum"),
         [
-            (f"/{n}", len(text), hashlib.sha256(text.encode()).hexdigest()) for n, text in files.items()
+            (f"/{n}", len(text), hashlib.sha256(text.encode()).hexdigest())
+            for n, text in files.items()
         ],
     )
 

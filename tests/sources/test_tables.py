@@ -58,7 +58,10 @@ def test_a_clone_has_a_life_of_its_own(spark, frame, database, tmp_path):
     source = VersionedTable(spark, f"{database}.source", str(tmp_path / "source"))
     source.publish(frame("id int", 1, 2))
     clone = source.clone(f"{database}.clone", str(tmp_path / "clone"))
-    clone.edit(delete_where, F.col("id") == 1)
+    inserted = clone.insert(frame("id int", 2, 3), unless_present=["id"])
+    clone.insert(frame("id int", 4))
+    assert_rows(clone.read(inserted), [(1,), (2,), (3,)])
+    clone.edit(delete_where, F.col("id") != 2)
     widened = clone.edit(alter_columns, {"id": "string", "note": "string"})
     assert describe_tables(spark, database) == {
         "source": {"id": "int"},
@@ -71,7 +74,7 @@ def test_a_clone_has_a_life_of_its_own(spark, frame, database, tmp_path):
     clone.restore(widened - 1)
     clone.drop()
     assert not spark.catalog.tableExists(clone.name)
-    clone.undrop()
+    clone.register()
     assert_rows(clone.read(), [(2,)])
     assert_rows(source.read(), [(1,), (2,)])
 

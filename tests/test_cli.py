@@ -15,6 +15,7 @@ from millrace import cli
 from millrace.sources.relational import session_database
 from millrace.sources.tables import TABLE_SCHEMAS
 from millrace.streaming.sinks import KeyedTable
+from millrace.streaming.topics import FolderTopic
 from millrace.workspace import unique_name
 from tests.support import assert_rows, event, rows_of, text_lines, wait_until, write_files
 
@@ -100,15 +101,18 @@ def test_streamed_views_are_rolled_up(command, inbox, tmp_path):
     assert len(pq.read_table(tmp_path / "views_rejects")) == 2
 
 
-def test_frames_are_decoded_from_a_stream(spark, command, data_dir, tmp_path):
-    topic, registry = f"{data_dir}/framed_topic.parquet", f"{data_dir}/schema_versions.parquet"
-    command(
-        f"decode-frames --source {topic} --registry {registry} --output @out --checkpoint @c --once"
-    )
-    decoded = spark.read.parquet(f"{tmp_path}/out")
-    assert decoded.count() == pq.read_metadata(topic).num_rows
-    kinds = decoded.where("status != 'tombstone'").selectExpr("quarantined", "payload IS NULL")
-    assert_rows(kinds.distinct(), [("true", False), ("false", True)])
+def test_events_are_encoded_to_a_topic_and_decoded_from_it(
+    spark, frame, command, inbox, data_dir, tmp_path
+):
+    inbox.deliver(event(0, value=2.5), "junk")
+    shared = f"--registry {data_dir}/schema_versions.parquet --once"
+    command(f"encode-events --source @inbox --target @frames --checkpoint @a --version 4 {shared}")
+    stray = frame("msg_key string, payload binary", (None, b"no frame"))
+    FolderTopic(f"{tmp_path}/frames", "framed_events", "binary").publish(stray)
+    command(f"decode-frames --source @frames --output @out --checkpoint @b {shared}")
+
+    decoded = spark.read.parquet(f"{tmp_path}/out").select("status", "value", "channel", "payload")
+    assert_rows(decoded, [("ok", 2.5, "web", None), ("bad_frame", None, None, b"no frame")])
 
 
 def test_profile_changes_that_arrive_out_of_order_do_no_harm(spark, frame, command, tmp_path):
