@@ -1,11 +1,11 @@
 """Commands that run batch jobs on files. A DataFrame that a command returns is shown."""
 
-import importlib
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
 from millrace.jobs import (
+    all_queries,
     companies,
     event_lake,
     file_listings,
@@ -32,10 +32,17 @@ def key_values(pairs: Sequence[str]) -> dict[str, str]:
     return dict(pair.split("=", 1) for pair in pairs)
 
 
+def list_queries(spark: SparkSession) -> None:
+    """Print the name and purpose of every query that runs on a folder of Parquet tables."""
+    for name, function in sorted(all_queries().items()):
+        print(f"{name}: {function.__doc__.splitlines()[0]}")
+
+
 def query(spark: SparkSession, name: str, data_dir: str, output: str | None = None) -> DataFrame:
-    """Run a query such as retail.retail_sales_by_product on a folder of Parquet tables."""
-    module, _, function = name.partition(".")
-    result = getattr(importlib.import_module(f"millrace.jobs.{module}"), function)(spark, data_dir)
+    """Run one of those queries, show its result, and optionally store it as Parquet."""
+    if name not in (known := all_queries()):
+        raise SystemExit(f"There is no query {name!r}; list-queries names them all.")
+    result = known[name](spark, data_dir)
     return store(result, output) if output else result
 
 
@@ -67,8 +74,7 @@ def top_patents(spark: SparkSession, source: str, k: int = 10) -> DataFrame:
 
 def join_grades(spark: SparkSession, students: str, grades: str, output: str) -> None:
     """Join id,name lines with id,grade lines into id,name,grade lines."""
-    grade_lines = read_numbered_lines(spark, grades)
-    flat_files.write_graded_students(read_lines(spark, students), grade_lines, output)
+    flat_files.write_graded_students(read_lines(spark, students), read_lines(spark, grades), output)
 
 
 def web_errors(spark: SparkSession, source: str, output: str, table: str = "web_errors") -> None:
@@ -204,6 +210,7 @@ def copy_table(
 
 
 COMMANDS = (
+    list_queries,
     query,
     word_count,
     json_word_count,

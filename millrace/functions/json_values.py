@@ -5,6 +5,8 @@ from pyspark.sql import functions as F
 
 from millrace.functions.expressions import let
 
+NUMBER_KINDS = ("BIGINT", "DECIMAL", "DOUBLE")
+
 _STRICT = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
@@ -36,10 +38,14 @@ def parse_json(text: Column, data_type: str) -> Column:
     )
 
 
+def json_kind(value: Column) -> Column:
+    """The type of a variant, without precision and scale. That of a JSON null is ``VOID``."""
+    return F.substring_index(F.schema_of_variant(value), "(", 1)
+
+
 def json_number(value: Column) -> Column:
     """A variant as a double if it is a JSON number, else null."""
-    kind = F.substring_index(F.schema_of_variant(value), "(", 1)
-    return F.when(kind.isin("BIGINT", "DECIMAL", "DOUBLE"), value.try_cast("double"))
+    return F.when(json_kind(value).isin(*NUMBER_KINDS), value.try_cast("double"))
 
 
 def json_integer(value: Column, data_type: str = "bigint") -> Column:
@@ -47,11 +53,6 @@ def json_integer(value: Column, data_type: str = "bigint") -> Column:
     return F.when(F.schema_of_variant(value) == "BIGINT", value.try_cast(data_type))
 
 
-def json_absent(value: Column) -> Column:
-    """Whether a variant field is missing or a JSON null."""
-    return value.isNull() | F.is_variant_null(value)
-
-
 def json_field(value: Column, key: str, data_type: str = "string") -> Column:
     """The case-sensitive top-level ``key`` of a variant. Null unless it is an object with it."""
     return F.try_variant_get(value, f'$["{key}"]', data_type)

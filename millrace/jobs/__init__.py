@@ -5,3 +5,23 @@ A module's general functions take DataFrames, topics and output paths. Its queri
 space, and return the result. Beside it, ``<module>_sql.py`` states the same results in DuckDB
 SQL, which the tests compare the queries with.
 """
+
+import importlib
+import inspect
+import pkgutil
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame
+
+
+def all_queries() -> dict[str, Callable[..., DataFrame]]:
+    """The queries of all job modules, by name."""
+    found = {}
+    for entry in pkgutil.iter_modules(__path__, f"{__name__}."):
+        module = importlib.import_module(entry.name)
+        for name, function in inspect.getmembers(module, inspect.isfunction):
+            parameters = inspect.signature(function).parameters.values()
+            required = [each.name for each in parameters if each.default is each.empty]
+            if required == ["spark", "data_dir"] and not name.startswith(("_", "read_")):
+                found[name] = function
+    return found

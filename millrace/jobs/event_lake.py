@@ -16,7 +16,7 @@ from millrace.plans.slices import asc
 from millrace.sources.catalog import register_folder, scratch_database
 from millrace.sources.connectors import Connector
 from millrace.sources.formats import replace_partitions, write_folder
-from millrace.sources.tables import TABLE_SCHEMAS, read_table, row_address, table_path
+from millrace.sources.tables import TABLE_SCHEMAS, read_table, row_address, table_path, with_address
 from millrace.workspace import scratch_folder
 
 EVENT_COLUMNS = ["event_id", "ts", "user_id", "event_type", "value"]
@@ -130,10 +130,8 @@ def first_event_per_user(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def next_event_per_user(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each event with the time and type of the same user's following event."""
-    events = read_table(spark, data_dir, "events").select(
-        "user_id", "event_id", "ts", "event_type", row_address().alias("copy")
-    )
-    known = events.where(F.col("user_id").isNotNull() & F.col("ts").isNotNull())
-    order = [asc("ts"), asc("event_id"), asc("event_type"), asc("copy")]
+    events = read_table(spark, data_dir, "events").select("user_id", "event_id", "ts", "event_type")
+    known = with_address(events).where(F.col("user_id").isNotNull() & F.col("ts").isNotNull())
+    order = [asc("ts"), asc("event_id"), asc("event_type"), asc("_address")]
     following = {"next_ts": "ts", "next_event_type": "event_type"}
-    return with_next(known, ["user_id"], order, following).drop("copy")
+    return with_next(known, ["user_id"], order, following).drop("_address")

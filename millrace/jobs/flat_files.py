@@ -3,12 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from millrace.operators.joins import salted_join
+from millrace.operators.joins import many_to_many_join
 from millrace.operators.ordering import top_rows
 from millrace.plans.sizing import use_all_cores
 from millrace.plans.slices import asc, desc
 from millrace.sources.delimited import Dialect, RecordFormat
-from millrace.sources.tables import read_table
+from millrace.sources.tables import read_table, with_address
 from millrace.sources.text import store_text
 from millrace.workspace import materialize, scratch_folder
 
@@ -41,12 +41,10 @@ def top_patents(lines: DataFrame, k: int) -> DataFrame:
 def write_graded_students(
     student_lines: DataFrame, grade_lines: DataFrame, output: str
 ) -> DataFrame:
-    """Write an ``id,name,grade`` line for each student and grade of equal id, and return them.
-
-    ``grade_lines`` are numbered, which lets even identical grades of a hot id be spread out.
-    """
-    grades = materialize(GRADES.records(grade_lines, "file_path", "line_no"), "grades")
-    pairs = salted_join(grades, STUDENTS.records(student_lines), "id")
+    """Write an ``id,name,grade`` line for each student and grade of equal id, and return them."""
+    students = materialize(STUDENTS.records(student_lines), "students")
+    grades = materialize(GRADES.records(grade_lines), "grades")
+    pairs = many_to_many_join(with_address(students), with_address(grades), "id")
     stored = store_text(pairs.select("id", "name", "grade"), output, ",")
     return stored.replace("", None, ["name", "grade"])
 

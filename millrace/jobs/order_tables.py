@@ -10,14 +10,14 @@ from pyspark.sql import functions as F
 from millrace.functions.expressions import holds
 from millrace.functions.times import utc_literal
 from millrace.operators.edits import alter_columns
-from millrace.operators.joins import colocated_join, lookup_join, shuffle_join
+from millrace.operators.joins import colocated_join, lookup_join, salted_join
 from millrace.operators.layout import bucket_count, cluster, write_bucketed
 from millrace.operators.ordering import with_row_number
 from millrace.operators.statistics import analyze, recorded_statistics
 from millrace.plans.concurrency import concurrently
 from millrace.plans.slices import asc, desc
 from millrace.sources.catalog import register_folder, scratch_database
-from millrace.sources.tables import read_table, table_path
+from millrace.sources.tables import read_table, row_address, table_path, with_address
 from millrace.sources.versioned import scratch_table
 from millrace.workspace import scratch_folder
 
@@ -41,8 +41,8 @@ def small_dimension_join(spark: SparkSession, data_dir: str) -> DataFrame:
 def large_table_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each order line with its order, by shuffling both: the choice for a join done once."""
     orders = _keyed_like_lines(read_table(spark, data_dir, "orders"))
-    lines = read_table(spark, data_dir, "lineitem")
-    return shuffle_join(lines, orders, "l_orderkey").select(ORDER_LINE_COLUMNS)
+    lines = with_address(read_table(spark, data_dir, "lineitem").select(LINE_COLUMNS))
+    return salted_join(lines, orders, "l_orderkey").select(ORDER_LINE_COLUMNS)
 
 
 def bucketed_join(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -51,7 +51,7 @@ def bucketed_join(spark: SparkSession, data_dir: str) -> DataFrame:
     lines, orders = read_table(spark, data_dir, "lineitem"), read_table(spark, data_dir, "orders")
     buckets = bucket_count(lines)
     writes = [
-        partial(write_bucketed, lines, f"{database}.lineitem", "l_orderkey", buckets),
+        partial(write_bucketed, lines, f"{database}.lines", "l_orderkey", buckets, row_address()),
         partial(write_bucketed, orders, f"{database}.orders", "o_orderkey", buckets),
     ]
     lines, orders = concurrently(spark, writes)

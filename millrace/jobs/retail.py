@@ -11,7 +11,7 @@ from millrace.functions.parsing import parse_as
 from millrace.functions.text import strip
 from millrace.jobs.flat_files import landed_lines
 from millrace.operators.edits import concatenate
-from millrace.operators.joins import salted_join
+from millrace.operators.joins import many_to_many_join
 from millrace.operators.loading import BulkLoad, LoadAborted, OnError, validate
 from millrace.plans.barrier import evaluate_once
 from millrace.plans.concurrency import concurrently
@@ -24,7 +24,7 @@ from millrace.sources.delimited import (
     is_rejected,
 )
 from millrace.sources.formats import store, write_folder
-from millrace.sources.tables import row_address
+from millrace.sources.tables import with_address
 from millrace.sources.text import store_text
 from millrace.workspace import materialize, scratch_folder
 
@@ -113,10 +113,10 @@ def flag_high_value_sales(
     """
     sales = store_sales(lines, f"{output}/sales").rows
     flagged = sales.where(F.col("sales_amount") > threshold).withColumn("high_value", F.lit(True))
+    flagged = store(flagged, f"{output}/high_value", mode="overwrite")
     columns = ["sales_id", "sales_amount", "high_value"]
-    stored = store(flagged, f"{output}/high_value", mode="overwrite")
-    distinguishable = stored.select(*columns, row_address().alias("_address"))
-    return salted_join(distinguishable, sales.select("sales_id"), "sales_id").select(columns)
+    sides = with_address(flagged.select(columns)), with_address(sales.select("sales_id"))
+    return many_to_many_join(*sides, "sales_id").select(columns)
 
 
 def retail_sales_by_product(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,6 +1,8 @@
 """Equi-joins that stay balanced when one key holds much of a table.
 
-Each returns exactly the rows of the plain join on a column that both sides name alike.
+Each returns exactly the rows of the plain join on a column that both sides name alike. Rows are
+spread by their values, so give exact copies a column that tells them apart, such as
+``millrace.sources.tables.with_address``.
 """
 
 import logging
@@ -61,18 +63,26 @@ def salted_join(
     hot = hot_keys(left, key) if hot is None else hot
     if how == "inner" and hot.isEmpty():
         return left.join(right, key)
+    dealt, copied = _dealt(left, key, hot, "_piece"), _copied(right, key, hot, "_piece")
+    return dealt.join(copied, [key, "_piece"], how).drop("_piece")
 
-    def with_pieces(side: DataFrame) -> DataFrame:
-        counts = F.broadcast(hot.select(key, F.col("pieces").alias("_pieces")))
-        return side.join(counts, key, "left").fillna({"_pieces": 1})
 
-    # A null key matches nothing, so the rows that a left join keeps with one may go anywhere.
-    spread = row_hash(left.schema)
-    piece = F.when(F.col(key).isNull(), spread).otherwise(F.pmod(spread, "_pieces"))
-    every_piece = F.explode(F.sequence(F.lit(0), F.col("_pieces") - 1))
-    dealt = with_pieces(left).withColumn("_piece", piece).drop("_pieces")
-    copied = with_pieces(right).withColumn("_piece", every_piece).drop("_pieces")
-    return dealt.join(copied, [key, "_piece"], how).drop("_piece")
+def many_to_many_join(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
+    """An inner join in which a key may be hot on either side, or on both.
+
+    The pairs of such a key form a grid whose rows are pieces of ``left`` and whose columns are
+    pieces of ``right``, and each task produces a few of its cells. Both inputs are read more
+    than once, so they should be stored tables.
+    """
+    left_hot, right_hot = hot_keys(left, key), hot_keys(right, key)
+    if left_hot.isEmpty() and right_hot.isEmpty():
+        return left.join(right, key)
+    rows = _copied(_dealt(left, key, left_hot, "_row"), key, right_hot, "_column")
+    columns = _copied(_dealt(right, key, right_hot, "_column"), key, left_hot, "_row")
+    # The output can dwarf the input, so the input's size must not decide the number of tasks.
+    cell, tasks = [key, "_row", "_column"], shuffle_width(left.sparkSession)
+    pairs = rows.repartition(tasks, *cell).join(columns.repartition(tasks, *cell), cell)
+    return pairs.drop("_row", "_column")
 
 
 def lookup_join(
@@ -98,11 +108,6 @@ def lookup_join(
     return salted_join(facts, dimension.hint("merge"), key, how, hot)
 
 
-def shuffle_join(left: DataFrame, right: DataFrame, key: str, how: str = "inner") -> DataFrame:
-    """A sort-merge join of two large inputs. Adaptive execution splits oversized partitions."""
-    return left.join(right.hint("merge"), key, how)
-
-
 def colocated_join(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
     """The inner join of two tables bucketed alike on ``key``, bucket by bucket with no shuffle.
 
@@ -111,7 +116,25 @@ def colocated_join(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
     """
     hot = hot_keys(left, key)
     if hot.isEmpty():
-        return shuffle_join(left, right, key)
+        return left.join(right.hint("merge"), key)
     keys = F.broadcast(hot.select(key))
     crowded = lookup_join(left.join(keys, key, "semi"), right.join(keys, key, "semi"), key)
-    return shuffle_join(left.join(keys, key, "anti"), right, key).unionByName(crowded)
+    return left.join(keys, key, "anti").join(right.hint("merge"), key).unionByName(crowded)
+
+
+def _with_pieces(side: DataFrame, key: str, hot: DataFrame) -> DataFrame:
+    counts = F.broadcast(hot.select(key, F.col("pieces").alias("_pieces")))
+    return side.join(counts, key, "left").fillna({"_pieces": 1})
+
+
+def _dealt(side: DataFrame, key: str, hot: DataFrame, name: str) -> DataFrame:
+    """Put each row in one piece of its key. A null key matches nothing, so it may go anywhere."""
+    spread = row_hash(side.schema)
+    piece = F.when(F.col(key).isNull(), spread).otherwise(F.pmod(spread, "_pieces"))
+    return _with_pieces(side, key, hot).withColumn(name, piece).drop("_pieces")
+
+
+def _copied(side: DataFrame, key: str, hot: DataFrame, name: str) -> DataFrame:
+    """Put each row in every piece of its key."""
+    every_piece = F.explode(F.sequence(F.lit(0), F.col("_pieces").cast("bigint") - 1))
+    return _with_pieces(side, key, hot).withColumn(name, every_piece).drop("_pieces")

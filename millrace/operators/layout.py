@@ -17,7 +17,7 @@ from millrace.plans.sizing import estimated_bytes, file_count, sample_of
 from millrace.plans.slices import SortKey, asc, plan_slices
 from millrace.sources import filesystem
 from millrace.sources.formats import store, write_folder
-from millrace.sources.tables import row_address
+from millrace.sources.tables import row_address, with_address
 from millrace.workspace import scratch_folder
 
 TARGET_FILE_BYTES = 128 * 1024**2
@@ -99,20 +99,23 @@ def cluster(
     ranges = min(ranges, math.floor(MAX_PARTITIONS**root))
 
     cell = [f"_range_{place}" for place in range(len(columns))]
-    in_cells = frame.withColumn("_address", row_address())
+    in_cells = with_address(frame)
     for name, part in zip(columns, cell):
         in_cells = plan_slices(frame, [asc(name)], ranges, total_rows).assign(in_cells, part)
     routed = _one_task_per_file(in_cells, cell, rows_per_file, F.col("_address"))
     return store(routed.select(frame.columns).sortWithinPartitions(*columns), target)
 
 
-def write_bucketed(frame: DataFrame, table: str, key: str, buckets: int) -> DataFrame:
+def write_bucketed(
+    frame: DataFrame, table: str, key: str, buckets: int, spread_by: Column | None = None
+) -> DataFrame:
     """Store ``frame`` as the new table ``table``, bucketed and sorted by ``key``, and return it.
 
-    Rebalancing by bucket gives an ordinary bucket one file and a hot one several writers.
+    An ordinary bucket is one file. A hot one is dealt to several writers by ``spread_by``.
     """
-    bucket = F.pmod(F.hash(key), F.lit(buckets))
-    balanced = frame.withColumn("_bucket", bucket).hint("rebalance", "_bucket").drop("_bucket")
+    bucketed = frame.withColumn("_bucket", F.pmod(F.hash(key), F.lit(buckets)))
+    rows_per_file = max(1.0, frame.count() / buckets)
+    balanced = _one_task_per_file(bucketed, ["_bucket"], rows_per_file, spread_by).drop("_bucket")
     balanced.write.bucketBy(buckets, key).sortBy(key).saveAsTable(table, format="parquet")
     return frame.sparkSession.table(table)
 

@@ -3,6 +3,8 @@
 The directions are divided into cells around k-means centres (an inverted file, as in Jegou,
 Douze and Schmid, 2011). A vector is stored in its nearest cell and searches its nearest few. How
 many it must search depends on the data, so that is measured against exact answers for a sample.
+
+Only planning is done outside of tasks, on a sample of a fixed number of rows per cell.
 """
 
 import logging
@@ -24,7 +26,7 @@ from millrace.plans.slices import asc, desc
 from millrace.sources.formats import read_folder, write_folder
 from millrace.sources.literals import literal_rows
 
-MAX_CELLS = 65_536
+MAX_CELLS = 16_384
 MAX_STORED_PER_GROUP = 50_000
 MAX_QUERIES_PER_GROUP = 50_000
 

@@ -65,10 +65,11 @@ class Dialect:
         is_header = F.col("line_no") <= self.header_lines if self.header_lines else F.lit(False)
         return is_header | (F.lit(self.tolerant) & (F.col("line") == ""))
 
-    def field_text(self, fields: Column, index: int) -> Column:
-        """Field ``index`` of a split line, or null if it is missing or a null word."""
-        text = F.get(fields, index)
-        return F.when(~text.isin(*self.null_words), text) if self.null_words else text
+    def texts(self, line: Column) -> Column:
+        """Like :meth:`split`, with null in place of the null words."""
+        return F.transform(
+            self.split(line), lambda text: F.when(~text.isin(*self.null_words), text)
+        )
 
 
 @dataclass(frozen=True)
@@ -90,27 +91,26 @@ class RecordFormat:
         field that does not fit its type. ``lines`` needs a ``line`` column, and ``line_no`` too
         if the dialect has a header.
         """
-        fields = F.col("_fields")
-        texts = {name: self.dialect.field_text(fields, i) for i, name in enumerate(self.fields)}
-        typed = [parse_as(texts[name], kind).alias(name) for name, kind in self.fields.items()]
-        rows = evaluate_once(lines, "_fields", self.dialect.split(F.col("line")))
-        rows = evaluate_once(rows, "_typed", F.struct(*typed))
-
-        misfit = F.coalesce(
-            *(
-                F.when(F.col("_typed")[name].isNull() & text.isNotNull(), name)
-                for name, text in texts.items()
-            )
-        )
+        texts, misfit = F.col("_texts"), F.col("_misfit")
+        values, misfits = [], [F.lit(None).cast("string")]
+        for place, (name, data_type) in enumerate(self.fields.items()):
+            text = F.get(texts, place)
+            values.append(parse_as(text, data_type).alias(name))
+            if data_type != "string":
+                misfits.append(F.when(F.col("_values")[name].isNull() & text.isNotNull(), name))
+        rows = evaluate_once(lines, "_texts", self.dialect.texts(F.col("line")))
+        rows = evaluate_once(rows, "_values", F.struct(*values))
+        rows = evaluate_once(rows, "_misfit", F.coalesce(*misfits))
+
         reason = (
             F.when(self.dialect.skips(), SKIPPED)
-            .when(fields.isNull(), BAD_QUOTING)
-            .when(F.lit(not self.dialect.tolerant) & (F.size(fields) != len(texts)), FIELD_COUNT)
+            .when(texts.isNull(), BAD_QUOTING)
+            .when(F.lit(not self.dialect.tolerant) & (F.size(texts) != len(values)), FIELD_COUNT)
             .when(misfit.isNotNull(), BAD_VALUE)
         )
         column_name = F.when(F.col("reason") == BAD_VALUE, misfit).alias("column_name")
         rows = rows.withColumn("reason", reason)
-        return rows.select(*lines.columns, "_typed.*", "reason", column_name)
+        return rows.select(*lines.columns, "_values.*", "reason", column_name)
 
     def records(self, lines: DataFrame, *keep: str) -> DataFrame:
         """The typed fields of the good lines, after the columns of ``lines`` named in ``keep``."""

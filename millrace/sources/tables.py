@@ -87,3 +87,8 @@ def row_address() -> Column:
     is the same when a lost task runs again.
     """
     return F.xxhash64("_metadata.file_path", "_metadata.row_index")
+
+
+def with_address(stored: DataFrame) -> DataFrame:
+    """Rows read from Parquet, with their :func:`row_address` as ``_address``."""
+    return stored.withColumn("_address", row_address())

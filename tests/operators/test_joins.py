@@ -3,7 +3,13 @@
 import pytest
 from pyspark.sql import functions as F
 
-from millrace.operators.joins import colocated_join, hot_keys, lookup_join, salted_join
+from millrace.operators.joins import (
+    colocated_join,
+    hot_keys,
+    lookup_join,
+    many_to_many_join,
+    salted_join,
+)
 from millrace.operators.layout import write_bucketed
 from millrace.plans.explain import plan_nodes
 from millrace.plans.sizing import measured_bytes
@@ -48,6 +54,17 @@ def test_salting_keeps_the_rows_and_evens_out_the_tasks(facts, dimension, how):
     assert largest_partition_share(salted) < 0.3 < 0.6 < largest_partition_share(plain)
 
 
+def test_the_pairs_of_a_key_that_is_hot_on_both_sides_are_shared_out(spark):
+    left = spark.range(400).select(F.least("id", F.lit(200)).alias("key"), "id")
+    right = spark.range(900).select(
+        (F.col("id") % 3 * 100).alias("key"), F.col("id").alias("other")
+    )
+    with overridden(spark, {"spark.sql.autoBroadcastJoinThreshold": "10m"}):
+        pairs = many_to_many_join(left, right, "key")
+        assert_rows(pairs, rows_of(left.join(right, "key")))
+        assert largest_partition_share(pairs) < 0.25
+
+
 def test_a_left_join_spreads_rows_without_a_key(spark, dimension):
     facts = spark.range(8_000).select(F.when(F.col("id") < 900, F.col("id")).alias("key"), "id")
     joined = salted_join(facts, dimension, "key", "left")

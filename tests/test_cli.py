@@ -7,6 +7,7 @@ import subprocess
 import sys
 from datetime import datetime
 from pathlib import Path
+from string import Template
 
 import pyarrow.parquet as pq
 import pytest
@@ -72,6 +73,61 @@ def test_commands_that_show_a_report(command, tmp_path, capsys, database, line,
     assert shown in capsys.readouterr().out.replace(" ", "")
 
 
+@pytest.mark.parametrize(
+    "line",
+    [
+        "country-counts --source $event_topic --profiles $user_profiles --output @out $database",
+        "daily-summaries --source $event_topic --output @out $database",
+        "publish-totals --source $event_topic --target @out $database",
+        "user-states --source $event_topic --table @out",
+        "archive --source $event_topic --output @out",
+        "validate-events --source $event_topic --output @out",
+        "dedupe-events --source $event_topic --output @out --horizon '7 days'",
+        "route-late-events --source $event_topic --output @out",
+        "push-orders --source $shop_topics --output @out --where 'price > 5' --limit 2",
+        "orders-by-item --source $shop_topics --table @out",
+        "publish-item-changes --source $shop_topics --target @out",
+        "match-payments --source $shop_topics --output @out",
+        "relay-orders --feed @in --raw @raw --processed @out --output @json --horizon '1 day'",
+        "watch-logs --logs @in --table @out",
+        "query --name stock_daily_returns --data-dir $tables --output @out",
+        "load-new-sales --stage @in --table @out",
+        "load-companies --stage @in --table $catalog.companies --rejects @out",
+        "star-schema --source $events --output @out --database $catalog",
+        "compact --source $events --output @out --partition-by event_type",
+        "cluster --source $events --output @out --columns event_type ts",
+        "verify-copy --source @in --copy $tables --output @out",
+    ],
+    ids=lambda line: line.split()[0],
+)
+def test_the_other_commands_reach_their_jobs(spark, command, data_root, tmp_path, database, line):
+    write_files(tmp_path / "in", {"mixed.csv": f'{SALES}{LOG}"unclosed\n'})
+    values = {name: data_root / "sf0.001" / f"{name}.parquet" for name in TABLE_SCHEMAS} | {
+        "tables": data_root / "sf0.001",
+        "catalog": database,
+        "database": f"--jdbc-url '{session_database(spark).url}' --table {unique_name('result')}",
+    }
+    streaming = {function.__name__.replace("_", "-") for function in cli.streams.COMMANDS}
+    once = " --checkpoint @progress --once" if line.split()[0] in streaming else ""
+    command(Template(line).substitute(values) + once)
+    assert sum(pq.read_metadata(file).num_rows for file in tmp_path.glob("out/**/*.parquet")) > 0
+
+
+def test_grades_are_joined_and_documents_indexed(frame, command, tmp_path):
+    write_files(tmp_path, {"students/a": "ID,Name\n1,Ada\n2,Bo", "grades/a": "1,A\n1,B\n3,C"})
+    command("join-grades --students @students --grades @grades --output @graded")
+    assert text_lines(tmp_path / "graded") == ["1,Ada,A", "1,Ada,B"]
+
+    frame("doc_id bigint, text string", (10, "a b a"), (2, "b")).write.parquet(f"{tmp_path}/docs")
+    command("inverted-index --source @docs --output @index")
+    assert text_lines(tmp_path / "index") == ["a\tdoc_10", "b\tdoc_2,doc_10"]
+
+
+def test_queries_are_listed_with_their_purpose(command, capsys):
+    command("list-queries")
+    assert "word_count_lower: How often each word occurs" in capsys.readouterr().out
+
+
 def test_the_error_counts_can_be_rerun_on_a_schedule(spark, command, tmp_path, database):
     for errors in (1, 2):
         write_files(tmp_path / "in", {f"{errors}.log": LOG})
