@@ -1,22 +1,31 @@
 """Classifiers over numeric columns and over text."""
 
-import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
+import numpy as np
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import LogisticRegression, NaiveBayes
-from pyspark.ml.feature import CountVectorizer, VectorAssembler
-from pyspark.sql import Column, DataFrame
+from pyspark.ml.classification import NaiveBayes
+from pyspark.ml.feature import CountVectorizer
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from millrace.functions.text import lower_case
+from millrace.operators.regression import solve_symmetric
 from millrace.plans.sizing import shuffle_width
+from millrace.workspace import materialize
 
 MAX_VOCABULARY = 1 << 18
 
 _TERM = r"[\p{L}\p{M}\p{N}]+|\p{So}"
 
+# The multiples of a Newton step that one pass tries together.
+_STRIDES = (1 / 64, 1 / 8, 1 / 2, 1, 2, 8, 64)
+_MAX_NEWTON_STEPS = 50
+_TOLERANCE = 1e-5
+# Below this loss the labels are perfectly separated, and the weights would only keep growing.
+_SEPARATED_LOSS = 1e-9
+
 
 def accuracy(rows: DataFrame, label: str, prediction: str) -> float | None:
     """The share of ``rows`` whose prediction equals their label, or ``None`` without rows."""
@@ -34,24 +43,59 @@ class LogisticModel:
     def fit(cls, rows: DataFrame, features: Sequence[str], label: str) -> "LogisticModel":
         """The unpenalised maximum-likelihood fit of a 0/1 ``label``.
 
-        Equal rows are folded into one weighted row first, so with features such as counts the
-        solver iterates over a tiny table. Without rows, both labels are equally likely.
+        Equal rows are folded into one weighted row, and each step of Newton's method is one
+        aggregation over those. MLlib's solvers stall or diverge when a hot key's count dwarfs
+        all others. Without rows, both labels are equally likely.
         """
-        if rows.isEmpty():
-            return cls({}, 0.0)
         weighted = rows.groupBy(*features, label).agg(F.count("*").alias("_weight"))
-        assemble = VectorAssembler(inputCols=list(features), outputCol="features")
-        fitted = LogisticRegression(
-            labelCol=label, weightCol="_weight", family="binomial", tol=1e-9
-        ).fit(assemble.transform(weighted))
-        return cls(dict(zip(features, map(float, fitted.coefficients))), fitted.intercept)
+        weighted = materialize(weighted, "examples")
+        best = _best_point(weighted, features, label, np.zeros((1, len(features) + 1)))
+        if best is None:
+            return cls({}, 0.0)
+
+        for _ in range(_MAX_NEWTON_STEPS):
+            step = solve_symmetric(np.array(best.curvature), np.array(best.slope))
+            if best.loss < _SEPARATED_LOSS or (abs(step) <= _TOLERANCE * np.abs(best.point)).all():
+                break
+            tried = _best_point(weighted, features, label, best.point + np.outer(_STRIDES, step))
+            if not tried.loss < best.loss:
+                break
+            best = tried
+        return cls(dict(zip(features, best.point)), best.point[-1])
 
     def probability(self) -> Column:
         """The probability of the label 1, as a plain column expression."""
-        if math.isinf(self.intercept):
-            return F.lit(float(self.intercept > 0))
         terms = (F.col(name) * weight for name, weight in self.weights.items())
-        return 1 / (1 + F.exp(-sum(terms, F.lit(self.intercept))))
+        return _sigmoid(sum(terms, F.lit(self.intercept)))
+
+
+def _sigmoid(log_odds: Column) -> Column:
+    return 1 / (1 + F.exp(-log_odds))
+
+
+def _best_point(
+    weighted: DataFrame, features: Sequence[str], label: str, points: np.ndarray
+) -> Row | None:
+    """Of several coefficient vectors, the ``point`` of least ``loss``, with its derivatives."""
+    inputs = [*(F.col(name).cast("double") for name in features), F.lit(1.0)]
+    sign, weight, margin = 2 * F.col(label) - 1, F.col("_weight"), F.col("_margin")
+    log_odds = sum(value * F.col("_point")[i] for i, value in enumerate(inputs))
+    loss = F.greatest(-margin, F.lit(0.0)) + F.log1p(F.exp(-F.abs(margin)))
+    residual, variance = sign * _sigmoid(-margin), _sigmoid(margin) * _sigmoid(-margin)
+    return (
+        weighted.withColumn("_point", F.explode(F.lit(points.tolist())))
+        .withColumn("_margin", sign * log_odds)
+        .groupBy(F.col("_point").alias("point"))
+        .agg(
+            F.sum(weight * loss).alias("loss"),
+            F.array(*(F.sum(weight * residual * a) for a in inputs)).alias("slope"),
+            F.array(
+                *(F.array(*(F.sum(weight * variance * a * b) for b in inputs)) for a in inputs)
+            ).alias("curvature"),
+        )
+        .orderBy("loss")
+        .first()
+    )
 
 
 @dataclass(frozen=True)

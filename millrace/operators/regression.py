@@ -80,6 +80,16 @@ def tune_linear(
     return Tuning(trials, best, best.spec.fit(rows, label))
 
 
+def solve_symmetric(system: np.ndarray, targets: np.ndarray) -> np.ndarray:
+    """Solve normal equations that may be singular.
+
+    They are scaled first, so that features of very different size do not look collinear.
+    """
+    scale = np.sqrt(system.diagonal())
+    scale[scale == 0] = 1
+    return np.linalg.lstsq(system / np.outer(scale, scale), targets / scale, None)[0] / scale
+
+
 @dataclass(frozen=True)
 class _Moments:
     """The count, means and population covariances of some rows. The label is the last column."""
@@ -101,12 +111,9 @@ class _Moments:
     def fit(self, features: list[int], intercept: bool) -> tuple[np.ndarray, float]:
         """Weights and an offset such that ``row @ weights + offset`` is a row's residual."""
         products = self.covariance + (0 if intercept else np.outer(self.mean, self.mean))
-        # Scaling keeps features of very different size from looking collinear.
-        scale = np.sqrt(products.diagonal()[features])
-        scale[scale == 0] = 1
-        system = products[np.ix_(features, features)] / np.outer(scale, scale)
+        system, targets = products[np.ix_(features, features)], products[features, -1]
         weights = np.zeros(len(self.mean))
-        weights[features] = np.linalg.lstsq(system, products[features, -1] / scale, None)[0] / scale
+        weights[features] = solve_symmetric(system, targets)
         weights[-1] = -1
         return weights, -weights @ self.mean if intercept else 0.0
 

@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from millrace.sources import filesystem
 from millrace.workspace import scratch_folder, unique_name
 
 
@@ -25,8 +26,7 @@ def sql_folder(path: str) -> str:
 
 def create_database(spark: SparkSession, name: str, location: str | None = None) -> str:
     """Create the database ``name`` unless it exists, and return its name."""
-    clause = f" LOCATION {sql_text(location)}" if location else ""
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS {sql_name(name)}{clause}")
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {sql_name(name)}{_located(spark, location)}")
     return name
 
 
@@ -47,9 +47,7 @@ def create_table(
     statement = f"CREATE TABLE IF NOT EXISTS {sql_name(name)} ({columns}) USING parquet"
     if partition_by:
         statement += f" PARTITIONED BY ({', '.join(map(sql_name, partition_by))})"
-    if location:
-        statement += f" LOCATION {sql_text(location)}"
-    spark.sql(statement)
+    spark.sql(statement + _located(spark, location))
 
 
 def append_to_table(frame: DataFrame, name: str) -> None:
@@ -81,3 +79,8 @@ def describe_tables(spark: SparkSession, database: str) -> dict[str, dict[str, s
         for table in listed
         if not table.isTemporary
     }
+
+
+def _located(spark: SparkSession, location: str | None) -> str:
+    """A ``LOCATION`` clause. The catalog would take a relative path to lie in its warehouse."""
+    return f" LOCATION {sql_text(filesystem.absolute(spark, location))}" if location else ""

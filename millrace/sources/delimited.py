@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from millrace.functions.parsing import parse_as, parse_as_sql
 from millrace.plans.barrier import evaluate_once
+from millrace.sources import filesystem
 from millrace.sources.catalog import sql_name, sql_text
 
 SKIPPED = "skipped"
@@ -136,7 +137,9 @@ def declare_text_table(
     empty or does not fit is null, extra fields are ignored, and only blank lines are skipped. The
     raw lines remain available as ``<name>_lines``.
     """
-    spark.catalog.createTable(f"{name}_lines", path, "text", lineSep="\n")
+    spark.catalog.createTable(
+        f"{name}_lines", filesystem.absolute(spark, path), "text", lineSep="\n"
+    )
     columns = []
     for place, (field, data_type) in enumerate(fields.items(), start=1):
         text = f"nullif(split_part(value, {sql_text(delimiter)}, {place}), '')"

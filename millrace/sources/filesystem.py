@@ -71,13 +71,13 @@ def move(spark: SparkSession, source: str, target: str) -> None:
         raise OSError(f"Could not move {source} to {target}")
 
 
-def full_uri(spark: SparkSession, path: str) -> str:
-    """``path`` as an absolute URI, with the scheme of the default file system if it has none."""
+def absolute(spark: SparkSession, path: str) -> str:
+    """``path`` from the root of its file system, led by that file system's scheme."""
     system, location = _resolve(spark, path)
-    return system.makeQualified(location).toUri().toASCIIString().replace(":///", ":/", 1)
+    return system.makeQualified(location).toString()
 
 
 def overlap(spark: SparkSession, first: str, second: str) -> bool:
     """Whether two paths are the same or one lies inside the other."""
-    one, other = (full_uri(spark, path).rstrip("/") + "/" for path in (first, second))
+    one, other = (absolute(spark, path).rstrip("/") + "/" for path in (first, second))
     return one.startswith(other) or other.startswith(one)

@@ -6,6 +6,7 @@ files. Here the executors walk the tree, one level per job, and every file is re
 
 import hashlib
 from collections.abc import Iterator
+from urllib.parse import quote
 
 import pyarrow as pa
 from pyarrow import fs
@@ -33,7 +34,7 @@ def list_folder(
     other columns are ``size_bytes``, the given ``replication``, ``modified_at`` and ``checksum``.
     That is null, and no content is read, unless ``checksums`` are asked for.
     """
-    uri = filesystem.full_uri(spark, path).replace("s3a://", "s3://", 1)
+    uri = quote(filesystem.absolute(spark, path), safe="/:@").replace("s3a://", "s3://", 1)
     root = fs.FileSystem.from_uri(uri)[1].rstrip("/")
 
     def list_children(folders: Iterator[tuple]) -> Iterator[tuple]:

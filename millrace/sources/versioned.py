@@ -6,6 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from millrace.operators.edits import insertable_rows
+from millrace.sources import filesystem
 from millrace.sources.catalog import scratch_database, sql_folder, sql_name
 from millrace.sources.commits import Commits
 from millrace.workspace import scratch_folder
@@ -93,8 +94,10 @@ class VersionedTable:
         """SQL for the last whole state up to ``version``, and the inserts since."""
         state = next(filter(self._states.has, range(version, -1, -1)))
         inserts = map(self._inserts.folder, range(state + 1, version + 1))
-        folders = [self._states.folder(state), *inserts]
-        return " UNION ALL ".join(f"SELECT * FROM {sql_folder(folder)}" for folder in folders)
+        return " UNION ALL ".join(
+            f"SELECT * FROM {sql_folder(filesystem.absolute(self.spark, folder))}"
+            for folder in (self._states.folder(state), *inserts)
+        )
 
 
 def scratch_table(spark: SparkSession, name: str) -> VersionedTable:

@@ -14,6 +14,8 @@ from millrace.operators.clustering import k_means
 from millrace.operators.regression import LinearSpec, tune_linear
 from tests.support import assert_rows, rows_of
 
+MIXED = [*[(0, 0)] * 3, (0, 1), (5, 0), *[(5, 1)] * 9]
+
 
 def test_one_pass_tuning_agrees_with_cross_validator(spark):
     rows = spark.range(90, numPartitions=1).select(
@@ -37,11 +39,22 @@ def test_one_pass_tuning_agrees_with_cross_validator(spark):
     assert tuning.best.cv_error == pytest.approx(validator.fit(rows).avgMetrics[0])
 
 
-def test_a_logistic_fit_reproduces_observed_rates(frame):
-    rows = frame("x int, y int", *[(0, 0)] * 3, (0, 1), (5, 0), *[(5, 1)] * 9)
-    model = LogisticModel.fit(rows, ["x"], "y")
-    fitted = dict(rows_of(rows.select("x", model.probability())))
-    assert fitted == pytest.approx({0: 0.25, 5: 0.9}, abs=1e-3)
+@pytest.mark.parametrize(
+    ("rows", "rates"),
+    [
+        (MIXED, {0: 0.25, 5: 0.9}),
+        ([*MIXED * 50, (10**9, 1)], {0: 0.25, 5: 0.9, 10**9: 1}),
+        ([(3, 0), (3, 0), (3, 0), (3, 1)], {3: 0.25}),
+        ([(1, 0), (2, 0), (3, 1), (9, 1)], {1: 0, 2: 0, 3: 1, 9: 1}),
+        ([(1, 0), (2, 0), (2, 1), (9, 1)], {1: 0, 2: 0.5, 9: 1}),
+        ([*MIXED * 50, (10**12, 1)], {0: 0.25, 5: 0.9, 10**12: 1}),
+    ],
+    ids=["plain", "hot key", "constant feature", "separable", "nearly separable", "hotter key"],
+)
+def test_a_logistic_fit_reproduces_observed_rates(frame, rows, rates):
+    table = frame("x bigint, y int", *rows)
+    model = LogisticModel.fit(table, ["x"], "y")
+    assert dict(rows_of(table.select("x", model.probability()))) == pytest.approx(rates, abs=1e-3)
 
 
 @pytest.mark.parametrize(("labels", "expected"), [([], 0.5), ([0, 0], 0.0), ([1], 1.0)])

@@ -1,6 +1,7 @@
 """The commands, on real files. Log lines, sales and damaged input are made up for the tests."""
 
 import json
+import os
 import shlex
 import signal
 import subprocess
@@ -131,7 +132,8 @@ def test_queries_are_listed_with_their_purpose(command, capsys):
 def test_the_error_counts_can_be_rerun_on_a_schedule(spark, command, tmp_path, database):
     for errors in (1, 2):
         write_files(tmp_path / "in", {f"{errors}.log": LOG})
-        command(f"web-errors --source @in --output @out --table {database}.errors")
+        relative = os.path.relpath(tmp_path / "error counts")
+        command(f"web-errors --source @in --output '{relative}' --table {database}.errors")
         assert_rows(spark.table(f"{database}.errors"), [("::1", errors)])
 
 
