@@ -18,8 +18,7 @@ WHERE posted_at >= TIMESTAMP '2025-01-01'
 POST_ID_TIMES = """
 SELECT post_id, TIMESTAMP '1582-10-15' + to_microseconds(ticks // 10) AS id_time,
        id_time IS NOT DISTINCT FROM posted_at AS agrees
-FROM (SELECT *, CASE WHEN post_id ~ '(?i)[0-9a-f]{8}(-[0-9a-f]{4}){3}-[0-9a-f]{12}'
-                          AND post_id[15] = '1'
+FROM (SELECT *, CASE WHEN try_cast(post_id AS UUID)::VARCHAR = lower(post_id) AND post_id[15] = '1'
                      THEN ('0x' || post_id[16:18] || post_id[10:13] || post_id[1:8])::BIGINT
                 END AS ticks
       FROM blog_posts)

@@ -25,7 +25,7 @@ MAX_PARTITIONS = 250_000
 
 # Sizes are estimates, so a partition is split only when it is clearly over the target.
 _SIZE_TOLERANCE = 1.15
-_SIZING_SAMPLE_ROWS = 100_000
+_MIN_SIZING_ROWS = 1_000
 _MIN_CLUSTER_RANGES = 5
 
 log = logging.getLogger(__name__)
@@ -145,16 +145,19 @@ def write_sorted_outputs(
 def _read_for_rewrite(spark: SparkSession, source: str, target: str) -> DataFrame:
     if filesystem.overlap(spark, source, target):
         raise ValueError("A rewrite must go outside the folder that it reads")
-    return spark.read.parquet(source)
+    # Without merging, one file would decide the schema, and columns added later would be lost.
+    return spark.read.parquet(source, mergeSchema=True)
 
 
 def _rows_per_file(frame: DataFrame, target_bytes: int) -> float:
-    """How many rows fill a file, found by writing a sample. Unlimited if all fit with ease."""
-    if estimated_bytes(frame) <= target_bytes / 2:
+    """How many rows fill a file, found by writing a quarter of one. Unlimited if all fit."""
+    estimate = estimated_bytes(frame)
+    if estimate <= target_bytes / 2:
         return math.inf
-    spark = frame.sparkSession
+    spark, total_rows = frame.sparkSession, frame.count()
     path = f"{scratch_folder(spark, 'sizing')}/sample"
-    write_folder(sample_of(frame, frame.count(), _SIZING_SAMPLE_ROWS).repartition(1), path)
+    wanted_rows = max(_MIN_SIZING_ROWS, total_rows * target_bytes // (4 * estimate))
+    write_folder(sample_of(frame, total_rows, wanted_rows).repartition(1), path)
     sampled_rows = spark.read.parquet(path).count()
     return max(1.0, sampled_rows * target_bytes / filesystem.stored_bytes(spark, path))
 

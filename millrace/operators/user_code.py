@@ -7,6 +7,7 @@ to fit in memory.
 from collections import defaultdict
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
+from functools import partial
 from itertools import groupby, islice
 from operator import itemgetter
 from typing import Any
@@ -102,6 +103,28 @@ class TaggedOutputs:
         return self.rows.where(F.col("tag") == tag).drop("tag")
 
 
+def reduce_by_key(
+    pairs: DataFrame, reducer: Reducer, result_type: str, combiner: Reducer | None = None
+) -> DataFrame:
+    """One ``key`` and ``result`` for each scalar ``key`` of ``pairs``, from its ``value`` rows.
+
+    ``reducer`` folds an iterator over one key's values, which are dicts if they are structs.
+    ``combiner`` does the same to part of them before the shuffle, any number of times, and
+    returns a value; with one, a hot key sends about one row per split. Without one, all its
+    values stream through a single reducer.
+    """
+
+    def reduce_keys(sorted_pairs: Iterator[tuple]) -> Iterator[tuple]:
+        for key, group in groupby(sorted_pairs, itemgetter(0)):
+            yield key, reducer(key, map(itemgetter(1), group))
+
+    pairs = pairs.select("key", "value")
+    if combiner:
+        pairs = map_partitions(pairs, partial(_combined, combiner=combiner), pairs.schema.toDDL())
+    by_key = pairs.repartition("key").sortWithinPartitions("key")
+    return map_partitions(by_key, reduce_keys, f"key {pairs.dtypes[0][1]}, result {result_type}")
+
+
 def map_reduce(
     lines: DataFrame,
     mapper: Mapper,
@@ -112,27 +135,17 @@ def map_reduce(
     result_type: str | None = None,
     combiner: Reducer | None = None,
 ) -> DataFrame:
-    """One ``key`` and ``result`` for each key that ``mapper`` emits from the ``line`` column.
+    """:func:`reduce_by_key` over the pairs that ``mapper`` emits from the ``line`` column.
 
-    ``mapper`` consumes the lines of a whole split and yields pairs of a scalar key and a value.
-    ``reducer`` folds an iterator over one key's values. ``combiner`` does the same to part of
-    them before the shuffle, any number of times, and returns a value; with one, a hot key sends
-    about one row per split. Without one, all its values stream through a single reducer.
-    Struct values are dicts.
+    ``mapper`` consumes the lines of a whole split. Its pairs are combined before they leave Python.
     """
 
     def map_split(rows: Iterator[tuple]) -> Iterable[tuple]:
         pairs = mapper(line for (line,) in rows)
         return _combined(pairs, combiner) if combiner else pairs
 
-    def reduce_keys(pairs: Iterator[tuple]) -> Iterator[tuple]:
-        for key, group in groupby(pairs, itemgetter(0)):
-            yield key, reducer(key, map(itemgetter(1), group))
-
     pairs = map_partitions(lines.select("line"), map_split, f"key {key_type}, value {value_type}")
-    by_key = pairs.repartition("key").sortWithinPartitions("key")
-    result_schema = f"key {key_type}, result {result_type or value_type}"
-    return map_partitions(by_key, reduce_keys, result_schema)
+    return reduce_by_key(pairs, reducer, result_type or value_type)
 
 
 def _combined(pairs: Iterable[tuple], combiner: Reducer) -> Iterator[tuple]:

@@ -1,54 +1,15 @@
 """The schema registry: the Avro record schemas that framed messages are written under."""
 
-import json
 from collections.abc import Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
+from millrace.functions.avro_schema import Field, parse_fields
+
 # Schemas become part of the query plan, so their number is checked.
 MAX_SCHEMAS = 10_000
 
-# The Spark type of each Avro primitive type.
-SPARK_TYPES = {
-    "boolean": "boolean",
-    "int": "int",
-    "long": "bigint",
-    "float": "float",
-    "double": "double",
-    "bytes": "binary",
-    "string": "string",
-}
-
-
-@dataclass(frozen=True)
-class Field:
-    """One field of a flat record. A plain type is a single branch that is not a union."""
-
-    name: str
-    branches: tuple[str, ...]
-    is_union: bool
-    has_default: bool
-    default: object = None
-
-    @property
-    def value_type(self) -> str:
-        """The Avro type of the field's non-null values."""
-        types = [branch for branch in self.branches if branch != "null"]
-        if len(types) != 1 or types[0] not in SPARK_TYPES:
-            raise ValueError(f"Field {self.name} is not a primitive or an optional primitive")
-        return types[0]
-
-    @property
-    def spark_type(self) -> str:
-        """The Spark type of the field."""
-        return SPARK_TYPES[self.value_type]
-
-    @property
-    def nullable(self) -> bool:
-        """Whether the field may hold null."""
-        return "null" in self.branches
-
 
 @dataclass(frozen=True)
 class RecordSchema:
@@ -60,21 +21,6 @@ class RecordSchema:
     fields: tuple[Field, ...]
 
 
-def parse_fields(definition: str) -> tuple[Field, ...]:
-    """The fields of an Avro record schema given as JSON."""
-    fields = []
-    for entry in json.loads(definition)["fields"]:
-        is_union = isinstance(entry["type"], list)
-        branches = tuple(
-            branch["type"] if isinstance(branch, dict) else branch
-            for branch in (entry["type"] if is_union else [entry["type"]])
-        )
-        fields.append(
-            Field(entry["name"], branches, is_union, "default" in entry, entry.get("default"))
-        )
-    return tuple(fields)
-
-
 @dataclass(frozen=True)
 class Registry:
     """Record schemas by id."""

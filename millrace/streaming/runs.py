@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from millrace.session import on_one_machine, overridden, unset_settings
+from millrace.sources import filesystem
 from millrace.sources.formats import LOSSLESS_OPTIONS
 from millrace.workspace import scratch_folder
 
@@ -81,7 +82,7 @@ class Run:
         if on_one_machine(spark):
             # A stateful query keeps its first width for good, and 200 is far too wide here.
             defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
-            if self.checkpoint.startswith(("file:", "/")):
+            if filesystem.absolute(spark, self.checkpoint).startswith("file:"):
                 defaults |= _LOCAL_DISK_SETTINGS
         trigger = {"processingTime": self.every} if self.every else {"availableNow": True}
         # A query copies the session's settings as it starts.

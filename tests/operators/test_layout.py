@@ -24,10 +24,12 @@ def test_compaction_gives_a_small_partition_one_file_and_splits_a_large_one(spar
     assert (result.files_before, result.files_after) == (20, len(large) + 2)
 
 
-def test_a_table_without_partitions_is_compacted_too(spark, tmp_path):
-    spark.range(100, numPartitions=5).write.parquet(str(tmp_path / "source"))
+def test_compaction_keeps_a_column_that_only_some_files_have(spark, frame, tmp_path):
+    for rows in (frame("id int, old int", (1, 1)), frame("id int, new int", (2, 2))):
+        rows.write.parquet(str(tmp_path / "source"), mode="append")
     result = layout.compact(spark, str(tmp_path / "source"), str(tmp_path / "source2"))
-    assert (result.rows.count(), result.files_after) == (100, 1)
+    assert_rows(result.rows.select("id", "old", "new"), [(1, 1, None), (2, None, 2)])
+    assert result.files_after == 1
 
 
 @pytest.mark.parametrize("target", ["data", "data/inside", "."])

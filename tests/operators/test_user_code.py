@@ -28,6 +28,14 @@ def test_each_tag_is_an_output_of_its_own(frame, tmp_path):
     assert_rows(odd, [(3, 1), *((25_000, n) for n in range(1, 25_000, 2))])
 
 
+def test_a_reducer_may_return_another_type_than_its_combiner(frame):
+    pairs = frame("key int, value string", (1, "a"), (2, "b"), (1, "ccc"))
+    longest = user_code.reduce_by_key(
+        pairs, lambda _, texts: max(map(len, texts)), "int", lambda _, texts: max(texts, key=len)
+    )
+    assert_rows(longest, [(1, 3), (2, 1)])
+
+
 @pytest.mark.parametrize(("splits", "combine"), [(1, True), (5, True), (3, False)])
 def test_map_reduce_does_not_depend_on_splits_or_combining(frame, monkeypatch, splits, combine):
     monkeypatch.setattr(user_code, "_COMBINE_AFTER_VALUES", 7)
