@@ -48,7 +48,8 @@ def execute(spark: SparkSession, arguments: argparse.Namespace) -> None:
     """Run the command of parsed ``arguments``: wait for its streams, or show its report."""
     values = vars(arguments) | {"spark": spark}
     if "checkpoint" in values:
-        values["run"] = Run(arguments.checkpoint, None if arguments.once else arguments.every)
+        every = None if arguments.once else arguments.every
+        values["run"] = Run(arguments.checkpoint, every, arguments.batch_limit)
     names = inspect.signature(arguments.command).parameters
     result = arguments.command(**{name: values[name] for name in names})
     if isinstance(result, DataFrame):
@@ -77,6 +78,7 @@ def _add_options(parser: argparse.ArgumentParser, command: Callable) -> None:
             parser.add_argument("--checkpoint", required=True, help="where progress is kept")
             parser.add_argument("--every", default=DEFAULT_TRIGGER, help="default: %(default)s")
             parser.add_argument("--once", action="store_true", help="end after the backlog")
+            parser.add_argument("--batch-limit", type=int, help="of a topic's files or messages")
         elif parameter.annotation is bool:
             parser.add_argument(flag, action="store_true")
         else:

@@ -15,6 +15,7 @@ from millrace.sources.formats import store, write_folder
 from millrace.sources.tables import read_table
 from millrace.workspace import scratch_folder
 
+# How the data vendor writes its company files, and the words it uses for null.
 VENDOR_CSV = Dialect(quote='"', header_lines=1, null_words=("NULL", "null", ""), tolerant=True)
 COMPANIES = RecordFormat(
     VENDOR_CSV,
@@ -34,6 +35,7 @@ COMPANIES = RecordFormat(
     },
 )
 COMPANY_FILES = ".*csv.*"
+# The name of the closing price among the variables of the price series.
 CLOSE_VARIABLE = "Post-Market Close"
 
 log = logging.getLogger(__name__)

@@ -14,6 +14,7 @@ from millrace.sources.json_arrays import elements, parse_array_files, skipped_fi
 from millrace.sources.tables import read_table
 from millrace.workspace import scratch_folder
 
+# The tag under which a filing reports revenue.
 REVENUE_TAG = "Revenues"
 
 log = logging.getLogger(__name__)

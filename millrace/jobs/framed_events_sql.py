@@ -23,7 +23,7 @@ changes AS (
     FROM versions s JOIN versions c USING (subject)
     WHERE s.version_no <> c.version_no
 ),
-judged AS (
+checked AS (
     SELECT *, CASE mode WHEN 'BACKWARD' THEN not_written WHEN 'FORWARD' THEN not_kept
                         WHEN 'FULL' THEN not_written || not_kept ELSE [] END AS blocking
     FROM changes
@@ -31,5 +31,5 @@ judged AS (
 SELECT subject, stored_version, candidate_version, mode, len(blocking) = 0 AS compatible,
        coalesce(array_to_string(list_sort(list_distinct(blocking)), ','), '') AS blocking_fields,
        stored_records, CASE WHEN compatible THEN 0 ELSE stored_records END AS affected_records
-FROM judged
+FROM checked
 """

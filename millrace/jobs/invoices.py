@@ -24,6 +24,7 @@ INVOICES = RecordFormat(
         "country": "string",
     },
 )
+# An invoice line is of high value from this amount up.
 HIGH_VALUE_FROM = 1000
 
 log = logging.getLogger(__name__)

@@ -20,6 +20,7 @@ from millrace.sources.tables import read_table
 from millrace.workspace import scratch_folder
 
 EMBEDDING_DIMENSIONS = 20
+# The vector that the searches look for unless they are given one.
 EXAMPLE_QUERY = (0.5, 0.1, 0.8, 0.2, 0.9) * 4
 # JSON lines accumulate from export to export; the other formats are replaced.
 EXPORT_MODES = {"orc": "overwrite", "json": "append", "csv": "overwrite"}

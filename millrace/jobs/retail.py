@@ -42,6 +42,7 @@ SALES = RecordFormat(
 )
 # Uploads in progress end in .csv.tmp and must not be loaded.
 FINISHED_FILES = r".*\.csv"
+# A sale is of high value if its amount is strictly above this.
 HIGH_VALUE_ABOVE = 50
 
 log = logging.getLogger(__name__)

@@ -162,9 +162,9 @@ def stream_typed_orders(
 def orders_by_item_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Maintain the per-item order table over the stored orders and return its final state."""
     folder, run = scratch_run(spark, "orders_by_item")
-    table = KeyedTable(spark, f"{folder}/items", ["item"])
+    table = KeyedTable(spark, f"{folder}/items", ["item"], view="orders_by_item")
     finish([table.maintain(orders_by_item(shop_topic(data_dir, "orders").stream(spark, run)), run)])
-    return table.read()
+    return spark.table(table.view)
 
 
 def orders_per_window_stream(

@@ -123,6 +123,7 @@ def colocated_join(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
 
 
 def _with_pieces(side: DataFrame, key: str, hot: DataFrame) -> DataFrame:
+    # There are at most four hot keys per shuffle task.
     counts = F.broadcast(hot.select(key, F.col("pieces").alias("_pieces")))
     return side.join(counts, key, "left").fillna({"_pieces": 1})
 

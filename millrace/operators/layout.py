@@ -181,6 +181,7 @@ def _one_task_per_file(
     same_group = all_of(F.col(name).eqNullSafe(F.col(f"_group_{name}")) for name in groups)
     dealt = frame.withColumn("_spread", row_hash(frame.schema) if spread_by is None else spread_by)
     if groups:
+        # One row per group, and their number was checked above.
         dealt = dealt.join(F.broadcast(plan), same_group, "left")
     else:
         dealt = dealt.withColumns({"_files": F.lit(int(files[0])), "_first": F.lit(0)})

@@ -50,7 +50,7 @@ def validate(stage: DataFrame, record_format: RecordFormat, pattern: str = ".*")
 
 @dataclass(frozen=True)
 class BulkLoad:
-    """Staged files that are parsed and judged, but not yet in any table.
+    """Staged files that are parsed and checked, but not yet in any table.
 
     A verdict on a file needs all its lines before the first row is written, so they are parsed
     once into scratch space and every later step reads only the columns it needs.

@@ -12,6 +12,8 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+MAX_FOLDS = 100
+
 
 @dataclass(frozen=True)
 class LinearSpec:
@@ -67,8 +69,6 @@ def tune_linear(
     """
     columns = [*dict.fromkeys(name for spec in candidates for name in spec.features), label]
     folds = _moments_per_fold(rows, columns, fold)
-    if len(folds) < 2:
-        raise ValueError("Cross-validation needs rows in at least two folds")
 
     def error(spec: LinearSpec, held_out: int) -> float:
         training = _Moments.pooled([part for key, part in folds.items() if key != held_out])
@@ -129,8 +129,11 @@ def _moments_per_fold(rows: DataFrame, columns: list[str], fold: Column) -> dict
         F.array(*(F.avg(F.col(name).cast("double")) for name in columns)),
         F.array(*(F.covar_pop(columns[i], columns[j]) for i, j in pairs)),
     )
+    found = summaries.limit(MAX_FOLDS + 1).collect()
+    if not 2 <= len(found) <= MAX_FOLDS:
+        raise ValueError(f"Cross-validation needs rows in 2 to {MAX_FOLDS} folds")
     folds = {}
-    for key, count, means, covariances in summaries.collect():
+    for key, count, means, covariances in found:
         matrix = np.empty((len(columns), len(columns)))
         for (i, j), value in zip(pairs, covariances):
             matrix[i, j] = matrix[j, i] = value

@@ -140,9 +140,11 @@ def declare_text_table(
     spark.catalog.createTable(
         f"{name}_lines", filesystem.absolute(spark, path), "text", lineSep="\n"
     )
-    columns = []
+    mark, columns = sql_text(delimiter), []
     for place, (field, data_type) in enumerate(fields.items(), start=1):
-        text = f"nullif(split_part(value, {sql_text(delimiter)}, {place}), '')"
+        # Unlike split_part, this stops at the field instead of splitting the whole line.
+        upto = f"substring_index(value || repeat({mark}, {place}), {mark}, {place})"
+        text = f"nullif(substring_index({upto}, {mark}, -1), '')"
         columns.append(f"{parse_as_sql(text, data_type)} AS {sql_name(field)}")
     spark.sql(
         f"CREATE VIEW {sql_name(name)} AS SELECT {', '.join(columns)}"

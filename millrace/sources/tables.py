@@ -71,13 +71,18 @@ def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return stream_parquet(spark, table_path(data_dir, name), TABLE_SCHEMAS[name])
 
 
-def stream_parquet(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
+def stream_parquet(
+    spark: SparkSession, path: str, schema: StructType | str, files_per_batch: int | None = None
+) -> DataFrame:
     """Stream the Parquet files at ``path``: a folder, a pattern or a single file."""
     if filesystem.is_file(spark, path):
         # The file source takes a folder or a pattern, but not the name of a single file.
         folder, _, name = path.rpartition("/")
         path = f"{folder or '.'}/{{{filesystem.literal_pattern(name)}}}"
-    return spark.readStream.schema(schema).parquet(path)
+    reader = spark.readStream.schema(schema)
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    return reader.parquet(path)
 
 
 def row_address() -> Column:

@@ -35,6 +35,8 @@ _LOCAL_DISK_SETTINGS = {
     ),
 }
 
+_POLL_SECONDS = 0.5
+
 _starting = threading.Lock()
 log = logging.getLogger(__name__)
 
@@ -45,10 +47,14 @@ class Run:
 
     With ``every``, such as ``"30 seconds"``, it runs until it is stopped. Without, it works off
     the backlog and ends. Either way, a later run with the same ``checkpoint`` resumes it.
+
+    ``batch_limit`` is the most files of a folder topic, or messages of a Kafka topic, in one
+    micro-batch. It lets a long backlog commit in steps, between which a watermark advances.
     """
 
     checkpoint: str
     every: str | None = None
+    batch_limit: int | None = None
 
     def stage(self, name: str) -> "Run":
         """The run of one of a job's several queries, each of which needs its own checkpoint."""
@@ -96,38 +102,28 @@ def scratch_run(spark: SparkSession, label: str) -> tuple[str, Run]:
     return folder, Run(f"{folder}/checkpoint")
 
 
-def finish(queries: Sequence[StreamingQuery]) -> None:
-    """Wait for backlog runs to end. If one fails, stop the others and raise its error."""
+def finish(queries: Sequence[StreamingQuery], give_up: Callable[[], bool] = lambda: False) -> None:
+    """Wait for ``queries`` to end. Stop them all if one fails or ``give_up`` turns true."""
+    running = list(queries)
     try:
-        for query in queries:
-            query.awaitTermination()
+        while running and not give_up():
+            running = [query for query in running if not query.awaitTermination(_POLL_SECONDS)]
     finally:
-        _stop(queries)
+        for query in running:
+            query.stop()
 
 
 def run_until_stopped(queries: Sequence[StreamingQuery]) -> None:
-    """Wait until all ``queries`` end, one fails, or the process is interrupted or terminated."""
-    stopping = threading.Event()
+    """Like :func:`finish`, and stop cleanly when the process is interrupted or terminated."""
+    signalled = threading.Event()
     earlier = {
-        number: signal.signal(number, lambda *_: stopping.set())
+        number: signal.signal(number, lambda *_: signalled.set())
         for number in (signal.SIGINT, signal.SIGTERM)
     }
     try:
-        while not stopping.wait(0.2):
-            running = any(query.isActive for query in queries)
-            for query in queries:
-                if failure := query.exception():
-                    raise failure
-            if not running:
-                return
-        log.info("Stopping on a signal. The next run resumes from the checkpoint.")
+        finish(queries, signalled.is_set)
     finally:
-        _stop(queries)
         for number, handler in earlier.items():
             signal.signal(number, handler)
-
-
-def _stop(queries: Sequence[StreamingQuery]) -> None:
-    for query in queries:
-        if query.isActive:
-            query.stop()
+    if signalled.is_set():
+        log.info("Stopped on a signal. The next run resumes from the checkpoint.")

@@ -96,7 +96,7 @@ class FolderTopic:
         return self._own(spark.read.schema(self._schema).parquet(self.path))
 
     def stream(self, spark: SparkSession, run: Run, starting: str = "earliest") -> DataFrame:
-        messages = self._own(stream_parquet(spark, self.path, self._schema))
+        messages = self._own(stream_parquet(spark, self.path, self._schema, run.batch_limit))
         if filesystem.is_file(spark, self.path) and leaves_cores_idle(self.read(spark)):
             messages = messages.repartition(spark.sparkContext.defaultParallelism, "msg_offset")
         if _checked(starting) == "earliest":
@@ -146,8 +146,10 @@ class KafkaTopic:
         return self.from_records(spark.read.load(format="kafka", **self._subscription("earliest")))
 
     def stream(self, spark: SparkSession, run: Run, starting: str = "earliest") -> DataFrame:
-        records = spark.readStream.load(format="kafka", **self._subscription(starting))
-        return self.from_records(records)
+        reader = spark.readStream.format("kafka").options(**self._subscription(starting))
+        if run.batch_limit:
+            reader = reader.option("maxOffsetsPerTrigger", run.batch_limit)
+        return self.from_records(reader.load())
 
     def publish(self, messages: DataFrame, batch_no: int = 0) -> None:
         options = {"kafka.bootstrap.servers": self.servers, "topic": self.name}

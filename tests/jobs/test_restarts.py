@@ -1,6 +1,7 @@
 """Streaming jobs that are stopped, crash after a write, and resume. Junk payloads are made up."""
 
 import json
+from dataclasses import replace
 from datetime import date, timedelta
 
 import pytest
@@ -108,6 +109,17 @@ def test_a_late_event_is_counted_but_does_not_become_the_latest(
         assert_rows(table.read(), [("u1", count, at(9), "newest", None)])
 
 
+def test_totals_do_not_depend_on_how_the_stream_is_cut(spark, inbox, run, tmp_path):
+    for price in (1, None, 5):
+        inbox.deliver(json.dumps({"item": "lamp", "price": price}), None)
+    stepwise, table = replace(run, batch_limit=1), KeyedTable(spark, f"{tmp_path}/items", ["item"])
+    totals = shop_orders.orders_by_item(FolderTopic(inbox.path, "orders").stream(spark, stepwise))
+    query = replace(table, fold_every=2).maintain(totals, stepwise)
+    finish([query])
+    assert query.lastProgress["batchId"] == 2
+    assert_rows(table.read(), [("lamp", 3, 3.0)])
+
+
 def test_an_order_waits_for_its_payment_across_a_stop_and_is_then_forgotten(spark, run, tmp_path):
     orders, payments = Inbox(tmp_path / "orders"), Inbox(tmp_path / "payments")
     pairs = shop_orders.paid_orders(
