@@ -22,6 +22,7 @@ def all_queries() -> dict[str, Callable[..., DataFrame]]:
         for name, function in inspect.getmembers(module, inspect.isfunction):
             parameters = inspect.signature(function).parameters.values()
             required = [each.name for each in parameters if each.default is each.empty]
-            if required == ["spark", "data_dir"] and not name.startswith(("_", "read_")):
+            is_helper = name.startswith("_") or function.__module__ == f"{__name__}.inputs"
+            if required == ["spark", "data_dir"] and not is_helper:
                 found[name] = function
     return found

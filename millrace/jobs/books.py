@@ -8,7 +8,7 @@ from millrace.plans.slices import asc, desc
 from millrace.sources.tables import read_table
 
 
-def read_books(spark: SparkSession, data_dir: str) -> DataFrame:
+def _books(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ``part`` table as ``id``, ``title``, ``price`` and ``author``."""
     parts = read_table(spark, data_dir, "part")
     columns = {"p_partkey": "id", "p_name": "title", "p_retailprice": "price", "p_brand": "author"}
@@ -23,7 +23,7 @@ def prolific_authors(
     Copies of a title are folded first, so an author's group holds only what their row returns.
     """
     per_title = (
-        read_books(spark, data_dir)
+        _books(spark, data_dir)
         .where(F.col("price") > priced_above)
         .groupBy("author", "title")
         .agg(F.count("*").alias("books"), F.sum("price").alias("prices"))
@@ -38,7 +38,7 @@ def prolific_authors(
 
 def book_price_ranks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each book's number and ranks, with and without gaps, among its author's by falling price."""
-    books = read_books(spark, data_dir).select("id", "author", "price")
+    books = _books(spark, data_dir).select("id", "author", "price")
     return with_ranks(books, ["author"], [desc("price")], [asc("id")]).withColumnsRenamed(
         {"row_number": "row_no", "rank": "price_rank", "dense_rank": "dense_price_rank"}
     )

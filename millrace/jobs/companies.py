@@ -5,7 +5,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from millrace.jobs.flat_files import landed_lines
+from millrace.jobs.inputs import landed_lines
 from millrace.operators.loading import BulkLoad, OnError, path_matches
 from millrace.operators.ordering import top_per_key, top_rows
 from millrace.plans.slices import asc, desc

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millrace.functions.text import ASCII_WHITE_SPACE, WORD
-from millrace.jobs.web_logs import read_access_log
+from millrace.jobs.inputs import access_log
 from millrace.operators.user_code import (
     TaggedOutputs,
     expand_rows,
@@ -88,7 +88,7 @@ def custom_tagged_expand(spark: SparkSession, data_dir: str) -> DataFrame:
 def custom_mapper_reducer(spark: SparkSession, data_dir: str) -> DataFrame:
     """Requests and bytes per response status, by a mapper, combiner and reducer over the logs."""
     traffic = map_reduce(
-        read_access_log(spark, data_dir),
+        access_log(spark, data_dir),
         traffic_by_status,
         add_traffic,
         combiner=add_traffic,

@@ -3,12 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from millrace.jobs.inputs import landed_lines
 from millrace.operators.joins import many_to_many_join
 from millrace.operators.ordering import top_rows
-from millrace.plans.sizing import use_all_cores
 from millrace.plans.slices import asc, desc
 from millrace.sources.delimited import Dialect, RecordFormat
-from millrace.sources.tables import read_table, with_address
+from millrace.sources.tables import with_address
 from millrace.sources.text import store_text
 from millrace.workspace import materialize, scratch_folder
 
@@ -20,12 +20,6 @@ STUDENTS = RecordFormat(Dialect(), {"id": "bigint", "name": "string"})
 GRADES = RecordFormat(Dialect(), {"id": "bigint", "grade": "string"})
 
 
-def landed_lines(spark: SparkSession, data_dir: str, folder: str) -> DataFrame:
-    """``file_path``, ``line_no`` and ``line`` of the files delivered to one landing folder."""
-    lines = read_table(spark, data_dir, "landing_lines").where(F.col("folder") == folder)
-    return use_all_cores(lines.select("file_path", "line_no", "line"))
-
-
 def write_yearly_maxima(lines: DataFrame, output: str) -> DataFrame:
     """Write each year's highest temperature as tab-separated text, and return it."""
     maxima = WEATHER.records(lines).groupBy("year").agg(F.max("temp").alias("max_temp"))

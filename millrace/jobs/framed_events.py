@@ -6,7 +6,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from millrace.functions.times import parse_instant
 from millrace.jobs.event_windows import FIVE_MINUTES
-from millrace.jobs.events import event_topic, valid_events
+from millrace.jobs.events import valid_events
+from millrace.jobs.inputs import event_topic, framed_topic
 from millrace.operators.framing import (
     audit_compatibility,
     decode_messages,
@@ -20,7 +21,6 @@ from millrace.sources.formats import read_folder, store
 from millrace.sources.registry import RecordSchema, Registry
 from millrace.sources.tables import read_table
 from millrace.streaming.runs import Run, finish, scratch_run
-from millrace.streaming.topics import stored_topic
 from millrace.workspace import scratch_folder
 
 SUBJECT = "activity-value"
@@ -88,7 +88,7 @@ def framed_messages_encode(spark: SparkSession, data_dir: str, version_no: int =
 
 def framed_messages_decode(spark: SparkSession, data_dir: str) -> DataFrame:
     """Decode every stored frame under its writer's schema, quarantining the broken ones."""
-    messages = read_table(spark, data_dir, "framed_topic")
+    messages = use_all_cores(framed_topic(data_dir).read(spark))
     decoded = decoded_events(messages, _registry(spark, data_dir))
     path = f"{scratch_folder(spark, 'decoded')}/events"
     return store(decoded, path, partition_by=["quarantined"]).drop("payload", "quarantined")
@@ -97,7 +97,7 @@ def framed_messages_decode(spark: SparkSession, data_dir: str) -> DataFrame:
 def framed_records_evolve(spark: SparkSession, data_dir: str, reader_version: int = 4) -> DataFrame:
     """The stored frames of all versions, as a consumer on ``reader_version`` sees them."""
     registry = _registry(spark, data_dir)
-    messages = read_table(spark, data_dir, "framed_topic").select(*MESSAGE_ID, "payload")
+    messages = use_all_cores(framed_topic(data_dir).read(spark)).select(*MESSAGE_ID, "payload")
     reader = registry.version(SUBJECT, reader_version)
     return evolve_records(decode_messages(messages, registry), registry, reader)
 
@@ -105,7 +105,7 @@ def framed_records_evolve(spark: SparkSession, data_dir: str, reader_version: in
 def framed_window_counts_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Events per type and closed five-minute window, from frames of all versions as a stream."""
     folder, run = scratch_run(spark, "framed_counts")
-    messages = stored_topic(data_dir, "framed_topic", "events", "binary").stream(spark, run)
+    messages = framed_topic(data_dir).stream(spark, run)
     events = decode_messages(messages, _registry(spark, data_dir)).select(
         "record.event_type", parse_instant(F.col("record.event_time")).alias("event_time")
     )
@@ -116,6 +116,5 @@ def framed_window_counts_stream(spark: SparkSession, data_dir: str) -> DataFrame
 
 def schema_compatibility_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which fields block each possible schema change, and how many stored frames it affects."""
-    return audit_compatibility(
-        read_table(spark, data_dir, "framed_topic"), read_table(spark, data_dir, "schema_versions")
-    )
+    versions = read_table(spark, data_dir, "schema_versions")
+    return audit_compatibility(framed_topic(data_dir).read(spark), versions)

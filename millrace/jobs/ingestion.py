@@ -4,16 +4,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from millrace.functions.json_values import parse_json
 from millrace.functions.times import to_utc
-from millrace.jobs.events import event_topic, parse_events, timed_events
-from millrace.plans.barrier import evaluate_once
+from millrace.jobs.events import parse_events, timed_events
+from millrace.jobs.inputs import event_topic
 from millrace.sources.formats import read_folder
 from millrace.streaming.dedupe import keep_first_deliveries
 from millrace.streaming.lateness import LateRouter
 from millrace.streaming.replay import DailyReplay
 from millrace.streaming.runs import Run, finish, scratch_run
 from millrace.streaming.sinks import AppendFolder
+from millrace.streaming.topics import json_objects
 
 EVENT_COLUMNS = ["partition_no", "msg_offset", "id", "user_id", "event_type", "event_time", "value"]
 ARCHIVE_SCHEMA = (
@@ -67,8 +67,8 @@ def read_validated(spark: SparkSession, output: str, outcome: str) -> DataFrame:
 
 def identified_messages(messages: DataFrame) -> DataFrame:
     """The messages that are JSON objects with an ``id``, whatever else they hold."""
-    event_id = parse_json(F.col("payload"), "struct<id string>")["id"]
-    identified = evaluate_once(messages, "id", event_id).where(F.col("id").isNotNull())
+    objects = json_objects(messages, "struct<id string>")
+    identified = objects.withColumn("id", F.col("body.id")).dropna(subset="id")
     return identified.select("id", "partition_no", "msg_offset", "arrived_at", "payload")
 
 

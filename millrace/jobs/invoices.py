@@ -5,7 +5,8 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from millrace.jobs.flat_files import landed_lines
+from millrace.functions.money import money_total, money_total_sql
+from millrace.jobs.inputs import landed_lines
 from millrace.operators.ordering import with_row_number
 from millrace.plans.slices import asc, desc
 from millrace.sources.catalog import append_to_table, scratch_database, sql_name
@@ -41,7 +42,7 @@ def write_country_summary(
     summary = kept.groupBy("country").agg(
         F.count("*").alias("kept_lines"),
         F.avg("amount").alias("avg_amount"),
-        F.round(F.sum(F.col("quantity") * F.col("amount")), 2).alias("total_sales"),
+        money_total("quantity * amount").alias("total_sales"),
     )
     stored = store(summary, output, mode="overwrite")
     log.info("Kept %d invoice lines", stored.agg(F.sum("kept_lines")).first()[0] or 0)
@@ -54,7 +55,7 @@ def rank_countries(
     """All countries of an invoice table, ranked by their amounts from ``threshold`` up."""
     turnover = spark.sql(
         f"""
-        SELECT country, count(*) AS total_transactions, round(sum(amount), 2) AS total_amount
+        SELECT country, count(*) AS total_transactions, {money_total_sql("amount")} AS total_amount
         FROM {sql_name(table)}
         WHERE amount >= :threshold
         GROUP BY country

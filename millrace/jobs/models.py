@@ -7,10 +7,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millrace.functions.keys import held_out
-from millrace.jobs.flat_files import landed_lines
+from millrace.jobs.inputs import access_log, landed_lines
 from millrace.jobs.posts import EMBEDDING_DIMENSIONS
 from millrace.jobs.retail import SALES
-from millrace.jobs.web_logs import client_activity, read_access_log
+from millrace.jobs.web_logs import client_activity
 from millrace.operators.classification import LogisticModel, TextClassifier, accuracy
 from millrace.operators.clustering import k_means
 from millrace.operators.regression import LinearSpec, tune_linear
@@ -83,7 +83,7 @@ def sales_model_tuning(
 
 def error_prone_ip_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predict from its request count whether a client has more errors than the average one."""
-    activity = materialize(client_activity(read_access_log(spark, data_dir)), "clients")
+    activity = materialize(client_activity(access_log(spark, data_dir)), "clients")
     mean_errors = activity.agg(F.avg("error_count")).first()[0] or 0.0
     clients = activity.select(
         "ip",

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from millrace.functions.json_values import parse_json
-from millrace.jobs.shop_orders import shop_topic
+from millrace.jobs.inputs import shop_topic
 from millrace.operators.ordering import top_rows
 from millrace.plans.barrier import evaluate_once
 from millrace.plans.sizing import use_all_cores

@@ -7,9 +7,10 @@ from functools import partial
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from millrace.functions.money import money_total, money_total_sql
 from millrace.functions.parsing import parse_as
 from millrace.functions.text import strip
-from millrace.jobs.flat_files import landed_lines
+from millrace.jobs.inputs import landed_lines
 from millrace.operators.edits import concatenate
 from millrace.operators.joins import many_to_many_join
 from millrace.operators.loading import BulkLoad, LoadAborted, OnError, validate
@@ -69,8 +70,8 @@ def sales_per_product(lines: DataFrame, output: str) -> DataFrame:
     """Keep a Parquet copy of the sales as the view ``retail_sales``, and total it per product."""
     store_sales(lines, output).rows.createOrReplaceTempView("retail_sales")
     return lines.sparkSession.sql(
-        """
-        SELECT product_id, round(sum(sales_amount), 2) AS total_sales
+        f"""
+        SELECT product_id, {money_total_sql("sales_amount")} AS total_sales
         FROM retail_sales
         GROUP BY product_id
         """
@@ -93,14 +94,15 @@ def write_raw_totals(lines: DataFrame, output: str) -> Counted:
     )
     product = F.when(F.col("amount").isNotNull(), F.get(fields, 3))
     groups = rows.groupBy(fault.alias("fault"), product.alias("product_id"))
-    sums = materialize(groups.agg(F.sum("amount").alias("total"), F.count("*").alias("n")), "sums")
+    sums = groups.agg(money_total("amount").alias("total"), F.count("*").alias("lines"))
+    sums = materialize(sums, "sums")
 
-    by_fault = dict(sums.groupBy("fault").sum("n").collect())
+    by_fault = dict(sums.groupBy("fault").sum("lines").collect())
     counters = {name: by_fault.get(name, 0) for name in ("blank", "too_short", "bad_amount")}
     counters = {"read": sum(by_fault.values()), **counters}
     log.info("Sales lines: %s", counters)
 
-    total = F.format_string("%.2f", F.round("total", 2)).alias("total_sales")
+    total = F.format_string("%.2f", "total").alias("total_sales")
     stored = store_text(sums.where(F.col("fault").isNull()).select("product_id", total), output)
     return Counted(stored.withColumn("total_sales", F.col("total_sales").cast("double")), counters)
 

@@ -6,10 +6,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from millrace.functions.json_values import json_integer, json_number, parse_json
+from millrace.functions.json_values import json_integer, json_number
 from millrace.functions.text import split_once
 from millrace.functions.times import to_instant, to_utc
-from millrace.plans.barrier import evaluate_once
+from millrace.jobs.inputs import shop_topic
 from millrace.sources.formats import read_folder
 from millrace.sources.tables import stream_table
 from millrace.streaming.dedupe import drop_repeats
@@ -22,8 +22,8 @@ from millrace.streaming.topics import (
     FolderTopic,
     Topic,
     json_messages,
+    json_objects,
     publish_stream,
-    stored_topic,
 )
 from millrace.streaming.windows import Windows
 
@@ -35,17 +35,6 @@ RELAYED_SCHEMA = "file_path string, line_no bigint, msg_key string, payload stri
 PAYMENT_DEADLINE = timedelta(hours=1)
 
 
-def shop_topic(data_dir: str, name: str) -> Topic:
-    """One of the stored shop topics."""
-    return stored_topic(data_dir, "shop_topics", name)
-
-
-def json_objects(messages: DataFrame, schema: str) -> DataFrame:
-    """The messages whose payload is a JSON object, which is added as the struct ``body``."""
-    parsed = evaluate_once(messages, "body", parse_json(F.col("payload"), schema))
-    return parsed.where(F.col("body").isNotNull())
-
-
 def typed_orders(messages: DataFrame) -> DataFrame:
     """Add ``order_id``, ``item`` and ``price`` to order messages. A mistyped field is null."""
     fields = {

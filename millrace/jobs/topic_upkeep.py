@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from millrace.functions.json_values import json_integer
 from millrace.functions.times import utc_literal
-from millrace.jobs.shop_orders import json_objects, shop_topic
+from millrace.jobs.inputs import shop_topic
 from millrace.operators.edits import concatenate
 from millrace.operators.joins import hot_keys, salted_join
 from millrace.operators.layout import write_sorted_outputs
@@ -15,7 +15,7 @@ from millrace.operators.ordering import latest_per_key
 from millrace.plans.slices import asc
 from millrace.sources.formats import write_folder
 from millrace.sources.tables import read_table
-from millrace.streaming.dedupe import ARRIVAL_ORDER
+from millrace.streaming.topics import ARRIVAL_ORDER, json_objects
 from millrace.workspace import scratch_folder
 
 COMMIT_SCHEMA = "struct<`group` string, `partition` variant, `offset` variant>"

@@ -10,14 +10,14 @@ import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
+from pyspark.sql.types import ArrayType, StructType
 
 from millrace.functions.expressions import all_of
 from millrace.plans.barrier import evaluate_once
 from millrace.plans.sizing import sample_of
-from millrace.sources.formats import LOSSLESS_OPTIONS
 
 ROWS_PER_SLICE = 4_000_000
 MAX_SLICES = 20_000
@@ -122,7 +122,6 @@ def plan_slices(
     stride = max(1, math.ceil(sample_rows / count))
 
     keys = frame.select(*dict.fromkeys(key.name for key in order))
-    row = F.to_json(F.struct(*keys.columns), LOSSLESS_OPTIONS["json"])
     picked = (
         sample_of(keys, total_rows, sample_rows)
         .repartition(1)
@@ -131,10 +130,12 @@ def plan_slices(
         .where((F.col("_place") % stride == 0) & F.col("_place").between(1, stride * (count - 1)))
         .groupBy(*keys.columns)
         .agg(F.min("_place").alias("_place"))
-        .select("_place", row)
+        .select("_place", F.struct(*keys.columns).alias("cut"))
     )
-    cuts = [text for _, text in sorted(picked.collect())]
-    constant = F.from_json(
-        F.lit(f"[{','.join(cuts)}]"), ArrayType(keys.schema), LOSSLESS_OPTIONS["json"]
+    cuts = picked.toArrow().sort_by("_place")["cut"].combine_chunks()
+    # As a subquery the array is held once. A literal would be copied into every mention of it.
+    holder = frame.sparkSession.createDataFrame(
+        pa.table({"cuts": pa.ListArray.from_arrays([0, len(cuts)], cuts)}),
+        StructType().add("cuts", ArrayType(keys.schema)),
     )
-    return Slices(tuple(order), constant, len(cuts) + 1)
+    return Slices(tuple(order), holder.scalar(), len(cuts) + 1)

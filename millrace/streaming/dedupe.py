@@ -8,8 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from millrace.functions.times import to_instant
 from millrace.streaming.runs import BatchHandler, Run
-
-ARRIVAL_ORDER = ("arrived_at", "partition_no", "msg_offset")
+from millrace.streaming.topics import ARRIVAL_ORDER
 
 
 def drop_repeats(messages: DataFrame, keys: Sequence[str], horizon: str | None = None) -> DataFrame:

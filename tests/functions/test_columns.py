@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from millrace.functions import keys, masks, text, times, vectors
 from millrace.functions.json_values import json_integer, json_number, parse_json
+from millrace.functions.money import money_total
 from millrace.functions.parsing import parse_as, parse_as_sql
 from tests.support import rows_of
 
@@ -110,6 +111,14 @@ def test_buckets_and_splits_are_even(spark):
     assert ids.where(keys.held_out(F.col("id"), 0.2)).count() == pytest.approx(4_000, rel=0.05)
 
 
+@pytest.mark.parametrize(
+    ("amounts", "total"),
+    [([9e14, *[0.01] * 7, -9e14], 0.07), ([1.005], 1.01), ([1e40, 1.0], 1e40), ([None], None)],
+)
+def test_money_totals_are_exact_to_the_cent(frame, amounts, total):
+    assert rows_of(frame("x double", *amounts).agg(money_total("x"))) == [(total,)]
+
+
 def test_masks_keep_nulls_and_count_code_points(check):
     check(masks.keep_first_character, {"🙂é!": "🙂**", "a": "a", "": "", None: None})
     check(masks.redact, {"": "***", None: None})

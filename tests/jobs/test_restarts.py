@@ -22,6 +22,7 @@ from tests.support import (
     event,
     forget_last_commit,
     text_lines,
+    wait_until,
     write_files,
 )
 
@@ -157,6 +158,23 @@ def test_the_relay_writes_each_line_once_despite_repeated_deliveries(spark, run,
     assert [json.loads(line)["line_no"] for line in text_lines(rejects)] == [2]
 
 
+def test_all_stages_of_the_relay_run_side_by_side(spark, run, tmp_path):
+    raw, processed = (FolderTopic(str(tmp_path / n), n).create(spark) for n in ("raw", "processed"))
+    feed = write_files(tmp_path / "feed", {".new": "1:{}"})
+    continuous = replace(run, every="1 second")
+    lines, output = stream_numbered_lines(spark, feed), f"{feed}_out"
+    queries = shop_orders.start_order_relay(
+        lines, raw, processed, output, f"{feed}_bad", continuous
+    )
+
+    (tmp_path / "feed/.new").rename(tmp_path / "feed/new")
+    try:
+        wait_until(lambda: text_lines(output))
+        assert all(query.isActive for query in queries)
+    finally:
+        finish(queries, give_up=lambda: True)
+
+
 @pytest.mark.parametrize("file_format", ["json", "text"])
 def test_the_archive_holds_each_message_once(inbox, messages, run, tmp_path, file_format):
     inbox.deliver("first")

@@ -9,7 +9,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from millrace.operators import ordering
-from millrace.plans.explain import plan_nodes
+from millrace.plans.explain import physical_plan, plan_nodes
 from millrace.plans.slices import SortKey, asc, desc, sort_columns
 from tests.support import assert_rows, largest_partition_share, rows_of
 
@@ -66,6 +66,12 @@ def test_a_hot_key_is_shared_among_tasks_and_comes_out_sorted(spark):
     assert [n for key, _, n in rows if key == 20] == list(range(1, 48_001))
 
 
+def test_the_plan_stays_small_with_thousands_of_slices(spark):
+    table = spark.range(50_000).select(F.md5(F.col("id").cast("string")).alias("text"))
+    numbered = ordering.with_row_number(table, [], [asc("text")], "n", slice_count=5_000)
+    assert len(physical_plan(numbered)) < 100_000
+
+
 def test_top_k_needs_no_full_sort_or_shuffle(spark):
     table = spark.range(5_000).select("id", (F.col("id") % 2).alias("key"))
     best = ordering.top_rows(table, [desc("id")], 2)
