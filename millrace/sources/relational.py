@@ -6,6 +6,7 @@ from contextlib import contextmanager
 from dataclasses import dataclass, field
 from itertools import pairwise
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -141,8 +142,7 @@ class LookupTable:
         if self.database.has_table(spark, self.name):
             return
         self._write(literal_rows(spark, [], schema), self.name, "errorifexists")
-        index, key = f"{self.name.rpartition('.')[2]}_key", self.database.quote(spark, ROW_KEY)
-        self.database.execute(spark, f"CREATE UNIQUE INDEX {index} ON {self.name} ({key})")
+        self._index(spark, self.name)
 
     def upsert(self, rows: DataFrame) -> None:
         """Insert ``rows`` or replace those with the same keys, all or nothing.
@@ -173,12 +173,25 @@ class LookupTable:
         keyed = rows.withColumn(ROW_KEY, F.substring(F.sha2(key_text, 256), 1, 32))
         self.database.write(keyed, table, mode, createTableColumnTypes=f"{ROW_KEY} VARCHAR(32)")
 
+    def _index(self, spark: SparkSession, table: str) -> None:
+        index, key = f"{table.rpartition('.')[2]}_key", self.database.quote(spark, ROW_KEY)
+        self.database.execute(spark, f"CREATE UNIQUE INDEX {index} ON {table} ({key})")
+
     def _stage(self, rows: DataFrame) -> str:
-        """Fill the staging table, and again if a task that was lost after its commit ran twice."""
-        staging, key = f"{self.name}_staging", self.database.quote(rows.sparkSession, ROW_KEY)
+        """Fill and index the staging table, or a database may scan it for every stored row.
+
+        The index also reveals a task that was lost after its commit and so ran twice, in which
+        case the table is filled again.
+        """
+        spark, staging = rows.sparkSession, f"{self.name}_staging"
+        key = self.database.quote(spark, ROW_KEY)
         surplus = f"SELECT COUNT(*) - COUNT(DISTINCT {key}) FROM {staging}"
         for _ in range(_STAGING_ATTEMPTS):
             self._write(rows, staging, "overwrite")
-            if self.database.first_row(rows.sparkSession, surplus) == [0]:
+            try:
+                self._index(spark, staging)
                 return staging
+            except Py4JJavaError:
+                if self.database.first_row(spark, surplus) == [0]:
+                    raise
         raise ValueError(f"The rows for {self.name} repeat a value of {list(self.keys)}")
