@@ -4,6 +4,9 @@
 matching window functions with one shuffle of the rows, but no task ever holds a whole group:
 each works on one slice of the sort order, and what it must know about the other slices is one
 row per slice. With no ``keys`` the whole table is one group.
+
+Those four scan their input more than once, so it must give the same rows each time. Pass an
+expensive or random one through ``millrace.workspace.materialize`` first.
 """
 
 from collections.abc import Mapping, Sequence
