@@ -2,15 +2,25 @@
 
 import tempfile
 import uuid
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
-from millrace.session import on_one_machine
+from millrace.session import on_one_machine, overridden
 from millrace.sources import filesystem
 from millrace.sources.formats import store
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+# Nothing reads the shuffles behind a stored result again, so their disk is freed at once.
+_STORING = {
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    "spark.sql.parquet.compression.codec": "zstd",
+}
+
+Keep = Callable[[DataFrame], DataFrame]
+
 
 def unique_name(label: str) -> str:
     """``label`` with a random suffix, usable as a folder, database or table name."""
@@ -41,4 +51,16 @@ def materialize(frame: DataFrame, label: str) -> DataFrame:
     This cuts the lineage in a way that survives the loss of executors, and later passes read
     only the columns they need.
     """
-    return store(frame, f"{scratch_folder(frame.sparkSession, label)}/rows")
+    return _store_in(scratch_folder(frame.sparkSession, label), frame)
+
+
+@contextmanager
+def intermediates(spark: SparkSession, label: str) -> Iterator[Keep]:
+    """Gives a function like :func:`materialize`, whose tables last only as long as the block."""
+    with filesystem.temporary_folder(spark, shared_folder(spark), f"millrace_{label}") as folder:
+        yield lambda frame: _store_in(folder, frame)
+
+
+def _store_in(folder: str, frame: DataFrame) -> DataFrame:
+    with overridden(frame.sparkSession, _STORING):
+        return store(frame, f"{folder}/{unique_name('rows')}")
