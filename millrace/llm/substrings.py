@@ -18,7 +18,6 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -33,9 +32,9 @@ from millrace.workspace import intermediates, materialize
 _TEXT_BYTES_PER_BUCKET = 8 * 1024**2
 
 _LINK = "doc_id bigint, source_id bigint, block int"
+_LINKS = f"links array<struct<{_LINK}>>"
 _INDEX_ROW = (
-    "bucket bigint, fingerprints array<bigint>, doc_ids array<bigint>, blocks array<int>,"
-    f" links array<struct<{_LINK}>>"
+    f"bucket bigint, fingerprints array<bigint>, doc_ids array<bigint>, blocks array<int>, {_LINKS}"
 )
 _PARSE = (
     "text string, n_words bigint, n_removed bigint,"
@@ -92,7 +91,11 @@ def _block_links(texts: DataFrame, window: int, block_words: int) -> DataFrame:
     text_bytes = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     buckets = max(math.ceil(text_bytes / _TEXT_BYTES_PER_BUCKET), shuffle_width(texts.sparkSession))
     index = texts.mapInArrow(partial(_index_rows, window, block_words, buckets), _INDEX_ROW)
-    return index.groupBy("bucket").applyInArrow(_bucket_links, _LINK).distinct()
+    # The windows of one passage lie in many buckets, each of which finds the same link.
+    found = index.groupBy("bucket").applyInArrow(
+        lambda bucket: _bucket_links(bucket, buckets), f"bucket bigint, {_LINKS}"
+    )
+    return found.groupBy("bucket").applyInArrow(lambda rows: _distinct(_unpack(rows)), _LINK)
 
 
 def _index_rows(
@@ -114,16 +117,29 @@ def _index_rows(
             used, offsets, order = deal(entries[0], buckets)
             packed = [to_lists(values[order], offsets) for values in entries]
             shares = np.linspace(0, len(links), len(used) + 1).astype(int)
-            finished = to_lists(links.to_struct_array().combine_chunks(), shares)
             names = ["bucket", "fingerprints", "doc_ids", "blocks", "links"]
-            yield pa.record_batch([used, *packed, finished], names)
+            yield pa.record_batch([used, *packed, _pack(links, shares)], names)
 
 
-def _bucket_links(bucket: pa.Table) -> pa.Table:
+def _bucket_links(bucket: pa.Table, buckets: int) -> pa.Table:
+    """The links of one bucket of the index, packed anew by the bucket of their document."""
     entries = [from_lists(bucket[name])[0] for name in ("fingerprints", "doc_ids", "blocks")]
-    _, links = _link_repeats(*entries)
-    finished = pa.table(pc.list_flatten(bucket["links"]).flatten(), schema=links.schema)
-    return pa.concat_tables([links, finished])
+    links = pa.concat_tables([_link_repeats(*entries)[1], _unpack(bucket)])
+    used, offsets, order = deal(scramble(to_numpy(links["doc_id"]).view(np.uint64)), buckets)
+    return pa.table({"bucket": used, "links": _pack(links.take(order), offsets)})
+
+
+def _pack(links: pa.Table, offsets: np.ndarray) -> pa.Array:
+    fields = [column.combine_chunks() for column in links.columns]
+    return to_lists(pa.StructArray.from_arrays(fields, links.column_names), offsets)
+
+
+def _unpack(rows: pa.Table) -> pa.Table:
+    return pa.Table.from_struct_array(rows["links"].combine_chunks().flatten())
+
+
+def _distinct(links: pa.Table) -> pa.Table:
+    return links.group_by(links.column_names, use_threads=False).aggregate([])
 
 
 def _link_repeats(
@@ -137,7 +153,7 @@ def _link_repeats(
     is_first = starts_run(fingerprints[shared])
     repeats, firsts = shared[~is_first], shared[is_first][np.cumsum(is_first)[~is_first] - 1]
     links = {"doc_id": doc_ids[repeats], "source_id": doc_ids[firsts], "block": blocks[firsts]}
-    return repeats, pa.table(links).group_by(list(links), use_threads=False).aggregate([])
+    return repeats, _distinct(pa.table(links))
 
 
 def _references(texts: DataFrame, links: DataFrame, window: int, block_words: int) -> DataFrame:
