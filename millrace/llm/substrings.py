@@ -80,7 +80,7 @@ def remove_repeats(docs: DataFrame, window: int = 20, block_words: int = 256) ->
         references = materialize(_references(texts, links, window, block_words), "references")
 
     rows = columns.boxed(docs, doc_id=F.col("doc_id").cast("bigint"))
-    rows = rows.join(references, "doc_id", "left")
+    rows = rows.join(references.hint("merge"), "doc_id", "left")
     parsed = evaluate_once(rows, "parse", _parse(window, "doc_id", "row.text", "reference"))
     names = ("text", "n_words", "n_removed", "factors")
     return columns.unboxed(parsed, **{name: F.col("parse")[name] for name in names})
@@ -163,7 +163,8 @@ def _references(texts: DataFrame, links: DataFrame, window: int, block_words: in
         .groupBy("source_id")
         .agg(F.collect_set("block").alias("blocks"))
     )
-    sources = texts.withColumnRenamed("doc_id", "source_id").join(wanted, "source_id")
+    # Wanted blocks and references grow with the corpus, so neither is ever broadcast.
+    sources = texts.withColumnRenamed("doc_id", "source_id").join(wanted.hint("merge"), "source_id")
 
     def cut(block: Column) -> Column:
         words = F.slice("words", block * block_words + 1, block_words + window - 1)
