@@ -17,7 +17,7 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 
 from millrace.llm.arrays import (
     ArrowColumn,
@@ -122,9 +122,13 @@ def profiles(texts: DataFrame, buckets: int, similarity: Similarity, keep: Keep)
     one that is in every document costs no more than one that is in every pack.
     """
     counts = texts.mapInArrow(
-        partial(_count_in_packs, similarity.shingle_words, buckets), f"bucket bigint, {_COUNTS}"
+        partial(_count_in_packs, similarity.shingle_words, buckets), f"bucket int, {_COUNTS}"
     )
-    frequencies = keep(counts.groupBy("bucket").applyInArrow(_shared_frequencies, _COUNTS))
+
+    def one_per_task(rows: DataFrame, number: str) -> GroupedData:
+        return rows.repartitionById(buckets, number).groupBy(number)
+
+    frequencies = keep(one_per_task(counts, "bucket").applyInArrow(_shared_frequencies, _COUNTS))
     total_texts = texts.count()
 
     def profile_pack(pack: pa.Table, known: pa.Table) -> pa.Table:
@@ -132,7 +136,7 @@ def profiles(texts: DataFrame, buckets: int, similarity: Similarity, keep: Keep)
             list(_pack_profiles(pack, known, total_texts, similarity)), _PROFILE_SCHEMA
         )
 
-    packs = texts.groupBy("pack").cogroup(frequencies.groupBy("pack"))
+    packs = one_per_task(texts, "pack").cogroup(one_per_task(frequencies, "pack"))
     return keep(packs.applyInArrow(profile_pack, _PROFILE))
 
 
@@ -160,7 +164,7 @@ def _count_in_packs(
                 used, offsets, order = deal(shingles, buckets)
                 packed = [to_lists(values[order], offsets) for values in (shingles, counts)]
                 names = ["bucket", "pack", "shingles", "counts"]
-                yield pa.record_batch([used, pa.repeat(pack, len(used)), *packed], names)
+                yield pa.record_batch([np.int32(used), pa.repeat(pack, len(used)), *packed], names)
 
 
 def _shared_frequencies(bucket: pa.Table) -> pa.Table:
