@@ -4,8 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-_TINY_INPUT_BYTES = 2 * 1024**2
-_ROW_GROUP_BYTES = 128 * 1024**2
+_SPREAD_SETTINGS = "spark.millrace.spread"
 _ROW_OVERHEAD_BYTES = 32
 _FIELD_BYTES = 16
 
@@ -53,14 +52,14 @@ def file_count(frame: DataFrame) -> int:
 
 
 def leaves_cores_idle(frame: DataFrame) -> bool:
-    """Whether ``frame`` is worth sharing out, but lies in too few splits to be.
+    """Whether the session asks for inputs the size of ``frame`` to be shared out.
 
-    A Parquet row group is scanned by one task. An input of many row groups or files has enough
-    splits, and a tiny one is done sooner than it is shuffled.
+    A Parquet row group is scanned by one task, so a session that works on small single files can
+    give a range of bytes in ``spark.millrace.spread.minBytes`` and ``maxBytes``.
     """
-    cores = frame.sparkSession.sparkContext.defaultParallelism
-    in_range = _TINY_INPUT_BYTES < estimated_bytes(frame) <= _ROW_GROUP_BYTES
-    return in_range and 2 * file_count(frame) < cores
+    settings = frame.sparkSession.conf
+    low, high = (int(settings.get(f"{_SPREAD_SETTINGS}.{end}Bytes", "0")) for end in ("min", "max"))
+    return high > 0 and low < estimated_bytes(frame) <= high
 
 
 def use_all_cores(frame: DataFrame) -> DataFrame:

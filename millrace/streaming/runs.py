@@ -10,7 +10,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from millrace.session import on_one_machine, overridden, unset_settings
-from millrace.sources import filesystem
 from millrace.sources.formats import LOSSLESS_OPTIONS
 from millrace.workspace import scratch_folder
 
@@ -26,15 +25,6 @@ _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
-# A local disk keeps checksums itself, and the default manager forks processes to rename on it.
-_LOCAL_DISK_SETTINGS = {
-    "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
-    "spark.sql.streaming.checkpointFileManagerClass": (
-        "org.apache.spark.sql.execution.streaming.checkpointing"
-        ".FileSystemBasedCheckpointFileManager"
-    ),
-}
-
 _POLL_SECONDS = 0.5
 
 _starting = threading.Lock()
@@ -49,7 +39,8 @@ class Run:
     the backlog and ends. Either way, a later run with the same ``checkpoint`` resumes it.
 
     ``batch_limit`` is the most files of a folder topic, or messages of a Kafka topic, in one
-    micro-batch. It lets a long backlog commit in steps, between which a watermark advances.
+    micro-batch. It lets a long backlog commit in steps. A job with a watermark refuses it:
+    the steps do not follow event time, so the watermark would pass messages not yet read.
     """
 
     checkpoint: str
@@ -84,18 +75,22 @@ class Run:
         return list(queries)
 
     def _start(self, stream: DataFrame, writer: DataStreamWriter) -> StreamingQuery:
+        if self.batch_limit and _has_watermark(stream):
+            raise ValueError("With a batch limit, this job's watermark would drop unread messages")
         spark, defaults = stream.sparkSession, dict(_STATE_SETTINGS)
         if on_one_machine(spark):
             # A stateful query keeps its first width for good, and 200 is far too wide here.
             defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
-            if filesystem.absolute(spark, self.checkpoint).startswith("file:"):
-                defaults |= _LOCAL_DISK_SETTINGS
         trigger = {"processingTime": self.every} if self.every else {"availableNow": True}
         # A query copies the session's settings as it starts.
         with _starting, overridden(spark, unset_settings(spark, defaults)):
             return writer.trigger(**trigger).start(checkpointLocation=self.checkpoint)
 
 
+def _has_watermark(stream: DataFrame) -> bool:
+    return "EventTimeWatermark" in stream._jdf.queryExecution().analyzed().toString()
+
+
 def scratch_run(spark: SparkSession, label: str) -> tuple[str, Run]:
     """A new scratch folder for a job's outputs, and a backlog run checkpointed in it."""
     folder = scratch_folder(spark, label)
@@ -111,6 +106,10 @@ def finish(queries: Sequence[StreamingQuery], give_up: Callable[[], bool] = lamb
     finally:
         for query in running:
             query.stop()
+    for query in queries:
+        steps = (step for batch in query.recentProgress for step in batch.stateOperators)
+        if late := sum(step.numRowsDroppedByWatermark for step in steps):
+            log.warning("Query %s dropped %d rows or partial counts as late", query.id, late)
 
 
 def run_until_stopped(queries: Sequence[StreamingQuery]) -> None:

@@ -45,6 +45,12 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
             "spark.sql.session.timeZone": "Europe/Berlin",
             "spark.driver.memory": "3g",
             "spark.driver.extraJavaOptions": QUICK_JVM,
+            # A local disk keeps checksums itself, and the default manager forks to rename on it.
+            "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
+            "spark.sql.streaming.checkpointFileManagerClass": (
+                "org.apache.spark.sql.execution.streaming.checkpointing"
+                ".FileSystemBasedCheckpointFileManager"
+            ),
         },
     )
     session.sparkContext.setLogLevel("OFF")
@@ -54,6 +60,8 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
 
 @pytest.fixture(scope="session")
 def data_root() -> Path:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1")
     return Path(os.environ["TEST_DATA_DIR"])
 
 
