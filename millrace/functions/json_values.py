@@ -1,12 +1,15 @@
 """Strict JSON parsing, and typed access that tells ``5`` from ``"5"``."""
 
-from pyspark.sql import Column
+import uuid
+
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from millrace.functions.expressions import let
 
 NUMBER_KINDS = ("BIGINT", "DECIMAL", "DOUBLE")
 
+_REPEATED_KEYS_SETTING = "spark.sql.variant.allowDuplicateKeys"
 _STRICT = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
@@ -18,24 +21,36 @@ def parse_json(text: Column, data_type: str) -> Column:
     """``text`` as ``data_type`` if it is exactly one valid JSON value of that shape, else null.
 
     Spark's parsers stop after the first value and ignore what follows. Putting the text in an
-    envelope makes them read to its end.
+    envelope makes them read to its end. The envelope is sealed with a key that is drawn for each
+    plan, so no text can close or reopen it.
+
+    Of a repeated key the last value counts. For variants that is a setting of the active
+    session, which this turns on.
 
     A ``string`` field takes a string's content or the JSON text of any other value. Declare
     numbers as ``variant`` and read them with :func:`json_number` or :func:`json_integer`, so
     that a mistyped field nulls only itself.
     """
+    SparkSession.active().conf.set(_REPEATED_KEYS_SETTING, "true")
+    seal = f"s{uuid.uuid4().hex[-12:]}"
     envelope = F.from_json(
-        F.concat(F.lit('{"items":['), text, F.lit('],"closed":true}')),
-        f"items array<{data_type}>, closed boolean, fault string",
+        F.concat(F.lit(f'{{"{seal}":{{"":['), text, F.lit(f'],"{seal}":null}}}}')),
+        f"{seal} map<string, array<{data_type}>>, fault string",
         _STRICT,
     )
-    return let(
-        envelope,
-        lambda parsed: F.when(
-            parsed["closed"] & parsed["fault"].isNull() & (F.size(parsed["items"]) == 1),
-            F.get(parsed["items"], 0),
-        ),
-    )
+
+    def content(parsed: Column) -> Column:
+        keys, values = F.map_keys(parsed[seal]), F.get(F.map_values(parsed[seal]), 0)
+        intact = parsed["fault"].isNull() & (F.get(keys, 1) == seal) & (F.size(values) == 1)
+        return F.when(intact, F.get(values, 0))
+
+    return let(envelope, content)
+
+
+def quote_numbers(text: Column) -> Column:
+    """Valid JSON with its numbers as strings, which keeps ``1.50`` from being read as ``1.5``."""
+    before = r'(?:[^"\d-]++|"(?:[^"\\]++|\\.)*+")*+'
+    return F.regexp_replace(text, rf"\G({before})([\d.eE+-]+)", '$1"$2"')
 
 
 def json_kind(value: Column) -> Column:

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from millrace.functions.json_values import quote_numbers
 from millrace.functions.times import to_utc
 from millrace.jobs.events import parse_events, timed_events
 from millrace.jobs.inputs import event_topic
@@ -68,7 +69,11 @@ def read_validated(spark: SparkSession, output: str, outcome: str) -> DataFrame:
 def identified_messages(messages: DataFrame) -> DataFrame:
     """The messages that are JSON objects with an ``id``, whatever else they hold."""
     objects = json_objects(messages, "struct<id string>")
-    identified = objects.withColumn("id", F.col("body.id")).dropna(subset="id")
+    read = F.col("body.id")
+    as_written = F.from_json(quote_numbers(F.col("payload")), "id string")["id"]
+    may_be_number = read.rlike(r'^"?-?([\d.E-]+|Infinity)"?$')
+    identified = objects.where(read.isNotNull())
+    identified = identified.withColumn("id", F.when(may_be_number, as_written).otherwise(read))
     return identified.select("id", "partition_no", "msg_offset", "arrived_at", "payload")
 
 
