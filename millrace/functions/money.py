@@ -8,10 +8,11 @@ def money_total_sql(amount: str) -> str:
     """A SQL aggregate: the sum of the expression ``amount`` to two decimals, as a double.
 
     Billions of floating-point additions drift by more than a cent, so the sum is taken in
-    decimal. Amounts too large to have cents, which could overflow that, are added as they are.
+    decimal. Only what that cannot hold, from 1e28 on or not finite, is added in floating point.
     """
     exact = f"try_sum(try_cast({amount} AS DECIMAL(38, 10)))"
-    return f"if(max(abs({amount})) < 1e15, double(round({exact}, 2)), round(sum({amount}), 2))"
+    fitting = f"if(max(abs({amount})) < 1e28, double(round({exact}, 2)), NULL)"
+    return f"coalesce({fitting}, round(sum({amount}), 2))"
 
 
 def money_total(amount: str) -> Column:

@@ -1,12 +1,13 @@
 """Classifiers over numeric columns and over text."""
 
+import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import CountVectorizer
+from pyspark.ml.feature import HashingTF, VarianceThresholdSelector
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
@@ -15,7 +16,7 @@ from millrace.operators.regression import solve_symmetric
 from millrace.plans.sizing import shuffle_width
 from millrace.workspace import materialize
 
-MAX_VOCABULARY = 1 << 18
+TERM_BUCKETS = 1 << 18
 
 _TERM = r"[\p{L}\p{M}\p{N}]+|\p{So}"
 
@@ -26,6 +27,8 @@ _TOLERANCE = 1e-5
 # Below this loss the labels are perfectly separated, and the weights would only keep growing.
 _SEPARATED_LOSS = 1e-9
 
+log = logging.getLogger(__name__)
+
 
 def accuracy(rows: DataFrame, label: str, prediction: str) -> float | None:
     """The share of ``rows`` whose prediction equals their label, or ``None`` without rows."""
@@ -61,6 +64,8 @@ class LogisticModel:
             if not tried.loss < best.loss:
                 break
             best = tried
+        else:
+            log.warning("The logistic fit had not settled after %d steps", _MAX_NEWTON_STEPS)
         return cls(dict(zip(features, best.point)), best.point[-1])
 
     def probability(self) -> Column:
@@ -102,8 +107,8 @@ def _best_point(
 class TextClassifier:
     """Multinomial naive Bayes over the words and symbols of whole texts.
 
-    Training is counting, with no iterations, and the model's size is bounded by
-    ``MAX_VOCABULARY``. ``labels`` are in order of how common they are.
+    Training is counting, with no iterations. Every term counts, in one of ``TERM_BUCKETS``
+    chosen by its hash, which bounds the model. ``labels`` are in order of how common they are.
     """
 
     labels: list[str]
@@ -121,7 +126,9 @@ class TextClassifier:
 
         index = (F.array_position(F.lit(seen), F.col(label)) - 1).cast("double")
         stages = [
-            CountVectorizer(inputCol="_terms", outputCol="_counts", vocabSize=MAX_VOCABULARY),
+            HashingTF(inputCol="_terms", outputCol="_hashed", numFeatures=TERM_BUCKETS),
+            # Buckets that no term reached would take up most of the smoothing.
+            VarianceThresholdSelector(featuresCol="_hashed", outputCol="_counts"),
             NaiveBayes(
                 featuresCol="_counts",
                 labelCol="_index",

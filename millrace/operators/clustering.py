@@ -1,5 +1,6 @@
 """Grouping vectors by k-means."""
 
+import logging
 from dataclasses import dataclass
 
 from pyspark.ml.clustering import KMeans
@@ -12,6 +13,8 @@ from millrace.functions.vectors import is_complete
 # Seeding samples its candidates and may miss a rare vector. More steps make that unlikely.
 _SEEDING_STEPS = (2, 8, 32)
 
+log = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class Clustering:
@@ -35,5 +38,7 @@ def k_means(frame: DataFrame, vector: str, dimensions: int, k: int, seed: int) -
         model = settings.setInitSteps(steps).fit(points)
         if all(model.summary.clusterSizes) or model.summary.trainingCost == 0:
             break
+    if model.summary.numIter >= settings.getMaxIter():
+        log.warning("The clusters had not settled after %d steps", settings.getMaxIter())
     centres = [centre.tolist() for centre in model.clusterCenters()]
     return Clustering(model.transform(points).drop("_point"), centres)
