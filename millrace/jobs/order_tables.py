@@ -42,7 +42,7 @@ def large_table_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each order line with its order, by shuffling both: the choice for a join done once."""
     orders = _keyed_like_lines(read_table(spark, data_dir, "orders"))
     lines = with_address(read_table(spark, data_dir, "lineitem").select(LINE_COLUMNS))
-    return salted_join(lines, orders, "l_orderkey").select(ORDER_LINE_COLUMNS)
+    return salted_join(lines, orders, "l_orderkey", may_broadcast=False).select(ORDER_LINE_COLUMNS)
 
 
 def bucketed_join(spark: SparkSession, data_dir: str) -> DataFrame:

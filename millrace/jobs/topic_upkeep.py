@@ -9,14 +9,14 @@ from millrace.functions.json_values import json_integer
 from millrace.functions.times import utc_literal
 from millrace.jobs.inputs import shop_topic
 from millrace.operators.edits import concatenate
-from millrace.operators.joins import hot_keys, salted_join
+from millrace.operators.joins import count_hot_keys, salted_join
 from millrace.operators.layout import write_sorted_outputs
 from millrace.operators.ordering import latest_per_key
 from millrace.plans.slices import asc
 from millrace.sources.formats import write_folder
 from millrace.sources.tables import read_table
 from millrace.streaming.topics import ARRIVAL_ORDER, json_objects
-from millrace.workspace import scratch_folder
+from millrace.workspace import materialize, scratch_folder
 
 COMMIT_SCHEMA = "struct<`group` string, `partition` variant, `offset` variant>"
 
@@ -100,15 +100,20 @@ def secondary_sort(spark: SparkSession, data_dir: str, outputs: int = 2) -> Data
 
 
 def hot_message_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The keys of the event topic that would make a task straggle, with estimated shares."""
-    return hot_keys(read_table(spark, data_dir, "event_topic"), "msg_key")
+    """The keys of the event topic that would make a task straggle, with their exact shares."""
+    return count_hot_keys(read_table(spark, data_dir, "event_topic"), "msg_key")
 
 
 def skewed_user_join(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each event message with its user's profile, with the hot users shared among tasks."""
+    """Each event message with its user's profile, with the hot users shared among tasks.
+
+    The view ``hot_users`` lists all of those.
+    """
     messages = read_table(spark, data_dir, "event_topic").select(
         "partition_no", "msg_offset", F.col("msg_key").alias("user_id")
     )
     profiles = read_table(spark, data_dir, "user_profiles").select("user_id", "username", "country")
-    joined = salted_join(messages, profiles, "user_id")
+    hot = materialize(count_hot_keys(messages, "user_id"), "hot_users")
+    hot.createOrReplaceTempView("hot_users")
+    joined = salted_join(messages, profiles, "user_id", hot=hot)
     return joined.select(*messages.columns, "username", "country")

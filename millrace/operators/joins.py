@@ -49,22 +49,37 @@ def hot_keys(frame: DataFrame, key: str) -> DataFrame:
     return spark.createDataFrame(found, hot.schema)
 
 
+def count_hot_keys(frame: DataFrame, key: str) -> DataFrame:
+    """Like :func:`hot_keys`, but from a count of every row, and with null as a key: for reports."""
+    pieces = _PIECES_PER_TASK * shuffle_width(frame.sparkSession)
+    share = F.col("share")
+    shares = frame.groupBy(key).agg((F.count("*") / max(frame.count(), 1)).alias("share"))
+    return shares.where(share > 1 / pieces).withColumn("pieces", F.ceil(share * pieces).cast("int"))
+
+
 def salted_join(
-    left: DataFrame, right: DataFrame, key: str, how: str = "inner", hot: DataFrame | None = None
+    left: DataFrame,
+    right: DataFrame,
+    key: str,
+    how: str = "inner",
+    hot: DataFrame | None = None,
+    may_broadcast: bool = True,
 ) -> DataFrame:
     """An inner or left join of two large inputs that shares each hot key among tasks.
 
     A hot key's ``left`` rows are dealt into pieces by a hash of their values, which a retried
     task repeats exactly. Only that key's ``right`` rows are copied to every piece. ``hot``
-    defaults to :func:`hot_keys` of ``left``.
+    defaults to :func:`hot_keys` of ``left``. Unless ``may_broadcast``, both sides are shuffled
+    however small their files look.
     """
     if how not in ("inner", "left"):
         raise ValueError(f"A salted join is inner or left, not {how!r}")
     hot = hot_keys(left, key) if hot is None else hot
-    if how == "inner" and hot.isEmpty():
-        return left.join(right, key)
-    dealt, copied = _dealt(left, key, hot, "_piece"), _copied(right, key, hot, "_piece")
-    return dealt.join(copied, [key, "_piece"], how).drop("_piece")
+    keys = [key]
+    if how == "left" or not hot.isEmpty():
+        left, right = _dealt(left, key, hot, "_piece"), _copied(right, key, hot, "_piece")
+        keys.append("_piece")
+    return left.join(right if may_broadcast else right.hint("merge"), keys, how).drop("_piece")
 
 
 def many_to_many_join(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
@@ -105,7 +120,7 @@ def lookup_join(
     if history is None and facts.isStreaming:
         raise ValueError("The dimension is too large to broadcast: pass the stream's history")
     hot = hot_keys(facts if history is None else history, key)
-    return salted_join(facts, dimension.hint("merge"), key, how, hot)
+    return salted_join(facts, dimension, key, how, hot, may_broadcast=False)
 
 
 def colocated_join(left: DataFrame, right: DataFrame, key: str) -> DataFrame:

@@ -117,13 +117,14 @@ def test_secondary_sort_numbers_each_key_within_one_output(spark, data_dir, sql)
     assert len(keys) == len(set(keys)) and 0.4 < np.mean(outputs) < 0.6
 
 
-def test_the_hottest_key_is_reported(spark, data_dir, sql):
+def test_every_hot_key_is_reported_with_its_exact_share(spark, data_dir, sql):
     keys = Counter(key for (key,) in sql("SELECT msg_key FROM event_topic"))
     shares = {
         key: share for key, share, _ in rows_of(topic_upkeep.hot_message_keys(spark, data_dir))
     }
     assert keys.most_common(1)[0][0] in shares
-    assert shares == pytest.approx({key: keys[key] / keys.total() for key in shares}, abs=0.02)
+    exact = {key: count / keys.total() for key, count in keys.items()}
+    assert shares == {key: share for key, share in exact.items() if share > 1 / 32}
 
 
 def test_column_statistics(spark, data_dir, sql):
