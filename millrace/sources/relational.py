@@ -131,6 +131,7 @@ class LookupTable:
     """A relational table that holds one row per value of ``keys``.
 
     SQL keys cannot be null or of any length, so it is indexed by a digest of the key columns.
+    Most databases refuse NaN and infinity, so those are stored as null.
     """
 
     database: Database
@@ -171,6 +172,8 @@ class LookupTable:
     def _write(self, rows: DataFrame, table: str, mode: str) -> None:
         key_text = F.to_json(F.array(*(F.col(key).cast("string") for key in self.keys)))
         keyed = rows.withColumn(ROW_KEY, F.substring(F.sha2(key_text, 256), 1, 32))
+        floats = [name for name, data_type in rows.dtypes if data_type in ("float", "double")]
+        keyed = keyed.withColumns({n: F.when(F.abs(n) < float("inf"), F.col(n)) for n in floats})
         self.database.write(keyed, table, mode, createTableColumnTypes=f"{ROW_KEY} VARCHAR(32)")
 
     def _index(self, spark: SparkSession, table: str) -> None:
