@@ -24,6 +24,7 @@ def build_parser() -> argparse.ArgumentParser:
     session.add_argument("--s3-endpoint", help="the object store behind s3a:// paths")
     session.add_argument("--s3-access-key", help="default: the usual credential chain")
     session.add_argument("--s3-secret-key")
+    session.add_argument("--s3-path-style", action=argparse.BooleanOptionalAction, default=True)
 
     parser = argparse.ArgumentParser("millrace", description="Batch and streaming data jobs.")
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
@@ -39,8 +40,9 @@ def session_settings(arguments: argparse.Namespace) -> dict[str, str]:
     """The Spark settings that parsed ``arguments`` ask for."""
     settings = batch.key_values(arguments.conf)
     if arguments.s3_endpoint:
-        store = ObjectStore(arguments.s3_endpoint, arguments.s3_access_key, arguments.s3_secret_key)
-        settings = store.session_settings() | settings
+        keys = arguments.s3_access_key, arguments.s3_secret_key
+        store = ObjectStore(arguments.s3_endpoint, *keys, arguments.s3_path_style)
+        settings = store.options() | settings
     return settings
 
 
@@ -78,7 +80,7 @@ def _add_options(parser: argparse.ArgumentParser, command: Callable) -> None:
             parser.add_argument("--checkpoint", required=True, help="where progress is kept")
             parser.add_argument("--every", default=DEFAULT_TRIGGER, help="default: %(default)s")
             parser.add_argument("--once", action="store_true", help="end after the backlog")
-            parser.add_argument("--batch-limit", type=int, help="of a topic's files or messages")
+            parser.add_argument("--batch-limit", type=int, help="only for jobs without a watermark")
         elif parameter.annotation is bool:
             parser.add_argument(flag, action="store_true")
         else:

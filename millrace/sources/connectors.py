@@ -20,7 +20,7 @@ class ObjectStore:
             raise ValueError("Give both the access key and the secret key, or neither")
 
     def options(self) -> dict[str, str]:
-        """Settings for a single read or write."""
+        """Settings for a single read or write, or for a whole session."""
         options = {
             "fs.s3a.endpoint": self.endpoint,
             "fs.s3a.path.style.access": str(self.path_style).lower(),
@@ -30,9 +30,14 @@ class ObjectStore:
         }
         return {key: value for key, value in options.items() if value}
 
-    def session_settings(self) -> dict[str, str]:
-        """The same settings for a whole session, which stream checkpoints need."""
-        return {f"spark.hadoop.{key}": value for key, value in self.options().items()}
+    @classmethod
+    def of_session(cls, spark: SparkSession) -> "ObjectStore | None":
+        """The store that the session's :meth:`options` describe, if it has any."""
+        endpoint, access_key, secret_key, path_style = (
+            spark.conf.get(f"fs.s3a.{name}", None)
+            for name in ("endpoint", "access.key", "secret.key", "path.style.access")
+        )
+        return cls(endpoint, access_key, secret_key, path_style == "true") if endpoint else None
 
 
 @dataclass(frozen=True)

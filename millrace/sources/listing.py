@@ -18,6 +18,7 @@ from millrace.operators.edits import concatenate
 from millrace.operators.user_code import map_partitions
 from millrace.plans.sizing import shuffle_width
 from millrace.sources import filesystem
+from millrace.sources.connectors import ObjectStore
 from millrace.sources.literals import literal_rows
 from millrace.workspace import materialize
 
@@ -34,11 +35,9 @@ def list_folder(
     other columns are ``size_bytes``, the given ``replication``, ``modified_at`` and ``checksum``.
     That is null, and no content is read, unless ``checksums`` are asked for.
     """
-    uri = quote(filesystem.absolute(spark, path), safe="/:@").replace("s3a://", "s3://", 1)
-    root = fs.FileSystem.from_uri(uri)[1].rstrip("/")
+    system, root = open_storage(filesystem.absolute(spark, path), ObjectStore.of_session(spark))
 
     def list_children(folders: Iterator[tuple]) -> Iterator[tuple]:
-        system, _ = fs.FileSystem.from_uri(uri)
         for (folder,) in folders:
             for entry in system.get_file_info(fs.FileSelector(folder or "/")):
                 is_folder = entry.type == fs.FileType.Directory
@@ -46,7 +45,6 @@ def list_folder(
 
     @F.arrow_udf("string")
     def sha256(paths: pa.Array) -> pa.Array:
-        system, _ = fs.FileSystem.from_uri(uri)
         return pa.array((_sha256(system, file) for file in paths.to_pylist()), pa.string())
 
     levels, folders = [], literal_rows(spark, [(root,)], "path string")
@@ -67,6 +65,21 @@ def list_folder(
     )
 
 
+def open_storage(uri: str, store: ObjectStore | None) -> tuple[fs.FileSystem, str]:
+    """The file system of ``uri``, which can travel with a task, and the path within it."""
+    scheme, _, path = uri.partition("://")
+    if scheme == "s3a" and store:
+        system = fs.S3FileSystem(
+            endpoint_override=store.endpoint,
+            access_key=store.access_key,
+            secret_key=store.secret_key,
+            force_virtual_addressing=not store.path_style,
+        )
+    else:
+        system, path = fs.FileSystem.from_uri(quote(uri, safe="/:@").replace("s3a://", "s3://", 1))
+    return system, path.rstrip("/")
+
+
 def _sha256(system: fs.FileSystem, path: str) -> str:
     digest = hashlib.sha256()
     with system.open_input_stream(path, compression=None) as content:

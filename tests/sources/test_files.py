@@ -110,7 +110,7 @@ def test_a_listing_has_empty_and_hidden_files_at_any_depth(spark, tmp_path):
 def test_connector_options_reach_the_source_and_secrets_stay_out_of_logs(spark, frame, tmp_path):
     # The keys are made up for the test.
     service = ObjectStore("http://store.example:9000", "made-up-id", "made-up-secret")
-    assert service.session_settings()["spark.hadoop.fs.s3a.connection.ssl.enabled"] == "false"
+    assert service.options()["fs.s3a.connection.ssl.enabled"] == "false"
     connector = Connector("csv", str(tmp_path / "out"), {"sep": ";"}, service)
     assert "made-up" not in repr(connector)
 

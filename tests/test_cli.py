@@ -184,9 +184,11 @@ def test_profile_changes_that_arrive_out_of_order_do_no_harm(spark, frame, comma
 
 def test_object_store_options_become_session_settings():
     line = "window-counts --source s --output o --checkpoint c --s3-endpoint http://s3.example"
-    arguments = cli.build_parser().parse_args([*line.split(), "--conf", "a=b=c"])
+    more = ["--conf", "a=b=c", "--no-s3-path-style"]
+    arguments = cli.build_parser().parse_args([*line.split(), *more])
     settings = cli.session_settings(arguments)
-    assert settings["spark.hadoop.fs.s3a.endpoint"] == "http://s3.example"
+    assert settings["fs.s3a.endpoint"] == "http://s3.example"
+    assert settings["fs.s3a.path.style.access"] == "false"
     assert settings["a"] == "b=c"
     assert (arguments.every, arguments.starting) == ("30 seconds", "earliest")
 
