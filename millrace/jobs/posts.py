@@ -12,7 +12,7 @@ from millrace.functions.times import utc_literal
 from millrace.operators.edits import concatenate
 from millrace.operators.neighbors import VectorIndex, all_neighbors
 from millrace.operators.ordering import top_per_key, with_row_number
-from millrace.operators.similarity import METRICS, nearest_rows
+from millrace.operators.similarity import METRICS, nearest_by_metric
 from millrace.plans.concurrency import concurrently
 from millrace.plans.slices import asc, desc
 from millrace.sources.formats import store
@@ -82,18 +82,13 @@ def vector_top_k(
 ) -> DataFrame:
     """The ``k`` posts whose embeddings are exactly the nearest to ``query``, by each metric."""
     posts = _posts(spark, data_dir)
-
-    def nearest(metric: str) -> DataFrame:
-        best = nearest_rows(posts, "post_id", "embedding", EMBEDDING_DIMENSIONS, query, metric, k)
-        return best.select(F.lit(metric).alias("metric"), "*")
-
-    return concatenate(map(nearest, metrics))
+    return nearest_by_metric(posts, "post_id", "embedding", EMBEDDING_DIMENSIONS, query, metrics, k)
 
 
 def vector_top_k_approx(
     spark: SparkSession, data_dir: str, query: Sequence[float] = EXAMPLE_QUERY, k: int = 3
 ) -> DataFrame:
-    """Index the embeddings, and find the ``k`` most similar to ``query`` in a few of its cells."""
+    """Index the embeddings, and find the ``k`` most similar to ``query``, skipping far cells."""
     path, posts = scratch_folder(spark, "post_index"), _posts(spark, data_dir)
     index = VectorIndex.build(posts, "post_id", "embedding", EMBEDDING_DIMENSIONS, path, k)
     return index.search(query, k).withColumnRenamed("id", "post_id")

@@ -18,12 +18,11 @@ from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
 from millrace.functions import vectors
-from millrace.functions.expressions import let
 from millrace.operators.ordering import top_per_key
-from millrace.operators.similarity import nearest_rows
+from millrace.operators.similarity import check_query, nearest_rows
 from millrace.plans.sizing import sample_of, shuffle_width
 from millrace.plans.slices import asc, desc
-from millrace.sources.formats import read_folder, write_folder
+from millrace.sources.formats import store, write_folder
 from millrace.sources.literals import literal_rows
 
 MAX_CELLS = 16_384
@@ -31,13 +30,15 @@ MAX_STORED_PER_GROUP = 50_000
 MAX_QUERIES_PER_GROUP = 50_000
 
 _CELL_SCHEMA = "cell int, centre array<double>, probes int"
+# Zero vectors have no direction. They lie in a cell of their own, which every search reads.
+_ZERO_CELL = -1
+# More than rounding can move an angle or a score.
+_SLACK = 1e-6
 _MAX_TASKS = 200_000
 _SAMPLE_ROWS_PER_CELL = 16
 _TRAINING_PASSES = 6
 _TRIAL_QUERIES = 300
 _SCORES_AT_ONCE = 1 << 20
-# Directions that agree to this many decimals count as copies of one another.
-_DIRECTION_DECIMALS = 5
 
 log = logging.getLogger(__name__)
 
@@ -167,7 +168,11 @@ def all_neighbors(
 
 @dataclass(frozen=True)
 class VectorIndex:
-    """Vectors stored at ``path`` in order of their cell, so one search reads only a few cells."""
+    """Vectors stored at ``path`` in order of their cell, so a search can skip most cells.
+
+    Each cell records the widest angle from its centre and its range of lengths. That bounds the
+    score of anything in it, and a search reads every cell that could beat what it has found.
+    """
 
     spark: SparkSession
     path: str
@@ -189,23 +194,67 @@ class VectorIndex:
             raise ValueError("There are no usable vectors to index")
         plan = SearchPlan.fit(rows, total_rows, k, recall)
         in_cells = rows.withColumn("cell", plan.cells.nearest(F.col("vector"), 1)[0])
+        complete = frame.where(vectors.is_complete(F.col(vector), dimensions))
+        zeros = complete.where(~vectors.has_direction(F.col(vector)))
+        in_cells = in_cells.union(zeros.select(key, vector, F.lit(_ZERO_CELL)))
         by_cell = in_cells.repartitionByRange("cell", "id").sortWithinPartitions("cell")
-        write_folder(by_cell, f"{path}/vectors")
+        stored = store(by_cell, f"{path}/vectors")
+
         centres = [(i, centre, plan.probes) for i, centre in enumerate(plan.cells.centres.tolist())]
-        write_folder(literal_rows(spark, centres, _CELL_SCHEMA), f"{path}/cells")
+        centres = F.broadcast(literal_rows(spark, centres, _CELL_SCHEMA))
+        length = F.sqrt(_inner("vector", "vector"))
+        extents = (
+            F.min(_inner("vector", "centre") / length).alias("least_cosine"),
+            F.min(length).alias("shortest"),
+            F.max(length).alias("longest"),
+        )
+        cells = stored.join(centres, "cell").groupBy("cell").agg(*extents).join(centres, "cell")
+        write_folder(cells, f"{path}/cells")
         return cls(spark, path)
 
-    def candidates(self, query: Sequence[float], probes: int | None = None) -> DataFrame:
-        """The stored rows in the cells nearest to ``query``. An unusual query needs more probes."""
-        cells = read_folder(self.spark, f"{self.path}/cells", _CELL_SCHEMA)
-        dimensions, tuned = cells.select(F.size("centre"), "probes").first()
-        nearest = nearest_rows(cells, "cell", "centre", dimensions, query, k=probes or tuned)
-        stored = self.spark.read.parquet(f"{self.path}/vectors")
-        return stored.where(F.col("cell").isin([row.cell for row in nearest.collect()]))
-
-    def search(self, query: Sequence[float], k: int = 3, probes: int | None = None) -> DataFrame:
-        """``position``, ``id`` and cosine ``score`` of the ``k`` best :meth:`candidates`."""
-        return nearest_rows(self.candidates(query, probes), "id", "vector", len(query), query, k=k)
+    def candidates(self, query: Sequence[float], k: int = 3, metric: str = "cosine") -> DataFrame:
+        """The rows of the most promising cells, and of any that could beat their ``k`` best."""
+        cells = self.spark.read.parquet(f"{self.path}/cells").toArrow()
+        check_query(query, len(cells["centre"][0]))
+        stored, numbers = self.spark.read.parquet(f"{self.path}/vectors"), cells["cell"].to_numpy()
+
+        def rows_in(chosen: np.ndarray) -> DataFrame:
+            return stored.where(F.col("cell").isin([_ZERO_CELL, *numbers[chosen].tolist()]))
+
+        at_centre = _best_possible(cells, query, metric, radii=0)
+        probed = np.argsort(-at_centre)[: cells["probes"][0].as_py()]
+        found = nearest_rows(rows_in(probed), "id", "vector", len(query), query, metric, k)
+        scores = [-row.score if metric == "euclidean" else row.score for row in found.collect()]
+        to_beat = min(scores) if len(scores) == k else -math.inf
+        radii = np.arccos(cells["least_cosine"].to_numpy().clip(-1, 1)) + _SLACK
+        bounds = _best_possible(cells, query, metric, radii)
+        return rows_in(bounds >= to_beat - _SLACK * (1 + abs(to_beat)))
+
+    def search(self, query: Sequence[float], k: int = 3, metric: str = "cosine") -> DataFrame:
+        """``position``, ``id`` and ``score`` of the ``k`` nearest rows by ``metric``."""
+        rows = self.candidates(query, k, metric)
+        return nearest_rows(rows, "id", "vector", len(query), query, metric, k)
+
+
+def _inner(one: str, other: str) -> Column:
+    products = F.zip_with(one, other, lambda a, b: a.cast("double") * b)
+    return F.aggregate(products, F.lit(0.0), lambda total, product: total + product)
+
+
+def _best_possible(
+    cells: pa.Table, query: Sequence[float], metric: str, radii: np.ndarray | float
+) -> np.ndarray:
+    """The best score within the angles ``radii`` of each centre. Distances are negated."""
+    size = np.linalg.norm(query)
+    angles = np.arccos((_directions(cells["centre"]) @ query / (size or 1)).clip(-1, 1))
+    cosines = np.cos(np.maximum(angles - radii, 0))
+    shortest, longest = cells["shortest"].to_numpy(), cells["longest"].to_numpy()
+    if metric == "dot_product":
+        return size * cosines * np.where(cosines > 0, longest, shortest)
+    if metric == "euclidean":
+        length = (size * cosines).clip(shortest, longest)
+        return -np.sqrt((size - length) ** 2 + 2 * size * length * (1 - cosines))
+    return cosines
 
 
 def _match(rows: DataFrame, plan: SearchPlan, k: int, schema: str) -> DataFrame:
@@ -241,24 +290,14 @@ def _match(rows: DataFrame, plan: SearchPlan, k: int, schema: str) -> DataFrame:
             }
         )
 
-    copies = rows.withColumn("direction", _direction_hash(F.col("vector")))
-    kept = top_per_key(copies, ["direction"], [asc("id")], k + 1).select("id", "vector")
+    kept = top_per_key(rows, ["vector"], [asc("id")], k + 1).select("id", "vector")
     queries = grouped(rows, plan.probes, dealt="chunk", copied="block")
     stored = grouped(kept, 1, dealt="block", copied="chunk")
     return queries.cogroup(stored).applyInArrow(search, schema)
 
 
 def _distinct(directions: np.ndarray) -> np.ndarray:
-    rounded = directions.round(_DIRECTION_DECIMALS) + 0.0
-    return directions[np.unique(rounded, axis=0, return_index=True)[1]]
-
-
-def _direction_hash(vector: Column) -> Column:
-    def rounded(scale: Column) -> Column:
-        return F.transform(vector, lambda value: F.rint(value * scale).cast("int"))
-
-    largest = F.greatest(F.array_max(vector), -F.array_min(vector))
-    return F.xxhash64(let(10**_DIRECTION_DECIMALS / largest, rounded))
+    return np.unique(directions, axis=0)
 
 
 def _probes_needed(rows: DataFrame, cells: Cells, trials: pa.Table, k: int, recall: float) -> int:

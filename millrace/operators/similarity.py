@@ -3,11 +3,11 @@
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from millrace.functions import vectors
-from millrace.operators.ordering import top_rows
+from millrace.operators.ordering import top_per_key, top_rows
 from millrace.plans.slices import asc, desc
 
 # How each metric scores a row, and which end of the scale is nearest.
@@ -41,11 +41,44 @@ def nearest_rows(
     and for the cosine zero vectors too.
     """
     check_query(query, dimensions)
+    score = _score(F.col(vector), query, metric).alias("score")
+    complete = frame.where(vectors.is_complete(F.col(vector), dimensions))
+    scored = complete.where(_applies(F.col(vector), query, metric)).select(key, score)
+    return top_rows(scored, [METRICS[metric][1]("score"), asc(key)], k)
+
+
+def nearest_by_metric(
+    frame: DataFrame,
+    key: str,
+    vector: str,
+    dimensions: int,
+    query: Sequence[float],
+    metrics: Sequence[str],
+    k: int = 3,
+) -> DataFrame:
+    """:func:`nearest_rows` for each of several ``metrics``, led by ``metric``, in one scan."""
+    check_query(query, dimensions)
+
+    def entry(metric: str) -> Column:
+        score = _score(F.col(vector), query, metric)
+        return F.struct(
+            F.lit(metric).alias("metric"),
+            F.when(_applies(F.col(vector), query, metric), score).alias("score"),
+            F.lit(-1 if METRICS[metric][1] is desc else 1).alias("_sign"),
+        )
+
+    complete = frame.where(vectors.is_complete(F.col(vector), dimensions))
+    scored = complete.select(key, F.inline(F.array(*map(entry, metrics)))).dropna(subset="score")
+    scored = scored.withColumn("_distance", F.col("_sign") * F.col("score"))
+    best = top_per_key(scored, ["metric"], [asc("_distance"), asc(key)], k)
+    return best.select("metric", "position", key, "score")
+
+
+def _score(vector: Column, query: Sequence[float], metric: str) -> Column:
     if metric not in METRICS:
         raise ValueError(f"Unknown metric {metric!r}: use one of {list(METRICS)}")
-    score, nearest_first = METRICS[metric]
-    usable = vectors.is_complete(F.col(vector), dimensions)
-    if metric == "cosine":
-        usable &= vectors.has_direction(F.col(vector)) & F.lit(any(query))
-    scored = frame.where(usable).select(key, score(F.col(vector), query).alias("score"))
-    return top_rows(scored, [nearest_first("score"), asc(key)], k)
+    return METRICS[metric][0](vector, query)
+
+
+def _applies(vector: Column, query: Sequence[float], metric: str) -> Column:
+    return vectors.has_direction(vector) & F.lit(any(query)) if metric == "cosine" else F.lit(True)
