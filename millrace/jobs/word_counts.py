@@ -8,9 +8,9 @@ from millrace.functions import text
 from millrace.plans.sizing import use_all_cores
 from millrace.sources.catalog import scratch_database, sql_name
 from millrace.sources.delimited import declare_text_table
-from millrace.sources.formats import read_folder, write_folder
+from millrace.sources.formats import read_folder
 from millrace.sources.tables import read_table
-from millrace.sources.text import store_text
+from millrace.sources.text import store_text, write_lines
 from millrace.workspace import scratch_folder
 
 # A segment of a posting list covers 2 ** 20 consecutive document ids.
@@ -43,7 +43,7 @@ def count_first_words(lines: DataFrame, table: str, location: str) -> DataFrame:
     Such a table keeps only what precedes a line's first space, so this is not a word count.
     """
     spark = lines.sparkSession
-    write_folder(lines.select("line"), location, "text", "errorifexists")
+    write_lines(lines, location)
     declare_text_table(spark, table, location, {"word": "string"}, delimiter=" ")
     return spark.sql(
         f"""

@@ -106,12 +106,14 @@ class IncrementalTable:
     """A table at ``path`` that takes each staged file exactly once, however often it is loaded.
 
     A load first commits the list of files it claims and then their rows, under one number. If
-    it is interrupted between the two, the next load finds the claim and finishes it.
+    it is interrupted between the two, the next load finds the claim and finishes it. A claim
+    holds at most ``files_per_claim`` files, so a backlog of any length is loaded in steps.
     """
 
     spark: SparkSession
     path: str
     record_format: RecordFormat
+    files_per_claim: int = 100_000
 
     @property
     def _claims(self) -> Commits:
@@ -127,13 +129,16 @@ class IncrementalTable:
         ``staged`` lists them by ``file_path``. ``lines_of`` reads the lines of such a list, so
         files that are already loaded need not be opened again.
         """
-        claimed = self._claims.numbers()
-        new_files = staged.select("file_path").distinct()
-        if claimed:
-            new_files = new_files.join(self._claimed_files(claimed), "file_path", "anti")
-        if not claimed or not new_files.isEmpty():
-            self._claims.write(new_files, len(claimed))
-            claimed.append(len(claimed))
+        claimed, is_full = self._claims.numbers(), True
+        while is_full:
+            new_files = staged.select("file_path").distinct()
+            if claimed:
+                new_files = new_files.join(self._claimed_files(claimed), "file_path", "anti")
+            waiting = new_files.count()
+            if waiting or not claimed:
+                self._claims.write(new_files.limit(self.files_per_claim), len(claimed))
+                claimed.append(len(claimed))
+            is_full = waiting > self.files_per_claim
 
         for number in sorted(set(claimed) - set(self._rows.numbers())):
             lines = lines_of(self._claimed_files([number]))

@@ -5,11 +5,13 @@ when columns are pruned. Here each line keeps its place and gets either values o
 """
 
 import re
+import uuid
 from collections.abc import Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from millrace.functions.parsing import parse_as, parse_as_sql
 from millrace.plans.barrier import evaluate_once
@@ -129,16 +131,27 @@ def is_rejected() -> Column:
 
 
 def declare_text_table(
-    spark: SparkSession, name: str, path: str, fields: Mapping[str, str], delimiter: str = ","
+    spark: SparkSession,
+    name: str,
+    path: str,
+    fields: Mapping[str, str],
+    delimiter: str = ",",
+    header: bool = False,
 ) -> None:
-    """Make the unquoted, headerless text files at ``path`` queryable as ``name``.
+    """Make the unquoted text files at ``path`` queryable as ``name``.
 
     The files stay as they are and the schema is applied on every read: a field that is missing,
-    empty or does not fit is null, extra fields are ignored, and only blank lines are skipped. The
-    raw lines remain available as ``<name>_lines``.
+    empty or does not fit is null, extra fields are ignored, and only blank lines are skipped, and
+    with ``header`` the first of each file. The raw lines remain available as ``<name>_lines``.
     """
+    # Only the CSV source can skip a header. With a separator that no file holds, it reads lines.
+    as_csv = {"source": "csv", "header": "true", "quote": "", "sep": f"\x1f{uuid.uuid4().hex}"}
     spark.catalog.createTable(
-        f"{name}_lines", filesystem.absolute(spark, path), "text", lineSep="\n"
+        f"{name}_lines",
+        filesystem.absolute(spark, path),
+        schema=StructType().add("value", "string"),
+        lineSep="\n",
+        **(as_csv if header else {"source": "text"}),
     )
     mark, columns = sql_text(delimiter), []
     for place, (field, data_type) in enumerate(fields.items(), start=1):

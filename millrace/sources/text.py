@@ -7,6 +7,10 @@ from millrace.operators.joins import lookup_join
 from millrace.sources.formats import write_folder
 from millrace.workspace import materialize
 
+_BYTE_ORDER_MARK = "\ufeff"
+# monotonically_increasing_id counts the rows of a task in its low 33 bits.
+_ROWS_PER_TASK = 1 << 33
+
 
 def _file_path() -> Column:
     """The source file of a row. Spark reports it percent-encoded, with ``+`` left as it is."""
@@ -75,6 +79,18 @@ def stream_numbered_lines(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
+def write_lines(lines: DataFrame, path: str) -> None:
+    """Write the column ``line`` to the new folder ``path``, so that it reads back unchanged.
+
+    Readers drop a byte order mark at the start of a file, so a file whose first line really
+    begins with that character gets another.
+    """
+    line = F.col("line")
+    opens_file = F.monotonically_increasing_id() % _ROWS_PER_TASK == 0
+    mark = F.when(opens_file & line.startswith(_BYTE_ORDER_MARK), _BYTE_ORDER_MARK)
+    write_folder(lines.select(F.concat_ws("", mark, line)), path, "text")
+
+
 def store_text(frame: DataFrame, path: str, separator: str = "\t") -> DataFrame:
     """Write one unquoted line per row to the new folder ``path``; return the rows as stored.
 
@@ -82,7 +98,7 @@ def store_text(frame: DataFrame, path: str, separator: str = "\t") -> DataFrame:
     may hold the separator.
     """
     texts = [F.coalesce(F.col(name).cast("string"), F.lit("")) for name in frame.columns]
-    write_folder(frame.select(F.concat_ws(separator, *texts)), path, "text")
+    write_lines(frame.select(F.concat_ws(separator, *texts).alias("line")), path)
 
     rest, columns = F.col("value"), []
     for field in reversed(frame.schema.fields[1:]):
