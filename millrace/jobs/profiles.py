@@ -1,6 +1,7 @@
 """User profiles: searching and flattening their collections, masking and checking them."""
 
 import logging
+import secrets
 from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -9,8 +10,10 @@ from pyspark.sql import functions as F
 from millrace.functions.masks import Mask, keep_first_character, pseudonym, redact
 from millrace.operators import nested
 from millrace.operators.quality import count_faults, mask_columns, split_by_quality
+from millrace.sources.commits import Commits
+from millrace.sources.literals import literal_rows
 from millrace.sources.tables import read_table
-from millrace.workspace import scratch_folder
+from millrace.workspace import scratch_folder, shared_folder
 
 MASKING_SECRET_SETTING = "spark.millrace.masking.secret"
 
@@ -61,11 +64,20 @@ def profile_flatten(spark: SparkSession, data_dir: str) -> DataFrame:
     return nested.flatten_entries(profiles, ["user_id"], sources)
 
 
+def masking_secret(spark: SparkSession) -> str:
+    """The configured secret, or else a random one that is made once in the shared folder."""
+    if secret := spark.conf.get(MASKING_SECRET_SETTING, ""):
+        return secret
+    stored = Commits(spark, f"{shared_folder(spark)}/millrace_masking_secret")
+    if not stored.has(0):
+        log.warning("%s is not set, so keep %s private", MASKING_SECRET_SETTING, stored.path)
+        stored.write(literal_rows(spark, [(secrets.token_hex(32),)], "secret string"), 0)
+    return stored.read([0]).first().secret
+
+
 def profile_masking(spark: SparkSession, data_dir: str) -> DataFrame:
     """The profiles fit for publishing. Email tokens are keyed by the session's masking secret."""
-    secret = spark.conf.get(MASKING_SECRET_SETTING, "")
-    if not secret:
-        log.warning("%s is not set, so a guessed email can be confirmed", MASKING_SECRET_SETTING)
+    secret = masking_secret(spark)
     masked = mask_columns(read_table(spark, data_dir, "user_profiles"), profile_masks(secret))
     return masked.select(
         "user_id",
