@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from millrace.operators.joins import lookup_join
 from millrace.operators.ordering import with_ranks
 from millrace.plans.slices import asc, desc
 from millrace.sources.tables import read_table
@@ -36,6 +37,18 @@ def prolific_authors(
     return per_author.where(F.col("book_count") > more_than)
 
 
+def prolific_author_titles(
+    spark: SparkSession, data_dir: str, priced_above: float = 10, more_than: int = 5
+) -> DataFrame:
+    """The same authors with one row per title, so that no row grows with an author's work."""
+    books = _books(spark, data_dir).where(F.col("price") > priced_above)
+    books = books.withColumn("_author", F.struct("author"))
+    authors = books.groupBy("_author").agg(F.count("*").alias("book_count"))
+    titles = books.select("_author", "title").distinct()
+    listed = lookup_join(titles, authors.where(F.col("book_count") > more_than), "_author")
+    return listed.select("_author.author", "book_count", "title")
+
+
 def book_price_ranks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each book's number and ranks, with and without gaps, among its author's by falling price."""
     books = _books(spark, data_dir).select("id", "author", "price")

@@ -16,3 +16,10 @@ SELECT p_partkey AS id, p_brand AS author, p_retailprice AS price,
 FROM part
 WINDOW by_price AS (PARTITION BY author ORDER BY price DESC NULLS LAST)
 """
+
+TITLES_OF_PROLIFIC_AUTHORS = """
+SELECT DISTINCT p_brand AS author, count(*) OVER (PARTITION BY p_brand) AS book_count,
+       p_name AS title
+FROM part WHERE p_retailprice > 10
+QUALIFY book_count > 5
+"""

@@ -71,6 +71,7 @@ def latest_returns(prices: DataFrame, companies: DataFrame, name_like: str, k: i
     named = matching.select(F.col("primary_ticker").alias("ticker"), "company_name").distinct()
     # No report row can come from beyond a ticker's first k names or its last k days.
     named = top_per_key(named, ["ticker"], [asc("company_name")], k).drop("position")
+    prices = prices.join(named, "ticker", "semi")
     returns = top_per_key(daily_returns(prices), ["ticker"], [desc("trade_date")], k)
     order = [asc("ticker"), desc("trade_date"), asc("company_name")]
     report = top_rows(named.join(returns.drop("position"), "ticker"), order, k)

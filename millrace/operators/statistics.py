@@ -8,7 +8,7 @@ from pyspark.sql import types as T
 
 from millrace.plans.concurrency import concurrently
 from millrace.session import overridden
-from millrace.sources.catalog import sql_name
+from millrace.sources.catalog import sql_name, sql_text
 from millrace.sources.literals import literal_rows
 
 # The relative standard deviation of the distinct counts.
@@ -33,6 +33,12 @@ def analyze(spark: SparkSession, *tables: str) -> None:
         concurrently(spark, [partial(spark.sql, statement(table)) for table in tables])
 
 
+def analyze_partition(spark: SparkSession, table: str, **values: object) -> None:
+    """Record the rows and bytes of the partitions with these column ``values``, and of no other."""
+    chosen = ", ".join(f"{sql_name(key)} = {sql_text(str(value))}" for key, value in values.items())
+    spark.sql(f"ANALYZE TABLE {sql_name(table)} PARTITION ({chosen}) COMPUTE STATISTICS")
+
+
 def recorded_statistics(spark: SparkSession, table: str) -> DataFrame:
     """What :func:`analyze` recorded, one row per column. The table is not read again.
 
