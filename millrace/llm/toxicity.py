@@ -5,6 +5,7 @@ for some of them. Null labels are ignored, and an id that has both labels counts
 """
 
 from dataclasses import dataclass
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -23,6 +24,7 @@ DEFAULT_THRESHOLD = 0.3
 _THRESHOLD_STEPS = 100
 # One in this many labelled documents is never trained on, so thresholds see honest scores.
 _CALIBRATION_FOLDS = 8
+_TEXTS_AT_ONCE = 100
 
 
 @dataclass(frozen=True)
@@ -94,10 +96,10 @@ def _examples(sample: DataFrame) -> list[np.ndarray]:
 
     Otherwise every rare word of a much-copied text would look like evidence for its label.
     """
-    texts = sample.select("doc_id", "text").toArrow().sort_by("doc_id")["text"]
-    examples = {}
-    for words in convnet.tokenize(texts):
-        examples.setdefault(run_fingerprints(words, min(len(words), 5)).min(), words)
+    rows, examples = sample.coalesce(1).sortWithinPartitions("doc_id").toLocalIterator(), {}
+    while texts := [row.text for row in islice(rows, _TEXTS_AT_ONCE)]:
+        for words in convnet.tokenize(pa.array(texts, pa.string())):
+            examples.setdefault(run_fingerprints(words, min(len(words), 5)).min(), words)
     return list(examples.values())
 
 
