@@ -164,7 +164,7 @@ def _references(texts: DataFrame, links: DataFrame, window: int, block_words: in
         .agg(F.collect_set("block").alias("blocks"))
     )
     # Wanted blocks and references grow with the corpus, so neither is ever broadcast.
-    sources = texts.withColumnRenamed("doc_id", "source_id").join(wanted.hint("merge"), "source_id")
+    sources = texts.toDF("source_id", "text").join(wanted.hint("merge"), "source_id")
 
     def cut(block: Column) -> Column:
         words = F.slice("words", block * block_words + 1, block_words + window - 1)
