@@ -25,6 +25,7 @@ from millrace.llm import (
 )
 from millrace.llm.arrays import from_lists
 from millrace.operators.joins import lookup_join
+from millrace.plans.sizing import use_all_cores
 from millrace.sources.tables import table_path
 from millrace.workspace import materialize, scratch_folder
 
@@ -35,7 +36,7 @@ SHARD_BYTES = 16 * 1024**2
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """The table ``name`` with whatever columns it has."""
-    return spark.read.parquet(table_path(data_dir, name))
+    return use_all_cores(spark.read.parquet(table_path(data_dir, name)))
 
 
 def load_tokenizer(folder: str | None = None) -> tokenizing.Tokenizer:

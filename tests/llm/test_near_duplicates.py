@@ -10,7 +10,8 @@ import pytest
 
 from millrace.llm.components import connected_components
 from millrace.llm.near_duplicates import drop_near_duplicates, duplicate_classes
-from millrace.llm.weighted_minhash import weighted_samples
+from millrace.llm.weighted_minhash import Similarity, profiles, weighted_samples
+from millrace.plans.explain import plan_nodes
 from millrace.workspace import intermediates
 from tests.llm.corpus import DOCS, ODD_TEXTS, prose, words_of
 from tests.support import assert_rows
@@ -83,6 +84,11 @@ def test_an_empty_table_has_no_classes(frame):
     assert duplicate_classes(frame(DOCS)).isEmpty()
 
 
+def test_shingles_texts_and_frequencies_are_each_shuffled_once(frame):
+    texts = frame(f"{DOCS}, pack int", (1, "a", 0), (2, "b", 1))
+    assert plan_nodes(profiles(texts, 5, Similarity(), lambda rows: rows)).count("Exchange") == 3
+
+
 def test_samples_agree_as_often_as_the_weighted_jaccard_similarity_says():
     draw = np.random.default_rng(0)
     shingles = draw.integers(-(2**63), 2**63, 300)
