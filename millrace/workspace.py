@@ -7,7 +7,7 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
-from millrace.session import on_one_machine, overridden
+from millrace.session import on_one_machine, overridden, unset_settings
 from millrace.sources import filesystem
 from millrace.sources.formats import store
 
@@ -62,5 +62,6 @@ def intermediates(spark: SparkSession, label: str) -> Iterator[Keep]:
 
 
 def _store_in(folder: str, frame: DataFrame) -> DataFrame:
-    with overridden(frame.sparkSession, _STORING):
+    spark = frame.sparkSession
+    with overridden(spark, unset_settings(spark, _STORING)):
         return store(frame, f"{folder}/{unique_name('rows')}")
