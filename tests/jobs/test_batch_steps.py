@@ -132,7 +132,13 @@ def test_a_message_is_parsed_once_however_many_checks_it_gets(spark, data_dir):
 
 
 @pytest.mark.parametrize(
-    "query", [profiles.profile_flatten, posts.vector_top_k, order_tables.small_dimension_join]
+    "query", [profiles.profile_flatten, order_tables.small_dimension_join]
 )
 def test_queries_that_need_no_shuffle_and_no_python(spark, data_dir, query):
     assert not {"Exchange", "ArrowEvalPython"} & set(plan_nodes(query(spark, data_dir)))
+
+
+def test_vector_search_shuffles_only_the_best_rows_of_each_task(spark, data_dir):
+    nodes = plan_nodes(posts.vector_top_k(spark, data_dir))
+    assert nodes.count("Exchange") == 1 and "ArrowEvalPython" not in nodes
+    assert nodes[nodes.index("Exchange") - 1] == "WindowGroupLimit"
