@@ -155,10 +155,11 @@ def toxicity_verdicts(
 def drop_toxic(docs: DataFrame, labels: DataFrame, training: Training = Training()) -> DataFrame:
     """The rows that :func:`toxicity_verdicts` would not reject, with all their columns.
 
-    Only labelled texts are moved, to calibrate. The others are scored where they are read.
+    The labelled texts are scored first, to calibrate. Then all are judged where they are read.
     """
     classifier = fit_classifier(docs, labels, training)
-    labelled = docs.select("doc_id", "lang", "text").join(labels.select("doc_id"), "doc_id", "semi")
+    labelled_ids = labels.select("doc_id").distinct()
+    labelled = lookup_join(docs.select("doc_id", "lang", "text"), labelled_ids, "doc_id")
     scores = evaluate_once(labelled, "score", classifier.score("text")).drop("text")
     rows = columns.boxed(docs, lang=F.col("lang"))
     rows = evaluate_once(rows, "score", classifier.score("row.text"))
