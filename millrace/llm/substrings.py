@@ -34,7 +34,7 @@ _TEXT_BYTES_PER_BUCKET = 8 * 1024**2
 _LINK = "doc_id bigint, source_id bigint, block int"
 _LINKS = f"links array<struct<{_LINK}>>"
 _INDEX_ROW = (
-    f"bucket bigint, fingerprints array<bigint>, doc_ids array<bigint>, blocks array<int>, {_LINKS}"
+    f"bucket int, fingerprints array<bigint>, doc_ids array<bigint>, blocks array<int>, {_LINKS}"
 )
 _PARSE = (
     "text string, n_words bigint, n_removed bigint,"
@@ -91,6 +91,7 @@ def _block_links(texts: DataFrame, window: int, block_words: int) -> DataFrame:
     text_bytes = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     buckets = max(math.ceil(text_bytes / _TEXT_BYTES_PER_BUCKET), shuffle_width(texts.sparkSession))
     index = texts.mapInArrow(partial(_index_rows, window, block_words, buckets), _INDEX_ROW)
+    index = index.repartitionById(buckets, "bucket")
     # The windows of one passage lie in many buckets, each of which finds the same link.
     found = index.groupBy("bucket").applyInArrow(
         lambda bucket: _bucket_links(bucket, buckets), f"bucket bigint, {_LINKS}"
@@ -118,7 +119,7 @@ def _index_rows(
             packed = [to_lists(values[order], offsets) for values in entries]
             shares = np.linspace(0, len(links), len(used) + 1).astype(int)
             names = ["bucket", "fingerprints", "doc_ids", "blocks", "links"]
-            yield pa.record_batch([used, *packed, _pack(links, shares)], names)
+            yield pa.record_batch([np.int32(used), *packed, _pack(links, shares)], names)
 
 
 def _bucket_links(bucket: pa.Table, buckets: int) -> pa.Table:
