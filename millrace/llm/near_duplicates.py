@@ -62,14 +62,16 @@ def duplicate_classes(
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """The row with the smallest id of each of the :func:`duplicate_classes`, with all columns.
 
-    Rows without an id stay. Of rows that repeat an id, one stays.
+    Rows without an id stay, and are not shuffled. Of rows that repeat an id, one stays, and each
+    task drops the others before the shuffle, so neither kind can crowd a task.
     """
-    classes = duplicate_classes(docs, similarity)
-    rows = columns.boxed(docs, doc_id=F.col("doc_id").cast("bigint"))
-    place = F.row_number().over(Window.partitionBy("doc_id").orderBy("row.text"))
-    kept = rows.join(classes.where(F.col("doc_id") != F.col("class_id")), "doc_id", "anti")
-    kept = kept.withColumn("place", place).where((F.col("place") == 1) | F.isnull("doc_id"))
-    return columns.unboxed(kept)
+    doc_id = F.col("doc_id")
+    copies = duplicate_classes(docs, similarity).where(doc_id != F.col("class_id"))
+    rows = columns.boxed(docs, doc_id=doc_id.cast("bigint"))
+    place = F.row_number().over(Window.partitionBy("doc_id").orderBy(F.xxhash64("row.text")))
+    single = rows.where(doc_id.isNotNull()).withColumn("place", place).where(F.col("place") == 1)
+    kept = single.join(copies, "doc_id", "anti")
+    return columns.unboxed(kept).union(docs.where(doc_id.isNull()))
 
 
 def _with_digest(docs: DataFrame) -> DataFrame:

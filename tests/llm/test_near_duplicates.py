@@ -7,6 +7,7 @@ from itertools import combinations
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from millrace.llm.components import connected_components
 from millrace.llm.near_duplicates import drop_near_duplicates, duplicate_classes
@@ -14,7 +15,7 @@ from millrace.llm.weighted_minhash import Similarity, profiles, weighted_samples
 from millrace.plans.explain import plan_nodes
 from millrace.workspace import intermediates
 from tests.llm.corpus import DOCS, ODD_TEXTS, prose, words_of
-from tests.support import assert_rows
+from tests.support import assert_rows, largest_partition_share
 
 
 def smallest_connected(nodes, links) -> dict[int, int]:
@@ -80,6 +81,15 @@ def test_one_row_of_each_class_stays_with_its_columns(frame):
     assert_rows(drop_near_duplicates(docs), rows)
 
 
+def test_missing_and_repeated_ids_do_not_crowd_a_task(spark):
+    doc_id = F.when(F.col("id") % 2 == 0, 7).alias("doc_id")
+    kept = drop_near_duplicates(spark.range(0, 600, 1, 6).select(doc_id, F.lit("a").alias("text")))
+    nodes = plan_nodes(kept)
+    assert nodes.index("WindowGroupLimit") < nodes.index("Exchange")
+    assert_rows(kept, [(7, "a"), *[(None, "a")] * 300])
+    assert largest_partition_share(kept) < 0.2
+
+
 def test_an_empty_table_has_no_classes(frame):
     assert duplicate_classes(frame(DOCS)).isEmpty()
 
