@@ -4,7 +4,8 @@ The directions are divided into cells around k-means centres (an inverted file,
 Douze and Schmid, 2011). A vector is stored in its nearest cell and searches its nearest few. How
 many it must search depends on the data, so that is measured against exact answers for a sample.
 
-Only planning is done outside of tasks, on a sample of a fixed number of rows per cell.
+The cells multiply with the square root of the number of rows, and are trained by Spark jobs. Only
+their centres, whose size is checked, and a few hundred trial queries leave the tasks.
 """
 
 import logging
@@ -24,8 +25,10 @@ from millrace.plans.sizing import sample_of, shuffle_width
 from millrace.plans.slices import asc, desc
 from millrace.sources.formats import store, write_folder
 from millrace.sources.literals import literal_rows
+from millrace.workspace import materialize
 
-MAX_CELLS = 16_384
+# Every task holds all centres. This is enough for 600 billion vectors of 20 values.
+MAX_CENTRE_BYTES = 512 * 1024**2
 MAX_STORED_PER_GROUP = 50_000
 MAX_QUERIES_PER_GROUP = 50_000
 
@@ -72,15 +75,24 @@ class Cells:
     centres: np.ndarray
 
     @classmethod
-    def train(cls, distinct: np.ndarray, count: int) -> "Cells":
-        """Spherical k-means on a sample of distinct directions."""
-        seeds = np.random.default_rng(1).permutation(len(distinct))[:count]
-        centres = distinct[seeds]
+    def train(cls, distinct: DataFrame, count: int) -> "Cells":
+        """Spherical k-means on the ``vector`` column of a sample without repeats."""
+        seeds = distinct.select("vector").orderBy(F.xxhash64("vector")).limit(count).toArrow()
+        cells = cls(np.unique(_directions(seeds["vector"]), axis=0))
+        length = F.sqrt(_inner("vector", "vector")).alias("length")
         for _ in range(_TRAINING_PASSES):
-            sums = centres * 1e-9
-            np.add.at(sums, _best(distinct, centres, 1)[0][:, 0], distinct)
-            centres = sums / np.linalg.norm(sums, axis=1, keepdims=True)
-        return cls(centres)
+            home = cells.nearest(F.col("vector"), 1)[0].alias("cell")
+            totals = (
+                distinct.select(home, length, "vector")
+                .select("cell", "length", F.posexplode("vector").alias("axis", "value"))
+                .groupBy("cell", "axis")
+                .agg(F.sum(F.col("value") / F.col("length")))
+            )
+            cell, axis, total = (column.to_numpy() for column in totals.toArrow().columns)
+            sums = cells.centres * 1e-9
+            sums[cell, axis] += total
+            cells = cls(sums / np.linalg.norm(sums, axis=1, keepdims=True))
+        return cells
 
     def nearest(self, vector: Column, count: int) -> Column:
         """The numbers of the ``count`` cells nearest to ``vector``, nearest first."""
@@ -94,10 +106,15 @@ class Cells:
 
         return nearest_cells(vector)
 
-    def loads(self, directions: np.ndarray, count: int) -> np.ndarray:
-        """How many of ``directions`` have each cell among their ``count`` nearest."""
-        places = _best(directions, self.centres, count)[0]
-        return np.bincount(places.ravel(), minlength=len(self.centres))
+    def loads(self, sample: DataFrame, probes: int) -> np.ndarray:
+        """Per cell, the distinct vectors of ``sample`` in it, and the ``copies`` that probe it."""
+        probed = F.posexplode(self.nearest(F.col("vector"), probes)).alias("depth", "cell")
+        per_cell = sample.select("copies", probed).groupBy("cell")
+        counts = per_cell.agg(F.count_if(F.col("depth") == 0), F.sum("copies")).toArrow()
+        cell, *found = (column.to_numpy() for column in counts.columns)
+        loads = np.zeros((2, len(self.centres)))
+        loads[:, cell] = found
+        return loads
 
 
 @dataclass(frozen=True)
@@ -106,30 +123,33 @@ class SearchPlan:
 
     cells: Cells
     probes: int
-    sample: np.ndarray
+    sample: DataFrame
     total_rows: int
 
     @classmethod
-    def fit(cls, rows: DataFrame, total_rows: int, k: int, recall: float) -> "SearchPlan":
+    def fit(
+        cls, rows: DataFrame, total_rows: int, dimensions: int, k: int, recall: float
+    ) -> "SearchPlan":
         """Plan for ``rows`` of ``id`` and ``vector`` so that searches reach ``recall``."""
         # A probe shuffles a row, which costs as much as a few thousand comparisons.
         root = math.sqrt(total_rows)
-        count = min(math.ceil(max(root / 4, min(total_rows / 2_000, 4 * root))), MAX_CELLS)
-        wanted = max(count * _SAMPLE_ROWS_PER_CELL, _TRIAL_QUERIES)
-        sampled = sample_of(rows, total_rows, wanted).toArrow()
-        sample = _directions(sampled["vector"])
-        cells = Cells.train(_distinct(sample), count)
-
-        trials = sampled.take(np.random.default_rng(1).permutation(len(sampled))[:_TRIAL_QUERIES])
+        count = math.ceil(max(root / 4, min(total_rows / 2_000, 4 * root)))
+        if count * dimensions * 8 > MAX_CENTRE_BYTES:
+            raise ValueError(f"{count} centres of {dimensions} values are too large to share")
+        sampled = sample_of(rows, total_rows, max(count * _SAMPLE_ROWS_PER_CELL, _TRIAL_QUERIES))
+        sample = materialize(sampled.groupBy("vector").agg(F.count("*").alias("copies")), "sample")
+        cells = Cells.train(sample, count)
+
+        trials = sample.orderBy(F.xxhash64("vector").desc()).limit(_TRIAL_QUERIES).toArrow()
         probes = _probes_needed(rows, cells, trials, k, recall)
         log.info("Searching %d of %d cells per vector", probes, len(cells.centres))
         return cls(cells, probes, sample, total_rows)
 
     def group_counts(self) -> pa.Table:
         """Into how many ``blocks`` each cell's rows, and ``chunks`` its queries, must be cut."""
-        scale = self.total_rows / len(self.sample)
-        stored = self.cells.loads(_distinct(self.sample), 1) * scale
-        queries = self.cells.loads(self.sample, self.probes) * scale
+        loads = self.cells.loads(self.sample, self.probes)
+        sampled_rows = loads[1].sum() / self.probes
+        stored, queries = loads * self.total_rows / sampled_rows
         return pa.table(
             {
                 "cell": np.arange(len(stored), dtype=np.int32),
@@ -158,7 +178,8 @@ def all_neighbors(
     id_type = rows.schema["id"].dataType.simpleString()
     match_schema = f"id {id_type}, neighbor_id {id_type}, score double"
     if total_rows := rows.count():
-        matches = _match(rows, SearchPlan.fit(rows, total_rows, k, recall), k, match_schema)
+        plan = SearchPlan.fit(rows, total_rows, dimensions, k, recall)
+        matches = _match(rows, plan, k, match_schema)
     else:
         matches = literal_rows(frame.sparkSession, [], match_schema)
     others = matches.where(F.col("id") != F.col("neighbor_id"))
@@ -192,7 +213,7 @@ class VectorIndex:
         spark, rows = frame.sparkSession, searchable(frame, key, vector, dimensions)
         if not (total_rows := rows.count()):
             raise ValueError("There are no usable vectors to index")
-        plan = SearchPlan.fit(rows, total_rows, k, recall)
+        plan = SearchPlan.fit(rows, total_rows, dimensions, k, recall)
         in_cells = rows.withColumn("cell", plan.cells.nearest(F.col("vector"), 1)[0])
         complete = frame.where(vectors.is_complete(F.col(vector), dimensions))
         zeros = complete.where(~vectors.has_direction(F.col(vector)))
@@ -260,7 +281,7 @@ def _best_possible(
 def _match(rows: DataFrame, plan: SearchPlan, k: int, schema: str) -> DataFrame:
     """Each row's best ``k + 1`` matches, itself among them, in every group that it probes."""
     spark = rows.sparkSession
-    # One row per cell, so at most MAX_CELLS.
+    # One short row per cell, so MAX_CENTRE_BYTES bounds it too.
     counts = F.broadcast(spark.createDataFrame(plan.group_counts()))
     # A fixed width, because the work per byte is too high for partitions to be merged by size.
     tasks = max(shuffle_width(spark), plan.total_rows * plan.probes // MAX_QUERIES_PER_GROUP)
@@ -296,10 +317,6 @@ def _match(rows: DataFrame, plan: SearchPlan, k: int, schema: str) -> DataFrame:
     return queries.cogroup(stored).applyInArrow(search, schema)
 
 
-def _distinct(directions: np.ndarray) -> np.ndarray:
-    return np.unique(directions, axis=0)
-
-
 def _probes_needed(rows: DataFrame, cells: Cells, trials: pa.Table, k: int, recall: float) -> int:
     """The fewest nearest cells that hold ``recall`` of the true neighbours of ``trials``."""
     queries, centres = _directions(trials["vector"]), cells.centres
@@ -321,8 +338,9 @@ def _probes_needed(rows: DataFrame, cells: Cells, trials: pa.Table, k: int, reca
     truth = top_per_key(matches, ["trial"], [desc("score")], k + 1).where("position > 1").toArrow()
     if not len(truth):
         return 1
-    closeness = (queries @ centres.T)[truth["trial"].to_numpy()]
-    to_home = closeness[np.arange(len(truth)), truth["cell"].to_numpy()]
-    depths = (closeness >= to_home[:, None]).sum(axis=1)
+    depths = []
+    for trial, home in zip(truth["trial"].to_numpy(), truth["cell"].to_numpy()):
+        closeness = centres @ queries[trial]
+        depths.append((closeness >= closeness[home]).sum())
     # The trials helped to place the centres, which flatters them; one more probe makes up for it.
     return min(int(np.quantile(depths, recall, method="higher")) + 1, len(centres))

@@ -2,6 +2,7 @@
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from millrace.operators import neighbors
 from millrace.operators.similarity import nearest_rows
@@ -56,3 +57,15 @@ def test_a_stored_index_finds_the_nearest_rows_from_few_cells(spark, frame, tmp_
     for query in (matrix[[5, 2_500]] + 0.05).tolist():
         assert index.candidates(query).count() < 4_000 / 2
         assert rows_of(index.search(query, 3)) == rows_of(nearest_rows(table, "id", "v", 8, query))
+
+
+def test_tens_of_thousands_of_cells_can_be_trained(spark, monkeypatch):
+    monkeypatch.setattr(neighbors, "_TRAINING_PASSES", 1)
+    sample = spark.range(24_000).select(F.array(*map(F.randn, (10, 20, 30))).alias("vector"))
+    centres = neighbors.Cells.train(sample, 20_000).centres
+    assert centres.shape == (20_000, 3) and np.allclose(np.linalg.norm(centres, axis=1), 1)
+
+
+def test_centres_that_are_too_large_to_share_are_refused(frame):
+    with pytest.raises(ValueError, match="4000000 centres"):
+        neighbors.SearchPlan.fit(frame("id int, vector array<float>"), 10**12, 768, 3, 0.9)
