@@ -10,6 +10,7 @@ from millrace.functions.expressions import let
 NUMBER_KINDS = ("BIGINT", "DECIMAL", "DOUBLE")
 
 _REPEATED_KEYS_SETTING = "spark.sql.variant.allowDuplicateKeys"
+_STRING = r'"(?:[^"\\]++|\\.)*+"'
 _STRICT = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
@@ -49,10 +50,15 @@ def parse_json(text: Column, data_type: str) -> Column:
 
 def quote_numbers(text: Column) -> Column:
     """Valid JSON with its numbers as strings, which keeps ``1.50`` from being read as ``1.5``."""
-    before = r'(?:[^"\d-]++|"(?:[^"\\]++|\\.)*+")*+'
+    before = rf'(?:[^"\d-]++|{_STRING})*+'
     return F.regexp_replace(text, rf"\G({before})([\d.eE+-]+)", '$1"$2"')
 
 
+def compact_json(text: Column) -> Column:
+    """Valid JSON without the white space between its tokens, and otherwise as it was written."""
+    return F.regexp_replace(text, rf"({_STRING})|\s++", "$1")
+
+
 def json_kind(value: Column) -> Column:
     """The type of a variant, without precision and scale. That of a JSON null is ``VOID``."""
     return F.substring_index(F.schema_of_variant(value), "(", 1)

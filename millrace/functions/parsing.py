@@ -7,7 +7,11 @@ are far more often damage than data.
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from millrace.functions.json_values import parse_json
+from millrace.functions.expressions import let
+from millrace.functions.json_values import compact_json, parse_json
+
+# A variant sorts keys and reads 1.50 as 1.5. This type keeps the JSON's own text beside it.
+JSON_WITH_TEXT = "struct<value variant, text string>"
 
 # The text that each type accepts.
 _SHAPES = {
@@ -27,11 +31,17 @@ def _shape(data_type: str) -> str:
 
 
 def parse_as(text: Column, data_type: str) -> Column:
-    """``text`` as a string, int, bigint, double, decimal, date or variant. Null if it isn't one."""
+    """``text`` as ``data_type``, or null if it isn't one.
+
+    The types are string, int, bigint, double, decimal, date, variant and ``JSON_WITH_TEXT``.
+    """
     if data_type == "string":
         return text
     if data_type == "variant":
         return parse_json(text, "variant")
+    if data_type == JSON_WITH_TEXT:
+        both = parse_json(text, "variant").alias("value"), compact_json(text).alias("text")
+        return let(F.struct(*both), lambda json: F.when(json["value"].isNotNull(), json))
     return F.when(text.rlike(_shape(data_type)), text.try_cast(data_type))
 
 

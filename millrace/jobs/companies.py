@@ -5,6 +5,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from millrace.functions.parsing import JSON_WITH_TEXT
 from millrace.jobs.inputs import landed_lines
 from millrace.operators.loading import BulkLoad, OnError, path_matches
 from millrace.operators.ordering import top_per_key, top_rows
@@ -29,9 +30,9 @@ COMPANIES = RecordFormat(
         "primary_exchange_code": "string",
         "primary_exchange_name": "string",
         "security_status": "string",
-        "global_tickers": "variant",
-        "exchange_code": "variant",
-        "quote_id": "variant",
+        "global_tickers": JSON_WITH_TEXT,
+        "exchange_code": JSON_WITH_TEXT,
+        "quote_id": JSON_WITH_TEXT,
     },
 )
 COMPANY_FILES = ".*csv.*"
@@ -79,12 +80,12 @@ def latest_returns(prices: DataFrame, companies: DataFrame, name_like: str, k: i
 
 
 def company_csv_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The loaded company table, with its semi-structured columns as JSON text."""
+    """The loaded company table, with its semi-structured columns as the JSON text delivered."""
     table = f"{scratch_database(spark, 'companies')}.companies"
     rejects = f"{scratch_folder(spark, 'companies')}/rejects"
     load_companies(landed_lines(spark, data_dir, "companies"), table, rejects)
-    variants = [name for name, data_type in COMPANIES.fields.items() if data_type == "variant"]
-    return spark.table(table).withColumns({name: F.to_json(name) for name in variants})
+    lists = [name for name, data_type in COMPANIES.fields.items() if data_type == JSON_WITH_TEXT]
+    return spark.table(table).withColumns({name: F.col(name)["text"] for name in lists})
 
 
 def distinct_price_rows(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from millrace.functions.json_values import json_field, parse_json
 from millrace.functions.money import money_total
 from millrace.jobs import event_windows, ingestion, order_tables, posts, profiles, word_counts
+from millrace.jobs.companies import COMPANIES
 from millrace.operators.loading import IncrementalTable
 from millrace.operators.neighbors import VectorIndex
 from millrace.operators.similarity import METRICS, nearest_rows
@@ -59,6 +60,15 @@ def test_numeric_ids_are_compared_as_written(spark, inbox):
     assert_rows(found.select("id"), [(each,) for each in [*ids, "1.0"]])
 
 
+def test_company_json_keeps_its_key_order_and_numbers(frame):
+    written = ['{"b": 1, "a": 2}', "[1.50,\t1e2]", r'[" a \" b\\", "\u00e9 "]']
+    line = "," * 9 + ",".join('"' + text.replace('"', '""') + '"' for text in written)
+    records = COMPANIES.records(frame("line_no bigint, line string", (2, line)))
+    texts = records.select("global_tickers.text", "exchange_code.text", "quote_id.text")
+    assert tuple(texts.first()) == ('{"b":1,"a":2}', "[1.50,1e2]", r'[" a \" b\\","\u00e9 "]')
+    assert rows_of(records.select(json_field(F.col("global_tickers.value"), "a"))) == [("2",)]
+
+
 def test_huge_amounts_do_not_swallow_cents(frame):
     amounts = frame("key int, amount double", (1, 1e15), (1, 0.01), (1, -1e15), (2, 1e30), (2, 1.0))
     assert_rows(amounts.groupBy("key").agg(money_total("amount")), [(1, 0.01), (2, 1e30)])
