@@ -1,12 +1,13 @@
 """Micro-batch destinations, fed by hand."""
 
-from datetime import timedelta, timezone
+from datetime import date, timedelta, timezone
 
 import pytest
 
+from millrace.plans.explain import physical_plan
 from millrace.streaming.joins import join_within
 from millrace.streaming.lateness import LateRouter
-from millrace.streaming.sinks import KeyedTable
+from millrace.streaming.sinks import DatedCopy, KeyedTable
 from millrace.streaming.topics import KafkaTopic, open_topic
 from tests.support import MORNING, assert_rows, write_files
 
@@ -42,6 +43,32 @@ def test_a_keyed_table_ignores_older_changes_even_after_folding(spark, frame, tm
         table.merge(first, 0)
 
 
+def test_a_few_changes_do_not_shuffle_the_state(spark, frame, tmp_path):
+    table, schema = KeyedTable(spark, str(tmp_path), ["key"], max_unfolded=2), "key int, value int"
+    table.create(frame(schema).schema)
+    for number, rows in enumerate([[(1, 0), (None, 0)], [(2, 1)], [(None, 2), (3, 2)]]):
+        table.merge(frame(schema, *rows), number)
+    assert "BroadcastHashJoin LeftAnti" in physical_plan(table.read())
+    assert_rows(table.read(), [(1, 0), (2, 1), (None, 2), (3, 2)])
+
+
+def test_a_dated_copy_rewrites_only_changed_days_and_only_when_due(spark, frame, tmp_path):
+    schema, (first, second) = "key int, value int, dt date", (date(2025, 3, n) for n in (1, 2))
+    table = KeyedTable(spark, f"{tmp_path}/table", ["dt", "key"])
+    dated = DatedCopy(table, f"{tmp_path}/dated", "dt", every=3)
+    table.create(frame(schema).schema)
+
+    def files_after(number: int, *rows: tuple) -> set:
+        for handler in (table.merge, dated.refresh_if_due):
+            handler(frame(schema, *rows), number)
+        return set(tmp_path.glob("dated/dt=*/*.parquet"))
+
+    start = files_after(0, (1, 0, first), (1, 0, second), (2, 0, second))
+    assert files_after(1, (1, 1, second)) == files_after(2) == start
+    assert {file.parent.name for file in files_after(3) - start} == {f"dt={second}"}
+    assert_rows(spark.read.parquet(dated.path), [(1, 0, first), (1, 1, second), (2, 0, second)])
+
+
 def test_a_replayed_batch_is_routed_the_same_way(spark, frame, tmp_path):
     router = LateRouter(spark, str(tmp_path / "events"), "time")
     for batch_no, minutes in [(0, []), (1, [0, 30]), (2, []), (3, [19, 20, 90]), (3, [19, 20, 90])]:
