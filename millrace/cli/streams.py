@@ -25,7 +25,7 @@ from millrace.streaming.lateness import LateRouter
 from millrace.streaming.push import start_push_query
 from millrace.streaming.runs import Run
 from millrace.streaming.sinks import AppendFolder, KeyedTable
-from millrace.streaming.topics import open_topic, publish_stream
+from millrace.streaming.topics import Topic, open_topic, publish_stream
 from millrace.streaming.windows import Windows
 
 Queries = list[StreamingQuery]
@@ -57,11 +57,13 @@ def country_counts(
     table: str,
     run: Run,
     topic: str = "events",
+    registry: str | None = None,
 ) -> Queries:
     """Count events per window, type and user's country into Parquet and a relational table."""
-    events, users = open_topic(source, topic), spark.read.parquet(profiles)
-    database = Database(jdbc_url)
-    return [event_windows.start_country_counts(events, users, output, database, table, run)]
+    events, schemas = _open_events(spark, source, topic, registry)
+    users, database = spark.read.parquet(profiles), Database(jdbc_url)
+    start = event_windows.start_country_counts
+    return [start(events, users, output, database, table, run, registry=schemas)]
 
 
 def daily_summaries(
@@ -72,10 +74,14 @@ def daily_summaries(
     table: str,
     run: Run,
     topic: str = "events",
+    registry: str | None = None,
+    refresh_every: int = clickstream.REFRESH_EVERY,
 ) -> Queries:
     """Keep each user's daily summary in dated Parquet and a relational table."""
-    messages = open_topic(source, topic).stream(spark, run)
-    return clickstream.start_daily_summaries(messages, output, Database(jdbc_url), table, run)
+    events, schemas = _open_events(spark, source, topic, registry)
+    return clickstream.start_daily_summaries(
+        events.stream(spark, run), output, Database(jdbc_url), table, run, schemas, refresh_every
+    )
 
 
 def publish_totals(
@@ -271,6 +277,15 @@ def watch_logs(spark: SparkSession, logs: str, table: str, run: Run) -> Queries:
     return [KeyedTable(spark, table, ["ip"]).maintain(activity, run)]
 
 
+def _open_events(
+    spark: SparkSession, source: str, topic: str, registry: str | None
+) -> tuple[Topic, Registry | None]:
+    """A topic of JSON events, or one of Avro frames and the schemas in the table ``registry``."""
+    if registry is None:
+        return open_topic(source, topic), None
+    return open_topic(source, topic, "binary"), Registry.load(spark.read.parquet(registry))
+
+
 def _rejects(output: str) -> str:
     return f"{output.rstrip('/')}_rejects"
 

@@ -173,6 +173,27 @@ def test_events_are_encoded_to_a_topic_and_decoded_from_it(
     assert_rows(decoded, [("ok", 2.5, "web", None), ("bad_frame", None, None, b"no frame")])
 
 
+def test_summaries_and_country_counts_take_avro_frames(
+    spark, frame, command, inbox, data_dir, tmp_path
+):
+    inbox.deliver(event(0, value=2.5), event(1, value=1), event(30, user_id="u2"))
+    shared = f"--registry {data_dir}/schema_versions.parquet --once"
+    command(f"encode-events --source @inbox --target @frames --checkpoint @a {shared}")
+    stray = frame("msg_key string, payload binary", (None, b"no frame"))
+    FolderTopic(f"{tmp_path}/frames", "framed_events", "binary").publish(stray)
+    frame("user_id string, country string", ("u1", "Utopia")).write.parquet(f"{tmp_path}/users")
+
+    shared += f" --source @frames --topic framed_events --jdbc-url '{session_database(spark).url}'"
+    for job, name in [("daily-summaries", "days"), ("country-counts --profiles @users", "counts")]:
+        progress = f"--checkpoint @progress/{name}"
+        command(f"{job} --output @{name} --table {unique_name(name)} {progress} {shared}")
+    summaries = spark.read.parquet(f"{tmp_path}/days/summaries").drop("dt")
+    assert_rows(summaries, [("u1", 2, 3.5), ("u2", 1, None)])
+    assert_rows(spark.read.parquet(f"{tmp_path}/days/rejects").select("reason"), [("bad_frame",)])
+    counts = spark.read.parquet(f"{tmp_path}/counts")
+    assert_rows(counts.select("country", "count"), [("Utopia", 2)])
+
+
 def test_profile_changes_that_arrive_out_of_order_do_no_harm(spark, frame, command, tmp_path):
     for write_id, op in [(2, "delete"), (1, "insert")]:
         write = (write_id, "profiles", op, datetime(2025, 1, 1), "u", *[None] * 8)
