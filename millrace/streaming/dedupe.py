@@ -30,21 +30,23 @@ def keep_first_deliveries(
     """Give ``sink`` only the first message to arrive with each value of ``keys``.
 
     ``dropDuplicates`` would keep any one of the copies within a micro-batch. Here the state
-    store holds just the keys and marks those that a batch brings for the first time, and an
-    aggregation over the batch picks their earliest messages. Neither step looks at old output.
+    store holds just the keys and how often each was seen. A key is new if its batch holds all of
+    those messages, and an aggregation over the batch picks the earliest. Neither step looks at
+    old output or at a clock.
 
     Keys are remembered across restarts, for good or, with a ``horizon`` such as ``"7 days"``,
     for at least that long after their first arrival.
     """
     others = [name for name in messages.columns if name not in keys]
     candidates = messages.select(*keys, F.struct(*others).alias("_message"))
-    marks = _new_keys(messages, keys, horizon).withColumn("_is_new", F.lit(True))
+    marks = _times_seen(messages, keys, horizon)
 
     def pass_on(batch: DataFrame, batch_no: int) -> None:
         message = F.col("_message")
         arrival = F.when(message.isNotNull(), F.struct(*(message[name] for name in ARRIVAL_ORDER)))
         firsts = batch.groupBy(*keys).agg(
-            F.min_by(message, arrival).alias("_message"), F.bool_or("_is_new").alias("_is_new")
+            F.min_by(message, arrival).alias("_message"),
+            (F.max("_seen") <= F.count(message)).alias("_is_new"),
         )
         sink(firsts.where("_is_new").select(*keys, "_message.*").select(messages.columns), batch_no)
 
@@ -52,12 +54,10 @@ def keep_first_deliveries(
     return run.to_handler(marked, pass_on, "update")
 
 
-def _new_keys(messages: DataFrame, keys: Sequence[str], horizon: str | None) -> DataFrame:
-    """A stream of the keys that each micro-batch is the first to hold."""
+def _times_seen(messages: DataFrame, keys: Sequence[str], horizon: str | None) -> DataFrame:
+    """The keys of each micro-batch with their count so far; with a horizon, only the new keys."""
     if horizon:
-        return drop_repeats(messages.select(*keys, "arrived_at"), keys, horizon).select(*keys)
-    # The current time is that of the batch, and the same on its replay. Being an aggregate, this
-    # folds the copies of a hot key before they are shuffled.
-    stamped = messages.select(*keys, F.current_timestamp().alias("_batch"))
-    seen = stamped.groupBy(*keys).agg((F.min("_batch") == F.max("_batch")).alias("_once"))
-    return seen.where("_once").select(*keys)
+        new = drop_repeats(messages.select(*keys, "arrived_at"), keys, horizon)
+        return new.select(*keys, F.lit(1).alias("_seen"))
+    # Being an aggregate, this folds the copies of a hot key before they are shuffled.
+    return messages.groupBy(*keys).agg(F.count("*").alias("_seen"))
