@@ -21,6 +21,7 @@ from millrace.sources.relational import Database, LookupTable
 from millrace.sources.tables import TABLE_SCHEMAS, stream_parquet
 from millrace.sources.text import stream_lines, stream_numbered_lines
 from millrace.streaming.dedupe import keep_first_deliveries
+from millrace.streaming.joins import DEFAULT_WATERMARK
 from millrace.streaming.lateness import LateRouter
 from millrace.streaming.push import start_push_query
 from millrace.streaming.runs import Run
@@ -234,11 +235,16 @@ def publish_item_changes(
 
 
 def match_payments(
-    spark: SparkSession, source: str, output: str, run: Run, within_minutes: float = 60
+    spark: SparkSession,
+    source: str,
+    output: str,
+    run: Run,
+    within_minutes: float = 60,
+    watermark: str = DEFAULT_WATERMARK,
 ) -> Queries:
     """Append each order with the payments that follow it in time."""
     orders, payments = (open_topic(source, t).stream(spark, run) for t in ("orders", "payments"))
-    pairs = shop_orders.paid_orders(orders, payments, timedelta(minutes=within_minutes))
+    pairs = shop_orders.paid_orders(orders, payments, timedelta(minutes=within_minutes), watermark)
     return [run.to_files(pairs, output)]
 
 

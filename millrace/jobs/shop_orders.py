@@ -13,7 +13,7 @@ from millrace.jobs.inputs import shop_topic
 from millrace.sources.formats import read_folder
 from millrace.sources.tables import stream_table
 from millrace.streaming.dedupe import drop_repeats
-from millrace.streaming.joins import join_within
+from millrace.streaming.joins import DEFAULT_WATERMARK, join_within
 from millrace.streaming.push import start_push_query
 from millrace.streaming.replay import DailyReplay
 from millrace.streaming.runs import Run, finish, scratch_run
@@ -62,9 +62,15 @@ def start_item_changelog(messages: DataFrame, subscribers: Topic, run: Run) -> S
 
 
 def paid_orders(
-    orders: DataFrame, payments: DataFrame, within: timedelta = PAYMENT_DEADLINE
+    orders: DataFrame,
+    payments: DataFrame,
+    within: timedelta = PAYMENT_DEADLINE,
+    watermark: str = DEFAULT_WATERMARK,
 ) -> DataFrame:
-    """Each order with every payment under the same key that arrives at most ``within`` later."""
+    """Each order with every payment under the same key that arrives at most ``within`` later.
+
+    ``watermark`` is how far the partitions of a topic may lag behind each other as they are read.
+    """
 
     def side(messages: DataFrame, name: str, time: str, money: Column) -> DataFrame:
         return messages.select(
@@ -82,6 +88,7 @@ def paid_orders(
         "order_key",
         ("ordered_at", "paid_at"),
         within,
+        watermark,
     )
     return pairs.select(
         "order_partition",

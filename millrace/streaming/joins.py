@@ -5,6 +5,8 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+DEFAULT_WATERMARK = "10 minutes"
+
 
 def join_within(
     earlier: DataFrame,
@@ -12,7 +14,7 @@ def join_within(
     key: str,
     times: tuple[str, str],
     within: timedelta,
-    watermark: str = "10 minutes",
+    watermark: str = DEFAULT_WATERMARK,
 ) -> DataFrame:
     """Pair rows of equal ``key`` where the later is from zero to ``within`` after the earlier.
 
