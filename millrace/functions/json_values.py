@@ -4,6 +4,7 @@ import uuid
 
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from millrace.functions.expressions import let
 
@@ -48,10 +49,10 @@ def parse_json(text: Column, data_type: str) -> Column:
     return let(envelope, content)
 
 
-def quote_numbers(text: Column) -> Column:
+def quote_numbers(text: Column, prefix: str = "") -> Column:
     """Valid JSON with its numbers as strings, which keeps ``1.50`` from being read as ``1.5``."""
     before = rf'(?:[^"\d-]++|{_STRING})*+'
-    return F.regexp_replace(text, rf"\G({before})([\d.eE+-]+)", '$1"$2"')
+    return F.regexp_replace(text, rf"\G({before})([\d.eE+-]+)", f'$1"{prefix}$2"')
 
 
 def compact_json(text: Column) -> Column:
@@ -59,6 +60,24 @@ def compact_json(text: Column) -> Column:
     return F.regexp_replace(text, rf"({_STRING})|\s++", "$1")
 
 
+def element_texts(array: Column) -> Column:
+    """The elements of a valid JSON array read as text, with key order and numbers as written."""
+    mark = uuid.uuid4().hex
+    texts = F.from_json(quote_numbers(array, mark), "array<string>")
+    return F.transform(texts, lambda text: _unquote_numbers(text, mark))
+
+
+def field_text(json_object: Column, key: str) -> Column:
+    """The ``key`` of a valid JSON object read as text, with key order and numbers as written."""
+    mark = uuid.uuid4().hex
+    parsed = F.from_json(quote_numbers(json_object, mark), StructType().add(key, "string"))
+    return _unquote_numbers(parsed[key], mark)
+
+
+def _unquote_numbers(text: Column, mark: str) -> Column:
+    return F.regexp_replace(text, rf'"?{mark}([\d.eE+-]+)"?', "$1")
+
+
 def json_kind(value: Column) -> Column:
     """The type of a variant, without precision and scale. That of a JSON null is ``VOID``."""
     return F.substring_index(F.schema_of_variant(value), "(", 1)

@@ -10,12 +10,14 @@ from millrace.functions.parsing import parse_as
 from millrace.functions.times import parse_instant, to_utc
 from millrace.plans.sizing import use_all_cores
 from millrace.sources.formats import store
-from millrace.sources.json_arrays import elements, parse_array_files, skipped_files
+from millrace.sources.json_arrays import element_field, elements, parse_array_files, skipped_files
 from millrace.sources.tables import read_table
 from millrace.workspace import scratch_folder
 
 # The tag under which a filing reports revenue.
 REVENUE_TAG = "Revenues"
+# The keys that each kind of file has its text returned from.
+TEXT_KEYS = {"index": ("CIK", "COMPANY_NAME", "ADSH"), "attributes": ("CIK", "TAG")}
 
 log = logging.getLogger(__name__)
 
@@ -30,9 +32,9 @@ def index_view(raw: DataFrame) -> DataFrame:
     return raw.select(
         "file_path",
         "element_no",
-        _text("CIK").alias("cik"),
-        _text("COMPANY_NAME").alias("company_name"),
-        _text("ADSH").alias("adsh"),
+        element_field("CIK").alias("cik"),
+        element_field("COMPANY_NAME").alias("company_name"),
+        element_field("ADSH").alias("adsh"),
         to_utc(accepted).alias("timestamp_accepted"),
     )
 
@@ -43,8 +45,8 @@ def attributes_view(raw: DataFrame) -> DataFrame:
     return raw.select(
         "file_path",
         "element_no",
-        _text("CIK").alias("cik"),
-        _text("TAG").alias("tag"),
+        element_field("CIK").alias("cik"),
+        element_field("TAG").alias("tag"),
         F.coalesce(number, parse_as(_text("VALUE"), "double")).alias("value"),
         parse_as(_text("PERIOD_END_DATE"), "date").alias("period_end_date"),
     )
@@ -59,7 +61,7 @@ def load_filings(files: DataFrame, kind: str, output: str) -> DataFrame:
     Defines the views ``filing_<kind>``, ``filing_<kind>_raw`` for keys that the typed view
     omits, and ``filing_<kind>_skipped`` for the files that are not a JSON array.
     """
-    stored = store(parse_array_files(files), output)
+    stored = store(parse_array_files(files, TEXT_KEYS[kind]), output)
     skipped = skipped_files(stored)
     skipped.createOrReplaceTempView(f"filing_{kind}_skipped")
     log.info("Skipped %d files; see the view filing_%s_skipped", skipped.count(), kind)
@@ -98,7 +100,7 @@ def filings_attributes_load(spark: SparkSession, data_dir: str) -> DataFrame:
 def filings_average_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every company's average reported revenue."""
     index, attributes = (
-        view(elements(parse_array_files(_files(spark, data_dir, kind))))
+        view(elements(parse_array_files(_files(spark, data_dir, kind), TEXT_KEYS[kind])))
         for kind, view in TYPED_VIEWS.items()
     )
     revenues = average_figure(index, attributes, REVENUE_TAG)

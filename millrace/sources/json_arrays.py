@@ -1,22 +1,48 @@
 """Files that each hold one JSON array, read as one semi-structured row per element."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from millrace.functions.json_values import parse_json
+from millrace.functions.expressions import all_of, holds
+from millrace.functions.json_values import (
+    element_texts,
+    field_text,
+    json_field,
+    json_kind,
+    parse_json,
+)
 from millrace.plans.barrier import evaluate_once
 
 
-def parse_array_files(files: DataFrame) -> DataFrame:
+def parse_array_files(files: DataFrame, text_keys: Sequence[str] = ()) -> DataFrame:
     """``file_path``, ``element_no`` (from 0) and the variant ``element``, from whole files.
 
     A file whose ``content`` is not exactly one valid JSON array gives a single row with a null
     ``element_no``, so that one pass yields both the data and the list of skipped files.
+
+    A variant sorts keys and reads ``1.50`` as ``1.5``. In files where that could change one of the
+    ``text_keys``, the elements are also kept ``as_written``, for :func:`element_field` to read.
     """
-    parsed = evaluate_once(files, "_elements", parse_json(F.col("content"), "array<variant>"))
-    not_empty = F.col("_elements").isNull() | (F.size("_elements") > 0)
-    element = F.posexplode_outer("_elements").alias("element_no", "element")
-    return parsed.where(not_empty).select("file_path", element)
+
+    def is_plain(element: Column) -> Column:
+        kinds = (json_kind(json_field(element, key, "variant")) for key in text_keys)
+        return all_of(~holds(~kind.isin("STRING", "VOID")) for kind in kinds)
+
+    content = F.col("content")
+    parsed = evaluate_once(files, "element", parse_json(content, "array<variant>"))
+    not_empty = F.col("element").isNull() | (F.size("element") > 0)
+    texts = F.when(~F.forall("element", is_plain), element_texts(content))
+    parsed = parsed.where(not_empty).withColumn("as_written", F.coalesce(texts, F.array()))
+    both = F.posexplode_outer(F.arrays_zip("element", "as_written")).alias("element_no", "_both")
+    return parsed.select("file_path", both).select("file_path", "element_no", "_both.*")
+
+
+def element_field(key: str) -> Column:
+    """The ``key`` of each element: a string's content, or the JSON text of any other value."""
+    value, written = json_field(F.col("element"), key), F.col("as_written")
+    return F.when(written.isNull(), value).when(value.isNotNull(), field_text(written, key))
 
 
 def elements(parsed: DataFrame) -> DataFrame:
