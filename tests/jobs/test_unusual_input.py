@@ -1,7 +1,7 @@
 """Unusual but legal input that must be neither lost nor changed. Broken payloads are made up."""
 
 from dataclasses import replace
-from datetime import datetime
+from datetime import datetime, timedelta
 
 import numpy as np
 import pytest
@@ -11,11 +11,13 @@ from millrace.functions.json_values import json_field, parse_json
 from millrace.functions.money import money_total
 from millrace.jobs import event_windows, ingestion, order_tables, posts, profiles, word_counts
 from millrace.jobs.companies import COMPANIES
+from millrace.jobs.filings import load_filings
+from millrace.jobs.shop_orders import paid_orders
 from millrace.operators.loading import IncrementalTable
 from millrace.operators.neighbors import VectorIndex
 from millrace.operators.similarity import METRICS, nearest_rows
 from millrace.operators.statistics import analyze_partition
-from millrace.plans.explain import plan_nodes
+from millrace.plans.explain import physical_plan, plan_nodes
 from millrace.sources.connectors import ObjectStore
 from millrace.sources.delimited import Dialect, RecordFormat, declare_text_table
 from millrace.sources.listing import open_storage
@@ -25,7 +27,7 @@ from millrace.streaming.runs import finish
 from millrace.streaming.sinks import KeyedTable
 from millrace.streaming.topics import FolderTopic
 from millrace.streaming.windows import Windows
-from tests.support import assert_rows, event, rows_of, write_files
+from tests.support import MORNING, Inbox, assert_rows, event, rows_of, write_files
 
 
 def test_a_job_with_a_watermark_refuses_a_batch_limit(spark, inbox, run, tmp_path):
@@ -69,6 +71,33 @@ def test_company_json_keeps_its_key_order_and_numbers(frame):
     assert rows_of(records.select(json_field(F.col("global_tickers.value"), "a"))) == [("2",)]
 
 
+def test_filing_keys_that_are_no_strings_keep_their_text(frame, tmp_path):
+    odd = '{"CIK": 1.50, "COMPANY_NAME": {"b": [1e2], "a": "x 1"}, "ADSH": "7", "adsh": 1}'
+    content = rf'[{odd}, "{{\"CIK\": 1}}", null, 5, {{"CIK": "01"}}]'
+    files = frame("file_path string, content string", ("a", content), ("b", '[{"CIK": "02"}]'))
+    index = load_filings(files, "index", f"{tmp_path}/index").select("cik", "company_name", "adsh")
+    others = [(cik, None, None) for cik in (None, None, None, "01", "02")]
+    assert_rows(index, [("1.50", '{"b":[1e2],"a":"x 1"}', "7"), *others])
+
+
+def test_window_counts_parse_two_fields_once(spark, data_dir):
+    plan = physical_plan(event_windows.clickstream_activity_series(spark, data_dir))
+    assert plan.count("from_json(") == 1 and "user_id" not in plan
+
+
+def test_a_longer_watermark_waits_for_a_lagging_partition(spark, run, tmp_path):
+    orders, payments = sides = Inbox(tmp_path / "orders"), Inbox(tmp_path / "payments")
+    orders.deliver('{"price": 5}', key="1", at=MORNING)
+    for side in sides:
+        side.deliver("{}", key=side.path, at=MORNING + timedelta(hours=5))
+    streams = [FolderTopic(side.path, side.folder.name).stream(spark, run) for side in sides]
+    pairs = paid_orders(*streams, watermark="6 hours").select("price", "amount")
+    finish([run.to_files(pairs, f"{tmp_path}/out")])
+    payments.deliver('{"amount": 4}', key="1", at=MORNING + timedelta(minutes=1))
+    finish([run.to_files(pairs, f"{tmp_path}/out")])
+    assert_rows(spark.read.parquet(f"{tmp_path}/out"), [(5.0, 4.0)])
+
+
 def test_huge_amounts_do_not_swallow_cents(frame):
     amounts = frame("key int, amount double", (1, 1e15), (1, 0.01), (1, -1e15), (2, 1e30), (2, 1.0))
     assert_rows(amounts.groupBy("key").agg(money_total("amount")), [(1, 0.01), (2, 1e30)])

@@ -14,16 +14,25 @@ import pyarrow.parquet as pq
 import pytest
 
 from millrace import cli
+from millrace.jobs import clickstream_sql, companies_sql, ingestion_sql, shop_orders_sql
 from millrace.sources.relational import session_database
 from millrace.sources.tables import TABLE_SCHEMAS
 from millrace.streaming.sinks import KeyedTable
 from millrace.streaming.topics import FolderTopic
 from millrace.workspace import unique_name
-from tests.support import assert_rows, event, rows_of, text_lines, wait_until, write_files
+from tests.support import assert_rows, event, rows_of, run_sql, text_lines, wait_until, write_files
 
 SALES = "header\n1,2025-01-01,101,1,2,99.99,1\n2,2025-01-01,101,1,2,50,1\nbad\n"
 LOG = '::1 - - [x] "GET /" 404 9\n::1 - - [x] "GET /" 200 9\n'
 INVOICES = 'header\n1,a,"b, c",2,1000,UK\n2,a,b,1,2000,UK\n3,a,b,5,999.99,UK\n'
+# The rows that these commands must leave in their output when they are run on the stored tables.
+EXPECTED_OUTPUTS = {
+    "user-states": clickstream_sql.USER_STATES,
+    "archive": ingestion_sql.ARCHIVED_MESSAGES,
+    "orders-by-item": shop_orders_sql.ITEM_TOTALS,
+    "match-payments": shop_orders_sql.PAID_ORDERS,
+    "query": companies_sql.DAILY_RETURNS,
+}
 
 
 @pytest.fixture
@@ -112,6 +121,11 @@ def test_the_other_commands_reach_their_jobs(spark, command, data_root, tmp_path
     once = " --checkpoint @progress --once" if line.split()[0] in streaming else ""
     command(Template(line).substitute(values) + once)
     assert sum(pq.read_metadata(file).num_rows for file in tmp_path.glob("out/**/*.parquet")) > 0
+    if sql := EXPECTED_OUTPUTS.get(line.split()[0]):
+        expected, output = run_sql(sql, values["tables"]), f"{tmp_path}/out"
+        keyed = KeyedTable(spark, output, expected.column_names[:1])
+        written = keyed.read() if "--table" in line else spark.read.parquet(output)
+        assert_rows(written.select(expected.column_names), rows_of(expected))
 
 
 def test_grades_are_joined_and_documents_indexed(frame, command, tmp_path):
