@@ -1,26 +1,29 @@
 """User events as schema-tagged binary messages, across the versions of their schema."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from millrace.functions.times import parse_instant
 from millrace.jobs.event_windows import FIVE_MINUTES
 from millrace.jobs.events import valid_events
-from millrace.jobs.inputs import event_topic, framed_topic
+from millrace.jobs.inputs import event_topic, framed_topic, schema_registry
 from millrace.operators.framing import (
     audit_compatibility,
+    decode_json_messages,
     decode_messages,
     default_of,
     encode_messages,
     evolve_records,
     fits_schema,
+    frame_json,
 )
 from millrace.plans.sizing import use_all_cores
-from millrace.sources.formats import read_folder, store
+from millrace.sources.formats import read_folder, store, write_folder
 from millrace.sources.registry import RecordSchema, Registry
 from millrace.sources.tables import read_table
 from millrace.streaming.runs import Run, finish, scratch_run
+from millrace.streaming.topics import FolderTopic
 from millrace.workspace import scratch_folder
 
 SUBJECT = "activity-value"
@@ -48,39 +51,50 @@ def frame_events(messages: DataFrame, schema: RecordSchema) -> DataFrame:
     return encode_messages(records.where(fits_schema(schema)), schema)
 
 
-def decoded_events(messages: DataFrame, registry: Registry) -> DataFrame:
-    """Each message's status and event fields. Only an undecodable one keeps its bytes."""
-    decoded = decode_messages(messages, registry)
+def event_fields(decoded: DataFrame) -> list[Column]:
+    """The event fields of a decoded ``record``. Those that no registered schema has are null."""
     known = decoded.schema["record"].dataType.names
-    fields = [
+    return [
         (F.col("record")[name] if name in known else F.lit(None)).cast(data_type).alias(name)
         for name, data_type in EVENT_FIELDS.items()
     ]
+
+
+def decoded_events(messages: DataFrame, registry: Registry) -> DataFrame:
+    """Each message's status and event fields. Only an undecodable one keeps its bytes."""
+    decoded = decode_messages(messages, registry)
     quarantined = F.col("status") != "ok"
     return decoded.select(
         *MESSAGE_ID,
         "status",
         "schema_id",
-        *fields,
+        *event_fields(decoded),
         F.when(quarantined, F.col("payload")).alias("payload"),
         quarantined.alias("quarantined"),
     )
 
 
+def checked_json_events(messages: DataFrame, registry: Registry) -> DataFrame:
+    """:func:`decoded_events` for frames with a JSON body.
+
+    Every frame keeps its bytes, because a valid one may hold fields that its schema lacks.
+    """
+    decoded = decode_json_messages(messages, registry)
+    fields, quarantined = event_fields(decoded), (F.col("status") != "ok").alias("quarantined")
+    return decoded.select(*MESSAGE_ID, "status", "schema_id", *fields, "payload", quarantined)
+
+
 def start_decoding(
-    messages: DataFrame, registry: Registry, output: str, run: Run
+    messages: DataFrame, registry: Registry, output: str, run: Run, json_body: bool = False
 ) -> StreamingQuery:
     """Decode a stream into ``output``, with broken messages apart in ``quarantined=true``."""
-    return run.to_files(decoded_events(messages, registry), output, partition_by=["quarantined"])
-
-
-def _registry(spark: SparkSession, data_dir: str) -> Registry:
-    return Registry.load(read_table(spark, data_dir, "schema_versions"))
+    decode = checked_json_events if json_body else decoded_events
+    return run.to_files(decode(messages, registry), output, partition_by=["quarantined"])
 
 
 def framed_messages_encode(spark: SparkSession, data_dir: str, version_no: int = 1) -> DataFrame:
     """Mirror the event topic as a folder topic of frames, offsets kept; return them in hex."""
-    schema = _registry(spark, data_dir).version(SUBJECT, version_no)
+    schema = schema_registry(spark, data_dir).version(SUBJECT, version_no)
     frames = frame_events(use_all_cores(event_topic(data_dir).read(spark)), schema)
     stored = store(frames, f"{scratch_folder(spark, 'frames')}/topic")
     return stored.select(*MESSAGE_ID, F.hex("payload").alias("frame_hex"))
@@ -89,14 +103,28 @@ def framed_messages_encode(spark: SparkSession, data_dir: str, version_no: int =
 def framed_messages_decode(spark: SparkSession, data_dir: str) -> DataFrame:
     """Decode every stored frame under its writer's schema, quarantining the broken ones."""
     messages = use_all_cores(framed_topic(data_dir).read(spark))
-    decoded = decoded_events(messages, _registry(spark, data_dir))
+    decoded = decoded_events(messages, schema_registry(spark, data_dir))
     path = f"{scratch_folder(spark, 'decoded')}/events"
     return store(decoded, path, partition_by=["quarantined"]).drop("payload", "quarantined")
 
 
+def json_frames_exchange(spark: SparkSession, data_dir: str, version_no: int = 2) -> DataFrame:
+    """Mirror the event topic as frames with a JSON body, and return what their consumer reads."""
+    registry, folder = schema_registry(spark, data_dir), scratch_folder(spark, "json_frames")
+    schema = registry.version(SUBJECT, version_no)
+    topic = FolderTopic(f"{folder}/topic", "json_frames", "binary")
+    messages = use_all_cores(event_topic(data_dir).read(spark)).drop("topic")
+    write_folder(frame_json(messages, schema.schema_id), topic.path)
+
+    consumed = checked_json_events(topic.read(spark), registry)
+    stored = store(consumed, f"{folder}/events", partition_by=["quarantined"])
+    fields = [field.name for field in schema.fields]
+    return stored.select(*MESSAGE_ID, F.hex("payload").alias("frame_hex"), "status", *fields)
+
+
 def framed_records_evolve(spark: SparkSession, data_dir: str, reader_version: int = 4) -> DataFrame:
     """The stored frames of all versions, as a consumer on ``reader_version`` sees them."""
-    registry = _registry(spark, data_dir)
+    registry = schema_registry(spark, data_dir)
     messages = use_all_cores(framed_topic(data_dir).read(spark)).select(*MESSAGE_ID, "payload")
     reader = registry.version(SUBJECT, reader_version)
     return evolve_records(decode_messages(messages, registry), registry, reader)
@@ -106,7 +134,7 @@ def framed_window_counts_stream(spark: SparkSession, data_dir: str) -> DataFrame
     """Events per type and closed five-minute window, from frames of all versions as a stream."""
     folder, run = scratch_run(spark, "framed_counts")
     messages = framed_topic(data_dir).stream(spark, run)
-    events = decode_messages(messages, _registry(spark, data_dir)).select(
+    events = decode_messages(messages, schema_registry(spark, data_dir)).select(
         "record.event_type", parse_instant(F.col("record.event_time")).alias("event_time")
     )
     counts = FIVE_MINUTES.count(events.dropna(subset="event_time"), "event_time", ["event_type"])

@@ -1,4 +1,6 @@
-"""The expected results of ``framed_events`` that need no decoding, in DuckDB SQL."""
+"""The expected results of ``framed_events`` that need no Avro decoding, in DuckDB SQL."""
+
+from millrace.jobs.shared_sql import as_json_object, json_number
 
 COMPATIBILITY_AUDIT = """
 WITH fields AS (
@@ -33,3 +35,28 @@ SELECT subject, stored_version, candidate_version, mode, len(blocking) = 0 AS co
        stored_records, CASE WHEN compatible THEN 0 ELSE stored_records END AS affected_records
 FROM checked
 """
+
+CHECKED_JSON_FRAMES = f"""
+WITH checked AS (
+    SELECT partition_no, msg_offset, printf('%010X', schema_id) || hex(payload) AS frame_hex,
+           {as_json_object("payload")} AS body,
+           CASE WHEN payload IS NULL THEN 'tombstone'
+                WHEN body IS NULL THEN 'bad_body'
+                WHEN json_type(body, ['$.id', '$.user_id', '$.event_type', '$.event_time'])
+                         = ['VARCHAR', 'VARCHAR', 'VARCHAR', 'VARCHAR']
+                     AND coalesce(json_type(body, '$.value'), 'NULL')
+                         IN ('NULL', 'BIGINT', 'UBIGINT', 'DOUBLE')
+                     AND coalesce(json_type(body, '$.email'), 'NULL') IN ('NULL', 'VARCHAR')
+                THEN 'ok'
+                ELSE 'bad_field'
+           END AS status,
+           CASE WHEN status = 'ok' THEN body END AS record
+    FROM event_topic, schema_versions
+    WHERE subject = 'activity-value' AND version_no = 2
+)
+SELECT partition_no, msg_offset, frame_hex, status, record ->> 'id' AS id,
+       record ->> 'user_id' AS user_id, record ->> 'event_type' AS event_type,
+       record ->> 'event_time' AS event_time, {json_number("record", "value")} AS value,
+       record ->> 'email' AS email
+FROM checked
+"""

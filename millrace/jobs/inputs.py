@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millrace.plans.sizing import use_all_cores
+from millrace.sources.registry import Registry
 from millrace.sources.tables import read_table, table_path
 from millrace.streaming.topics import FolderTopic, Topic
 
@@ -18,6 +19,11 @@ def framed_topic(data_dir: str) -> Topic:
     return FolderTopic(table_path(data_dir, "framed_topic"), "framed_events", "binary")
 
 
+def schema_registry(spark: SparkSession, data_dir: str) -> Registry:
+    """The schemas that the stored frames are written under."""
+    return Registry.load(read_table(spark, data_dir, "schema_versions"))
+
+
 def shop_topic(data_dir: str, name: str) -> Topic:
     """One of the stored shop topics: orders, payments, views or commits."""
     return FolderTopic(table_path(data_dir, "shop_topics"), name)
