@@ -2,7 +2,9 @@
 
 import json
 import math
-from collections import Counter
+import re
+from collections import Counter, defaultdict
+from contextlib import suppress
 from datetime import UTC, datetime
 
 import numpy as np
@@ -12,6 +14,7 @@ from pyspark.sql import functions as F
 from millrace.functions.times import to_instant
 from millrace.jobs import (
     event_lake,
+    framed_clickstream,
     framed_events,
     models,
     order_tables,
@@ -71,6 +74,21 @@ def test_decoded_frames(spark, data_dir, frames):
     assert_rows(framed_events.framed_messages_decode(spark, data_dir), expected)
 
 
+def test_daily_summaries_of_frames(spark, data_dir, sql, frames):
+    shape, values = r"\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(\.\d+)?(Z|[+-]\d\d:\d\d)?", defaultdict(list)
+    for *_, record in frames:
+        if record and re.fullmatch(shape, record["event_time"]):
+            with suppress(ValueError):
+                moment = datetime.fromisoformat(record["event_time"])
+                day = (moment.astimezone(UTC) if moment.tzinfo else moment).date()
+                values[record["user_id"], day].append(record.get("value"))
+    countries, expected = dict(sql("SELECT user_id, country FROM user_profiles")), []
+    for (user, day), seen in values.items():
+        known = [value for value in seen if value is not None]
+        expected.append((user, day, countries.get(user), len(seen), sum(known) if known else None))
+    assert_rows(framed_clickstream.registry_clickstream_summary(spark, data_dir), expected)
+
+
 @pytest.mark.parametrize("reader_version", [3, 4])
 def test_evolved_records(spark, data_dir, schemas, frames, reader_version):
     reader = list(schemas.values())[reader_version - 1]
