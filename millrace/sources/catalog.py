@@ -50,10 +50,15 @@ def create_table(
     spark.sql(statement + _located(spark, location))
 
 
-def append_to_table(frame: DataFrame, name: str) -> None:
+def append_to_table(frame: DataFrame, name: str, partition_by: Sequence[str] = ()) -> None:
     """Append ``frame`` to the table ``name`` by column name, creating the table if needed."""
-    create_table(frame.sparkSession, name, frame.schema)
-    frame.write.saveAsTable(name, format="parquet", mode="append")
+    create_table(frame.sparkSession, name, frame.schema, partition_by=partition_by)
+    frame.write.saveAsTable(name, "parquet", "append", list(partition_by) or None)
+
+
+def partition_columns(spark: SparkSession, table: str) -> list[str]:
+    """The columns that ``table`` is partitioned by, outermost first."""
+    return [each.name for each in spark.catalog.listColumns(sql_name(table)) if each.isPartition]
 
 
 def register_folder(
