@@ -10,10 +10,10 @@ from millrace.functions.keys import surrogate_key
 from millrace.operators.joins import lookup_join
 from millrace.operators.layout import Compaction, compact, write_sized
 from millrace.operators.ordering import first_per_key, with_next
-from millrace.operators.statistics import analyze
+from millrace.operators.statistics import analyze, analyze_partition
 from millrace.plans.concurrency import concurrently
 from millrace.plans.slices import asc
-from millrace.sources.catalog import register_folder, scratch_database
+from millrace.sources.catalog import append_to_table, register_folder, scratch_database
 from millrace.sources.connectors import Connector
 from millrace.sources.formats import replace_partitions, write_folder
 from millrace.sources.tables import TABLE_SCHEMAS, read_table, row_address, table_path, with_address
@@ -90,6 +90,16 @@ def replace_days(events: DataFrame, path: str, table: str) -> DataFrame:
     return register_folder(events.sparkSession, table, path, dated.schema, ["dt"])
 
 
+def load_analyzed_days(events: DataFrame, table: str, day: str | None = None) -> None:
+    """Append ``events`` to a catalog table partitioned by ``dt``, and record its statistics.
+
+    With a ``day`` such as ``2025-03-01``, only that day's events are added and analyzed.
+    """
+    dated, chosen = _dated(events), {"dt": day} if day else {}
+    append_to_table(dated.where(F.col("dt") == day) if day else dated, table, ["dt"])
+    analyze_partition(events.sparkSession, table, **chosen)
+
+
 def events_star_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the star schema from the raw events and return it joined back together."""
     database, output = scratch_database(spark, "star"), scratch_folder(spark, "star")

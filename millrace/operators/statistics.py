@@ -1,19 +1,23 @@
 """Table and column statistics, recorded in the catalog where the optimizer finds them."""
 
+import re
 from datetime import datetime, timezone
 from functools import partial
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from millrace.plans.concurrency import concurrently
 from millrace.session import overridden
-from millrace.sources.catalog import sql_name, sql_text
+from millrace.sources.catalog import partition_columns, sql_name, sql_text
 from millrace.sources.literals import literal_rows
 
 # The relative standard deviation of the distinct counts.
 DISTINCT_COUNT_ERROR = 0.035
 
+# How the catalog names a null partition value.
+_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 _TIME_TYPES = (T.DateType, T.TimestampType, T.TimestampNTZType)
 _ANALYZABLE_TYPES = (T.NumericType, T.StringType, T.BinaryType, T.BooleanType, *_TIME_TYPES)
 _REPORT_SCHEMA = (
@@ -33,12 +37,40 @@ def analyze(spark: SparkSession, *tables: str) -> None:
         concurrently(spark, [partial(spark.sql, statement(table)) for table in tables])
 
 
-def analyze_partition(spark: SparkSession, table: str, **values: object) -> None:
-    """Record the rows and bytes of the partitions with these column ``values``, and of no other."""
-    chosen = ", ".join(f"{sql_name(key)} = {sql_text(str(value))}" for key, value in values.items())
+def analyze_partition(spark: SparkSession, table: str, /, **values: object) -> None:
+    """Record the rows and bytes of the partitions with these column ``values``, by default all.
+
+    No other partition is read or changed. Spark cannot single out the partition of a null value,
+    which is analyzed whenever its column is left open.
+    """
+    if None in values.values():
+        raise ValueError("A null partition cannot be named: leave its column out instead")
+    open_keys = [sql_name(key) for key in partition_columns(spark, table) if key not in values]
+    chosen = ", ".join([*_equalities(values), *open_keys])
     spark.sql(f"ANALYZE TABLE {sql_name(table)} PARTITION ({chosen}) COMPUTE STATISTICS")
 
 
+def recorded_partition_statistics(spark: SparkSession, table: str) -> DataFrame:
+    """Each partition's values as text, and its ``row_count`` and ``size_bytes`` in the catalog.
+
+    The table is not read. The figures are null where :func:`analyze_partition` has not run.
+    """
+    keys, name = partition_columns(spark, table), sql_name(table)
+
+    def recorded(folder: str) -> tuple:
+        values = [unquote(part.partition("=")[2]) for part in folder.split("/")]
+        chosen = ", ".join(_equalities(dict(zip(keys, values, strict=True))))
+        text = _describe(spark, f"{name} PARTITION ({chosen})").get("Partition Statistics", "")
+        figures = {unit: int(number) for number, unit in re.findall(r"(\d+) (\w+)", text)}
+        known = (None if value == _NULL_PARTITION else value for value in values)
+        return *known, figures.get("rows"), figures.get("bytes")
+
+    folders = spark.sql(f"SHOW PARTITIONS {name}").collect()
+    rows = concurrently(spark, [partial(recorded, folder) for (folder,) in folders])
+    columns = [f"{sql_name(key)} string" for key in keys]
+    return literal_rows(spark, rows, ", ".join([*columns, "row_count bigint, size_bytes bigint"]))
+
+
 def recorded_statistics(spark: SparkSession, table: str) -> DataFrame:
     """What :func:`analyze` recorded, one row per column. The table is not read again.
 
@@ -64,6 +96,10 @@ def recorded_statistics(spark: SparkSession, table: str) -> DataFrame:
     return literal_rows(spark, rows, _REPORT_SCHEMA)
 
 
+def _equalities(values: dict[str, object]) -> list[str]:
+    return [f"{sql_name(key)} = {sql_text(str(value))}" for key, value in values.items()]
+
+
 def _scalar_fields(spark: SparkSession, table: str) -> list[T.StructField]:
     schema = spark.table(table).schema
     return [field for field in schema if isinstance(field.dataType, _ANALYZABLE_TYPES)]
