@@ -15,9 +15,11 @@ from millrace.jobs import (
     product_views,
     retail,
     web_logs,
+    window_history,
     word_counts,
 )
-from millrace.operators import layout
+from millrace.jobs.current_orders import CurrentOrders
+from millrace.operators import layout, migration, statistics
 from millrace.operators.loading import BulkLoad, IncrementalTable, OnError, validate
 from millrace.sources.catalog import append_to_table, create_database
 from millrace.sources.connectors import Connector
@@ -25,6 +27,8 @@ from millrace.sources.formats import store, write_folder
 from millrace.sources.listing import list_folder
 from millrace.sources.relational import Database
 from millrace.sources.text import read_lines, read_numbered_lines, read_whole_files, store_text
+from millrace.streaming.topics import open_topic
+from millrace.streaming.windows import Windows
 
 
 def key_values(pairs: Sequence[str]) -> dict[str, str]:
@@ -209,6 +213,39 @@ def copy_table(
     Connector(to_format, options=key_values(to_options)).write(rows, mode)
 
 
+def migrate_database(
+    spark: SparkSession, source: str, target: str, tables: str = "*", location: str | None = None
+) -> DataFrame:
+    """Copy the new and changed partitions of a database's matching tables, and verify them."""
+    create_database(spark, target, location)
+    return migration.migrate_database(spark, source, tables, target)
+
+
+def analyze_partitions(spark: SparkSession, table: str, partition: Sequence[str] = ()) -> DataFrame:
+    """Record rows and bytes of the partitions named as KEY=VALUE, by default all, and show all."""
+    statistics.analyze_partition(spark, table, **key_values(partition))
+    return statistics.recorded_partition_statistics(spark, table)
+
+
+def correct_counts(
+    spark: SparkSession,
+    source: str,
+    table: str,
+    output: str,
+    topic: str = "events",
+    window: str = "5 minutes",
+    watermark: str = "10 minutes",
+) -> DataFrame:
+    """Recount a topic, repair the dated window counts at a path, and store the corrections."""
+    messages, windows = open_topic(source, topic).read(spark), Windows(window, watermark=watermark)
+    return store(window_history.correct_counts(messages, table, windows), output, mode="append")
+
+
+def show_current_orders(spark: SparkSession, table: str) -> DataFrame:
+    """Show the totals that current-orders keeps at a path, also while it runs."""
+    return CurrentOrders(spark, table).read()
+
+
 COMMANDS = (
     list_queries,
     query,
@@ -238,4 +275,8 @@ COMMANDS = (
     verify_copy,
     import_table,
     copy_table,
+    migrate_database,
+    analyze_partitions,
+    correct_counts,
+    show_current_orders,
 )

@@ -8,6 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 from millrace.jobs import (
     clickstream,
     event_windows,
+    framed_clickstream,
     framed_events,
     ingestion,
     product_views,
@@ -15,7 +16,9 @@ from millrace.jobs import (
     shop_orders,
     web_logs,
 )
+from millrace.jobs.current_orders import CurrentOrders
 from millrace.jobs.events import timed_events
+from millrace.operators.framing import frame_json
 from millrace.sources.registry import Registry
 from millrace.sources.relational import Database, LookupTable
 from millrace.sources.tables import TABLE_SCHEMAS, stream_parquet
@@ -85,6 +88,23 @@ def daily_summaries(
     )
 
 
+def enriched_summaries(
+    spark: SparkSession,
+    source: str,
+    registry: str,
+    profiles: str,
+    output: str,
+    run: Run,
+    topic: str = "framed_events",
+    refresh_every: int = clickstream.REFRESH_EVERY,
+) -> Queries:
+    """Keep each user's country and daily summary, from frames, in Parquet and a keyed table."""
+    frames, schemas = _open_events(spark, source, topic, registry)
+    return framed_clickstream.start_enriched_summaries(
+        frames.stream(spark, run), schemas, spark.read.parquet(profiles), output, run, refresh_every
+    )
+
+
 def publish_totals(
     spark: SparkSession,
     source: str,
@@ -168,10 +188,15 @@ def encode_events(
     topic: str = "events",
     target_topic: str = "framed_events",
     version: int = 1,
+    json_body: bool = False,
 ) -> Queries:
-    """Publish valid JSON events to another topic as schema-tagged binary messages."""
+    """Publish valid JSON events as schema-tagged Avro, or every message with its JSON body."""
     schema = Registry.load(spark.read.parquet(registry)).version(framed_events.SUBJECT, version)
-    frames = framed_events.frame_events(open_topic(source, topic).stream(spark, run), schema)
+    messages = open_topic(source, topic).stream(spark, run)
+    if json_body:
+        frames = frame_json(messages, schema.schema_id)
+    else:
+        frames = framed_events.frame_events(messages, schema)
     return [publish_stream(frames, open_topic(target, target_topic, "binary"), run)]
 
 
@@ -182,11 +207,12 @@ def decode_frames(
     output: str,
     run: Run,
     topic: str = "framed_events",
+    json_body: bool = False,
 ) -> Queries:
-    """Decode schema-tagged binary events, quarantining the broken ones."""
+    """Decode schema-tagged events with an Avro or a JSON body, quarantining the broken ones."""
     messages = open_topic(source, topic, "binary").stream(spark, run)
     schemas = Registry.load(spark.read.parquet(registry))
-    return [framed_events.start_decoding(messages, schemas, output, run)]
+    return [framed_events.start_decoding(messages, schemas, output, run, json_body)]
 
 
 def count_views(
@@ -221,6 +247,13 @@ def orders_by_item(
     return [KeyedTable(spark, table, ["item"]).maintain(totals, run)]
 
 
+def current_orders(
+    spark: SparkSession, source: str, table: str, run: Run, topic: str = "orders"
+) -> Queries:
+    """Keep totals per item at a path, taking amended and cancelled orders back out."""
+    return [CurrentOrders(spark, table).maintain(open_topic(source, topic).stream(spark, run), run)]
+
+
 def publish_item_changes(
     spark: SparkSession,
     source: str,
@@ -300,6 +333,7 @@ COMMANDS = (
     window_counts,
     country_counts,
     daily_summaries,
+    enriched_summaries,
     publish_totals,
     user_states,
     archive,
@@ -311,6 +345,7 @@ COMMANDS = (
     count_views,
     push_orders,
     orders_by_item,
+    current_orders,
     publish_item_changes,
     match_payments,
     relay_orders,
