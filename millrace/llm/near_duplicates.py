@@ -96,14 +96,20 @@ def _profile_distinct_texts(
     firsts = copies.where(F.col("doc_id") == F.col("class_id"))
     text_bytes = firsts.agg(F.sum("bytes")).first()[0] or 0
     packs = max(math.ceil(text_bytes / _TEXT_BYTES_PER_PACK), shuffle_width(docs.sparkSession))
+    return weighted_minhash.profiles(keep(pack_texts(docs, firsts, packs)), packs, similarity, keep)
+
+
+def pack_texts(docs: DataFrame, chosen: DataFrame, packs: int) -> DataFrame:
+    """One ``text`` for each ``doc_id`` of ``chosen``, dealt into ``packs`` by a single shuffle."""
+    # Spark would move a semi join ahead of the dealing, and shuffle all texts for each of the two.
+    texts, ids = (side.repartition(packs, "doc_id") for side in (docs, chosen.select("doc_id")))
     place = F.row_number().over(Window.partitionBy("doc_id").orderBy(F.desc("digest")))
-    texts = (
-        _with_digest(docs.repartition(packs, "doc_id").join(firsts, "doc_id", "semi"))
+    return (
+        _with_digest(texts.join(ids, "doc_id"))
         .withColumn("place", place)
         .where(F.col("place") == 1)
         .select("doc_id", "text", F.spark_partition_id().alias("pack"))
     )
-    return weighted_minhash.profiles(keep(texts), packs, similarity, keep)
 
 
 def _relabel(members: DataFrame, components: DataFrame) -> DataFrame:
