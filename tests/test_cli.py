@@ -88,6 +88,8 @@ def test_commands_that_show_a_report(command, tmp_path, capsys, database, line,
     [
         "country-counts --source $event_topic --profiles $user_profiles --output @out $database",
         "daily-summaries --source $event_topic --output @out $database",
+        "enriched-summaries --source $framed_topic --registry $schema_versions"
+        " --profiles $user_profiles --output @out",
         "publish-totals --source $event_topic --target @out $database",
         "user-states --source $event_topic --table @out",
         "archive --source $event_topic --output @out",
@@ -138,6 +140,40 @@ def test_grades_are_joined_and_documents_indexed(frame, command, tmp_path):
     assert text_lines(tmp_path / "index") == ["a\tdoc_10", "b\tdoc_2,doc_10"]
 
 
+def test_current_orders_are_kept_and_shown(command, inbox, capsys):
+    inbox.deliver('{"item": "pen", "price": 2}', '{"item": "ink", "price": 3}', key="a")
+    command("current-orders --source @inbox --table @view --checkpoint @progress --once")
+    command("show-current-orders --table @view")
+    shown = capsys.readouterr().out.replace(" ", "")
+    assert "|ink|1|3.0|" in shown and "pen" not in shown
+
+
+def test_corrections_are_stored(spark, command, inbox, tmp_path):
+    inbox.deliver(event(1), event(15))
+    (tmp_path / "counts").mkdir()
+    command("correct-counts --source @inbox --table @counts --output @out")
+    assert_rows(spark.read.parquet(f"{tmp_path}/out").select("old_count", "new_count"), [(0, 1)])
+
+
+def test_a_migrated_partition_is_analyzed(frame, command, database, capsys):
+    frame("n int, dt string", (1, "a"), (2, "b")).write.saveAsTable(
+        f"{database}.days", partitionBy="dt"
+    )
+    command(f"migrate-database --source {database} --target {database}_copy --location @copy")
+    command(f"analyze-partitions --table {database}_copy.days --partition dt=a")
+    shown = capsys.readouterr().out.replace(" ", "")
+    assert all(row in shown for row in ('|days|{"dt":"b"}|created|1|', "|a|1|", "|b|NULL|NULL|"))
+
+
+def test_json_bodies_are_framed_and_checked(spark, command, inbox, data_root, tmp_path):
+    inbox.deliver(event(1), event(2, value="5"))
+    options = f"--registry {data_root}/sf0.001/schema_versions.parquet --json-body --once"
+    command(f"encode-events --source @inbox --target @frames --checkpoint @one {options}")
+    command(f"decode-frames --source @frames --output @out --checkpoint @two {options}")
+    consumed = spark.read.parquet(f"{tmp_path}/out").select("status", "id")
+    assert_rows(consumed, [("ok", "e1"), ("bad_field", None)])
+
+
 def test_queries_are_listed_with_their_purpose(command, capsys):
     command("list-queries")
     assert "word_count_lower: How often each word occurs" in capsys.readouterr().out
