@@ -1,16 +1,26 @@
 """64-bit fingerprints of words and of runs of words, for many texts at once."""
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 
-from millrace.llm.arrays import ArrowColumn, from_binary, offsets_of, ranges
+from millrace.llm.arrays import (
+    ArrowColumn,
+    from_binary,
+    offsets_of,
+    ranges,
+    starts_run,
+    text_portions,
+)
 
 _SPACE = 0x20
 # 2^64 divided by the golden ratio, and the multipliers of the SplitMix64 generator.
 GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 _SCRAMBLERS = (np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB))
 _FIRST_BYTES = np.array([(1 << 8 * count) - 1 for count in range(9)], np.uint64)
+# So much text that its working arrays stay in the processor's cache.
+_PIECE_BYTES = 128 * 1024
 
 
 def scramble(values: np.ndarray) -> np.ndarray:
@@ -25,14 +35,37 @@ def scramble(values: np.ndarray) -> np.ndarray:
 
 def run_fingerprints(fingerprints: np.ndarray, width: int) -> np.ndarray:
     """A fingerprint of every ``width`` consecutive ``fingerprints``."""
-    count = max(len(fingerprints) - width + 1, 0)
-    combined = np.zeros(count, np.uint64)
-    for shift in range(width):
-        combined *= GOLDEN
-        combined += fingerprints[shift : shift + count]
+    if not 0 < width <= len(fingerprints):
+        return np.zeros(max(len(fingerprints) - width + 1, 0), np.uint64)
+    # The runs double in length with each binary digit of the width.
+    combined, length = fingerprints, 1
+    for digit in f"{width:b}"[1:]:
+        scale = np.uint64(pow(int(GOLDEN), length, 2**64))
+        combined, length = combined[:-length] * scale + combined[length:], 2 * length
+        if digit == "1":
+            combined, length = combined[:-1] * GOLDEN + fingerprints[length:], length + 1
     return scramble(combined)
 
 
+def equal_groups(fingerprints: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The places of each fingerprint that occurs twice or more, ascending, and their offsets."""
+    # Sorting values is much faster than sorting indices, so the places ride in the lowest bits.
+    low = np.uint64((1 << len(fingerprints).bit_length()) - 1)
+    tagged = fingerprints.view(np.uint64) & ~low
+    tagged |= np.arange(len(tagged), dtype=np.uint64)
+    tagged.sort()
+    places = (tagged[_has_equal_neighbor(tagged | low)] & low).view(np.int64)
+    places = places[np.argsort(fingerprints.view(np.uint64)[places], kind="stable")]
+    places = places[_has_equal_neighbor(fingerprints[places])]
+    return places, np.append(np.flatnonzero(starts_run(fingerprints[places])), len(places))
+
+
+def _has_equal_neighbor(values: np.ndarray) -> np.ndarray:
+    new = starts_run(values)
+    new[:-1] &= new[1:]
+    return ~new
+
+
 def deal(fingerprints: np.ndarray, buckets: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Group ``fingerprints`` into ``buckets``, to be shuffled as one row of arrays for each.
 
@@ -45,6 +78,13 @@ def deal(fingerprints: np.ndarray, buckets: int) -> tuple[np.ndarray, np.ndarray
     return used, offsets_of(counts[used]), order
 
 
+def word_edges(data: np.ndarray) -> np.ndarray:
+    """The start and the end of each word in the bytes ``data``, as two rows."""
+    inside = np.zeros(len(data) + 2, bool)
+    inside[1:-1] = (data != _SPACE) & ((data < 0x09) | (data > 0x0D))
+    return np.flatnonzero(inside[1:] != inside[:-1]).reshape(-1, 2).T.copy()
+
+
 @dataclass(frozen=True)
 class Words:
     """The words of some texts, as ranges of ``data``. ``offsets`` groups them by text."""
@@ -60,10 +100,14 @@ class Words:
         data, bounds = from_binary(texts)
         # A space ends each text, and eight more let any word be read eight bytes at a time.
         data = np.insert(data, np.append(bounds[1:], [len(data)] * 8), _SPACE)
-        inside = (data != _SPACE) & ((data < 0x09) | (data > 0x0D))
-        starts, ends = np.flatnonzero(np.diff(inside, prepend=False)).reshape(-1, 2).T.copy()
+        starts, ends = word_edges(data)
         return cls(data, starts, ends, np.searchsorted(starts, bounds + np.arange(len(bounds))))
 
+    @classmethod
+    def in_pieces(cls, texts: ArrowColumn) -> Iterator["Words"]:
+        """The words of a few ``texts`` at a time, which is faster than all at once."""
+        return (cls.of(texts[rows]) for rows in text_portions(texts, _PIECE_BYTES))
+
     @property
     def counts(self) -> np.ndarray:
         """The number of words in each text."""
@@ -99,3 +143,11 @@ class Words:
         runs = np.maximum(counts - width + 1, 0)
         starts = ranges(offsets_of(counts)[:-1], runs)
         return run_fingerprints(values, width)[starts].view(np.int64), runs
+
+
+def text_windows(
+    texts: ArrowColumn, width: int, pad: bool = False
+) -> tuple[np.ndarray, np.ndarray]:
+    """The :meth:`Words.windows` of one or more ``texts``."""
+    fingerprints, runs = zip(*(words.windows(width, pad) for words in Words.in_pieces(texts)))
+    return np.concatenate(fingerprints), np.concatenate(runs)

@@ -155,7 +155,8 @@ def _tiles(members: DataFrame, block_shingles: int, keep: Keep) -> DataFrame:
     """The members of buckets with several classes, without shingles, once for each of their tiles.
 
     A bucket's strays, the texts outside its largest class, fill its first blocks, and that class
-    fills the rest. A tile pairs a block of strays with itself or with any later block.
+    fills the rest. A tile pairs a block of strays with itself or with any later block. Strays that
+    are all of one class have nothing to settle among themselves, and meet only the largest class.
     """
     load = (F.size("shingles") + _ROW_LOAD).alias("load")
     members = keep(members.select("doc_id", "class_id", "shared", "total", "signature", load))
@@ -168,17 +169,19 @@ def _tiles(members: DataFrame, block_shingles: int, keep: Keep) -> DataFrame:
             F.max(F.struct("load", "class_id"))["class_id"].alias("largest"),
             F.ceil(F.max("load") / block_shingles).alias("largest_blocks"),
             F.ceil((F.sum("load") - F.max("load")) / block_shingles).alias("stray_blocks"),
+            F.count("*").alias("classes"),
         )
         .where(F.col("stray_blocks") > 0)
     )
     strays, rest, draw = F.col("stray_blocks"), F.col("largest_blocks"), F.xxhash64("doc_id")
     is_stray = F.col("class_id") != F.col("largest")
     block = F.when(is_stray, F.pmod(draw, strays)).otherwise(strays + F.pmod(draw, rest))
+    first_partner = F.when(is_stray & (F.col("classes") == 2), strays).otherwise(0)
     partners = F.when(is_stray, strays + rest).otherwise(strays)
     return (
         entries.join(mixed, ["band", "key"])
         .withColumn("block", block)
-        .withColumn("partner", F.explode(F.sequence(F.lit(0), partners - 1)))
+        .withColumn("partner", F.explode(F.sequence(first_partner, partners - 1)))
         .withColumn("first_block", F.least("block", "partner"))
         .withColumn("second_block", F.greatest("block", "partner"))
         .select(*_TILE, "block", "doc_id", "class_id", "shared", "total", "signature")

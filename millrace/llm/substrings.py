@@ -13,7 +13,6 @@ import math
 from bisect import bisect_right
 from collections.abc import Iterable, Iterator
 from functools import partial
-from itertools import count
 from typing import NamedTuple
 
 import numpy as np
@@ -22,20 +21,37 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from millrace.llm import columns
-from millrace.llm.arrays import from_lists, ranges, starts_run, text_portions, to_lists, to_numpy
-from millrace.llm.fingerprints import Words, deal, run_fingerprints, scramble
+from millrace.llm.arrays import (
+    ArrowColumn,
+    from_binary,
+    offsets_of,
+    ranges,
+    text_portions,
+    to_binary,
+    to_numpy,
+)
+from millrace.llm.fingerprints import (
+    Words,
+    deal,
+    equal_groups,
+    run_fingerprints,
+    scramble,
+    text_windows,
+    word_edges,
+)
 from millrace.plans.barrier import evaluate_once
 from millrace.plans.sizing import shuffle_width
 from millrace.workspace import intermediates, materialize
 
 # The text whose windows make up one bucket of the index, which one task sorts in memory.
 _TEXT_BYTES_PER_BUCKET = 8 * 1024**2
+_MIN_LINK_TASKS = 32
 
+# Numbers are shuffled as bytes, which Spark copies whole. Arrays it converts element by element.
+_ENTRY = {"fingerprints": np.int64, "doc_ids": np.int64, "blocks": np.int32}
+_PACKED_LINK = np.dtype([("doc_id", np.int64), ("source_id", np.int64), ("block", np.int32)])
 _LINK = "doc_id bigint, source_id bigint, block int"
-_LINKS = f"links array<struct<{_LINK}>>"
-_INDEX_ROW = (
-    f"bucket int, fingerprints array<bigint>, doc_ids array<bigint>, blocks array<int>, {_LINKS}"
-)
+_INDEX_ROW = "bucket int, fingerprints binary, doc_ids binary, blocks binary, links binary"
 _PARSE = (
     "text string, n_words bigint, n_removed bigint,"
     " factors array<struct<start bigint, length bigint, source_id bigint, source_start bigint>>"
@@ -82,21 +98,24 @@ def remove_repeats(docs: DataFrame, window: int = 20, block_words: int = 256) ->
     rows = columns.boxed(docs, doc_id=F.col("doc_id").cast("bigint"))
     rows = rows.join(references.hint("merge"), "doc_id", "left")
     parsed = evaluate_once(rows, "parse", _parse(window, "doc_id", "row.text", "reference"))
-    names = ("text", "n_words", "n_removed", "factors")
-    return columns.unboxed(parsed, **{name: F.col("parse")[name] for name in names})
+    added = {name: F.col("parse")[name] for name in ("n_words", "n_removed", "factors")}
+    return columns.unboxed(parsed, text=F.coalesce("parse.text", "row.text"), **added)
 
 
 def _block_links(texts: DataFrame, window: int, block_words: int) -> DataFrame:
     """For each document, blocks that between them hold an earlier copy of all its repeats."""
+    spark = texts.sparkSession
     text_bytes = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    buckets = max(math.ceil(text_bytes / _TEXT_BYTES_PER_BUCKET), shuffle_width(texts.sparkSession))
+    buckets = max(math.ceil(text_bytes / _TEXT_BYTES_PER_BUCKET), shuffle_width(spark))
     index = texts.mapInArrow(partial(_index_rows, window, block_words, buckets), _INDEX_ROW)
     index = index.repartitionById(buckets, "bucket")
-    # The windows of one passage lie in many buckets, each of which finds the same link.
+    # The windows of one passage lie in many buckets, each of which finds the same link. Every
+    # bucket sends a row to every task that merges links, so those follow the cores, not the text.
+    tasks = max(spark.sparkContext.defaultParallelism, _MIN_LINK_TASKS)
     found = index.groupBy("bucket").applyInArrow(
-        lambda bucket: _bucket_links(bucket, buckets), f"bucket bigint, {_LINKS}"
+        lambda bucket: _bucket_links(bucket, tasks), "task int, links binary"
     )
-    return found.groupBy("bucket").applyInArrow(lambda rows: _distinct(_unpack(rows)), _LINK)
+    return found.repartitionById(tasks, "task").mapInArrow(_link_rows, _LINK).distinct()
 
 
 def _index_rows(
@@ -109,52 +128,64 @@ def _index_rows(
     """
     for batch in batches:
         for rows in text_portions(batch["text"]):
-            fingerprints, counts = Words.of(batch["text"][rows]).windows(window)
+            fingerprints, counts = text_windows(batch["text"][rows], window)
             doc_ids = np.repeat(to_numpy(batch["doc_id"][rows]), counts)
             blocks = (ranges(0, counts) // block_words).astype(np.int32)
             repeats, links = _link_repeats(fingerprints, doc_ids, blocks)
 
-            entries = [np.delete(values, repeats) for values in (fingerprints, doc_ids, blocks)]
-            used, offsets, order = deal(entries[0], buckets)
-            packed = [to_lists(values[order], offsets) for values in entries]
+            indexed = np.delete(np.arange(len(fingerprints)), repeats)
+            used, offsets, order = deal(fingerprints[indexed], buckets)
+            order = indexed[order]
+            packed = [_pack(values[order], offsets) for values in (fingerprints, doc_ids, blocks)]
             shares = np.linspace(0, len(links), len(used) + 1).astype(int)
-            names = ["bucket", "fingerprints", "doc_ids", "blocks", "links"]
+            names = ["bucket", *_ENTRY, "links"]
             yield pa.record_batch([np.int32(used), *packed, _pack(links, shares)], names)
 
 
-def _bucket_links(bucket: pa.Table, buckets: int) -> pa.Table:
-    """The links of one bucket of the index, packed anew by the bucket of their document."""
-    entries = [from_lists(bucket[name])[0] for name in ("fingerprints", "doc_ids", "blocks")]
-    links = pa.concat_tables([_link_repeats(*entries)[1], _unpack(bucket)])
-    used, offsets, order = deal(scramble(to_numpy(links["doc_id"]).view(np.uint64)), buckets)
-    return pa.table({"bucket": used, "links": _pack(links.take(order), offsets)})
+def _bucket_links(bucket: pa.Table, tasks: int) -> pa.Table:
+    """The links of one bucket of the index, packed anew by the task of their document."""
+    entries = [_unpack(bucket[name], dtype) for name, dtype in _ENTRY.items()]
+    links = np.concatenate([_link_repeats(*entries)[1], _unpack(bucket["links"], _PACKED_LINK)])
+    used, offsets, order = deal(scramble(links["doc_id"].view(np.uint64)), tasks)
+    return pa.table({"task": np.int32(used), "links": _pack(links.take(order), offsets)})
+
+
+def _link_rows(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """A row for each packed link, but for those that repeat within a portion."""
+    for batch in batches:
+        for rows in text_portions(batch["links"]):
+            links = _unpack(batch["links"][rows], _PACKED_LINK)
+            yield from _distinct(*(links[name] for name in _PACKED_LINK.names)).to_batches()
 
 
-def _pack(links: pa.Table, offsets: np.ndarray) -> pa.Array:
-    fields = [column.combine_chunks() for column in links.columns]
-    return to_lists(pa.StructArray.from_arrays(fields, links.column_names), offsets)
+def _pack(values: np.ndarray, offsets: np.ndarray) -> pa.Array:
+    return to_binary(values.view(np.uint8), offsets * values.itemsize).cast(pa.binary())
 
 
-def _unpack(rows: pa.Table) -> pa.Table:
-    return pa.Table.from_struct_array(rows["links"].combine_chunks().flatten())
+def _unpack(packed: ArrowColumn, dtype: np.dtype) -> np.ndarray:
+    return from_binary(packed)[0].view(dtype)
 
 
-def _distinct(links: pa.Table) -> pa.Table:
+def _distinct(doc_ids: np.ndarray, source_ids: np.ndarray, blocks: np.ndarray) -> pa.Table:
+    links = pa.table([doc_ids, source_ids, blocks], _PACKED_LINK.names)
     return links.group_by(links.column_names, use_threads=False).aggregate([])
 
 
 def _link_repeats(
     fingerprints: np.ndarray, doc_ids: np.ndarray, blocks: np.ndarray
-) -> tuple[np.ndarray, pa.Table]:
+) -> tuple[np.ndarray, np.ndarray]:
     """The entries that repeat a fingerprint, and links from their documents to its first block."""
-    order = np.argsort(fingerprints)
-    new = starts_run(fingerprints[order])
-    shared = order[~(new & np.roll(new, -1))]
-    shared = shared[np.lexsort((blocks[shared], doc_ids[shared], fingerprints[shared]))]
-    is_first = starts_run(fingerprints[shared])
-    repeats, firsts = shared[~is_first], shared[is_first][np.cumsum(is_first)[~is_first] - 1]
-    links = {"doc_id": doc_ids[repeats], "source_id": doc_ids[firsts], "block": blocks[firsts]}
-    return repeats, _distinct(pa.table(links))
+    shared, offsets = equal_groups(fingerprints)
+    sizes, is_first = np.diff(offsets), np.ones(len(shared), bool)
+    for key in (doc_ids[shared], blocks[shared], shared):
+        least = np.minimum.reduceat(np.where(is_first, key, np.iinfo(key.dtype).max), offsets[:-1])
+        is_first &= key == np.repeat(least, sizes)
+    repeats, firsts = shared[~is_first], np.repeat(shared[is_first], sizes - 1)
+    found = _distinct(doc_ids[repeats], doc_ids[firsts], blocks[firsts])
+    links = np.empty(len(found), _PACKED_LINK)
+    for name in _PACKED_LINK.names:
+        links[name] = to_numpy(found[name])
+    return repeats, links
 
 
 def _references(texts: DataFrame, links: DataFrame, window: int, block_words: int) -> DataFrame:
@@ -180,17 +211,19 @@ def _references(texts: DataFrame, links: DataFrame, window: int, block_words: in
 
 
 def _parse(window: int, doc_id: str, text: str, reference: str) -> Column:
+    """The parse of each row. Its ``text`` is null where no reference calls for a change."""
     factor_lists = pa.list_(pa.struct([(name, pa.int64()) for name in Factor._fields]))
 
     @F.arrow_udf(_PARSE)
     def parse(doc_ids: pa.Array, texts: pa.Array, references: pa.Array) -> pa.Array:
-        n_words = np.concatenate([Words.of(texts[rows]).counts for rows in text_portions(texts)])
+        n_words = np.concatenate([words.counts for words in Words.in_pieces(texts)])
         n_removed = np.zeros_like(n_words)
-        kept, factors = texts.cast(pa.binary()).to_pylist(), [[]] * len(texts)
+        texts, kept, factors = texts.cast(pa.binary()), [None] * len(texts), [[]] * len(texts)
         for row in np.flatnonzero(to_numpy(references.is_valid())):
+            document = Passage(doc_ids[row].as_py(), 0, texts[row].as_py())
             blocks = [Passage(**block) for block in references[row].as_py()]
-            factors[row] = factorize(Passage(doc_ids[row].as_py(), 0, kept[row]), blocks, window)
-            kept[row], n_removed[row] = _cut_out(kept[row], factors[row])
+            factors[row] = factorize(document, blocks, window)
+            kept[row], n_removed[row] = _cut_out(document.text, factors[row])
         kept = pa.array(kept, pa.binary()).view(pa.string())
         return pa.StructArray.from_arrays(
             [kept, n_words, n_removed, pa.array(factors, factor_lists)],
@@ -206,19 +239,15 @@ def factorize(document: Passage, reference: list[Passage], window: int) -> list[
     A factor runs for as long as its source agrees. Windows that straddle its end may have
     another source, so the parse resumes at the first of them, and factors can overlap.
     """
-    passages, words, begins = [*reference, document], [], []
-    for passage in passages:
-        begins.append(len(words))
-        # Each passage ends in a mark that equals nothing else, which stops every factor.
-        words += [*passage.text.split(), object()]
-    codes = np.fromiter(map({}.setdefault, words, count(1)), np.uint64, len(words))
-    fingerprints = run_fingerprints(scramble(codes), window)
-    _, firsts, group = np.unique(fingerprints, return_index=True, return_inverse=True)
-    sources = firsts[group]
+    passages = [*reference, document]
+    codes, begins = _word_codes([passage.text for passage in passages])
+    shared, offsets = equal_groups(run_fingerprints(scramble(codes), window))
+    sources = np.arange(len(codes))
+    sources[shared] = np.repeat(shared[offsets[:-1]], np.diff(offsets))
     repeats = np.flatnonzero(sources < np.arange(len(sources)))
 
     factors, position = [], begins[-1]
-    while (upcoming := np.searchsorted(repeats, position)) < len(repeats):
+    while (upcoming := repeats.searchsorted(position)) < len(repeats):
         start = int(repeats[upcoming])
         source = int(sources[start])
         length = _agreement(codes[start:], codes[source:])
@@ -231,6 +260,22 @@ def factorize(document: Passage, reference: list[Passage], window: int) -> list[
     return factors
 
 
+def _word_codes(texts: list[bytes]) -> tuple[np.ndarray, list[int]]:
+    """A number for each word of ``texts`` that only equal words share, and where each text begins.
+
+    Each text ends in a mark that equals nothing else, which stops every factor.
+    """
+    marked = [text + b" | " for text in texts]
+    data = np.frombuffer(b"".join(marked), np.uint8)
+    edges = word_edges(data)
+    words_and_gaps = to_binary(data, edges.ravel("F"))
+    codes = to_numpy(words_and_gaps.dictionary_encode().indices)[::2].astype(np.uint64)
+    bounds = edges[0].searchsorted(offsets_of([len(text) for text in marked]))
+    codes += len(texts)
+    codes[bounds[1:] - 1] = np.arange(len(texts))
+    return codes, bounds[:-1].tolist()
+
+
 def _agreement(later: np.ndarray, earlier: np.ndarray) -> int:
     """The length of the common beginning, found in time proportional to that length."""
     reach = 64
@@ -241,9 +286,10 @@ def _agreement(later: np.ndarray, earlier: np.ndarray) -> int:
 
 def _cut_out(text: bytes, factors: list[Factor]) -> tuple[bytes, int]:
     """``text`` without the words of ``factors`` and the space after them, and their number."""
-    starts = Words.of(pa.array([text])).starts
-    removed = np.zeros(len(starts), bool)
+    starts = np.append(word_edges(np.frombuffer(text, np.uint8))[0], len(text))
+    pieces, n_removed, next_word, next_byte = [], 0, 0, 0
     for factor in factors:
-        removed[factor.start : factor.start + factor.length] = True
-    kept = np.repeat(np.append(True, ~removed), np.diff(starts, prepend=0, append=len(text)))
-    return np.frombuffer(text, np.uint8)[kept].tobytes(), int(removed.sum())
+        first, next_word = max(factor.start, next_word), factor.start + factor.length
+        pieces.append(text[next_byte : starts[first]])
+        n_removed, next_byte = n_removed + next_word - first, starts[next_word]
+    return b"".join([*pieces, text[next_byte:]]), n_removed

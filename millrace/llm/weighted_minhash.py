@@ -28,7 +28,7 @@ from millrace.llm.arrays import (
     to_lists,
     to_numpy,
 )
-from millrace.llm.fingerprints import GOLDEN, Words, deal, scramble
+from millrace.llm.fingerprints import GOLDEN, deal, scramble, text_windows
 from millrace.workspace import Keep
 
 SAMPLES_PER_BAND = 4
@@ -142,7 +142,7 @@ def profiles(texts: DataFrame, buckets: int, similarity: Similarity, keep: Keep)
 
 def _term_counts(texts: ArrowColumn, width: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The distinct shingles of each text, ascending, with their counts and offsets."""
-    shingles, lengths = Words.of(texts).windows(width, pad=True)
+    shingles, lengths = text_windows(texts, width, pad=True)
     offsets = offsets_of(lengths)
     for start, end in pairwise(offsets):
         shingles[start:end].sort()

@@ -2,15 +2,17 @@
 
 import random
 
+import numpy as np
 import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from millrace.llm.fingerprints import Words
+from millrace.llm.fingerprints import GOLDEN, Words, equal_groups, run_fingerprints, scramble
 from millrace.llm.substrings import Factor, Passage, factorize, remove_repeats
+from millrace.session import overridden
 from tests.llm.corpus import DOCS, ODD_TEXTS, prose, words_of
-from tests.support import assert_rows
+from tests.support import assert_rows, finished_stages
 
 
 def kept_words(texts: dict[int, str | None], window: int) -> dict[int, list[str]]:
@@ -80,6 +82,48 @@ def test_an_empty_table_stays_empty(frame):
     assert remove_repeats(frame(DOCS)).isEmpty()
 
 
+def test_shuffled_rows_grow_no_faster_than_the_buckets_of_the_index(spark, frame, tmp_path):
+    texts = [" ".join(prose(200, seed)) for seed in range(300)]
+    for first_id in (0, len(texts)):
+        frame(DOCS, *enumerate(texts, first_id)).coalesce(1).write.parquet(str(tmp_path), "append")
+
+    def shuffled_rows(buckets: int) -> int:
+        width = {"spark.sql.shuffle.partitions": str(buckets)}
+        with overridden(spark, width), finished_stages(spark) as stages:
+            result = remove_repeats(spark.read.parquet(str(tmp_path))).select("doc_id", "n_removed")
+            assert_rows(result, [(doc_id, 200 * (doc_id >= 300)) for doc_id in range(600)])
+        return sum(stage.shuffleWriteRecords() for stage in stages)
+
+    assert shuffled_rows(160) < 4 * shuffled_rows(40)
+
+
+def test_no_factor_runs_from_one_passage_into_the_next():
+    reference = [Passage(1, 0, b"a b |"), Passage(2, 0, b""), Passage(3, 0, b"| c d")]
+    assert factorize(Passage(4, 0, b" a b | | | | c d"), reference, 3) == [
+        Factor(0, 3, 1, 0),
+        Factor(3, 3, 4, 2),
+        Factor(5, 3, 3, 0),
+    ]
+
+
+@settings(max_examples=200)
+@given(st.lists(st.integers(-4, 4) | st.sampled_from([-(2**63), 2**40, 2**63 - 1]), max_size=40))
+def test_groups_hold_exactly_the_equal_fingerprints(values):
+    places, offsets = equal_groups(np.array(values, np.int64))
+    found = [places[start:end].tolist() for start, end in zip(offsets, offsets[1:])]
+    groups = [[place for place, v in enumerate(values) if v == value] for value in set(values)]
+    assert sorted(found) == sorted(group for group in groups if len(group) > 1)
+
+
+@settings(max_examples=200)
+@given(st.lists(st.integers(0, 2**64 - 1), max_size=40), st.integers(0, 23))
+def test_the_fingerprint_of_a_run_is_a_polynomial_of_its_words(values, width):
+    runs = [values[start : start + width] for start in range(len(values) - width + 1)]
+    sums = [sum(v * int(GOLDEN) ** i for i, v in enumerate(run[::-1])) % 2**64 for run in runs]
+    found = run_fingerprints(np.array(values, np.uint64), width)
+    assert found.tolist() == scramble(np.array(sums, np.uint64)).tolist()
+
+
 @settings(max_examples=200)
 @given(st.lists(st.none() | st.text("ab\0é \n", max_size=60), min_size=1, max_size=6))
 def test_words_have_equal_fingerprints_exactly_if_they_are_equal(texts):

@@ -5,7 +5,8 @@ import json
 import math
 import time
 from collections import Counter
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from datetime import datetime, timedelta
 from itertools import groupby
 from pathlib import Path
@@ -14,10 +15,12 @@ import duckdb
 import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
+from millrace.workspace import unique_name
+
 MESSAGE_SCHEMA = pa.schema(
     {
         "partition_no": pa.int32(),
@@ -106,6 +109,22 @@ def largest_partition_share(result: DataFrame) -> float:
     return max(sizes.values()) / sizes.total()
 
 
+@contextmanager
+def finished_stages(spark: SparkSession) -> Iterator[list]:
+    """Gives a list that, after the block, holds the metrics of the stages that ran in it."""
+    context, tag, stages = spark.sparkContext, unique_name("stages"), []
+    context.addJobTag(tag)
+    try:
+        yield stages
+    finally:
+        context.removeJobTag(tag)
+    scheduler = context._jsc.sc()
+    scheduler.listenerBus().waitUntilEmpty()
+    jobs = map(context.statusTracker().getJobInfo, scheduler.statusTracker().getJobIdsForTag(tag))
+    numbers = {number for job in jobs for number in job.stageIds}
+    stages += map(scheduler.statusStore().lastStageAttempt, numbers)
+
+
 def forget_last_commit(checkpoint: str) -> None:
     """Leave a checkpoint as a crash just after the sink's write would, so the batch runs again."""
     commits = Path(checkpoint, "commits")
