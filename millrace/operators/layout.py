@@ -15,6 +15,7 @@ from millrace.functions.keys import key_bucket, row_hash
 from millrace.operators.ordering import with_row_number
 from millrace.plans.sizing import estimated_bytes, file_count, sample_of
 from millrace.plans.slices import SortKey, asc, plan_slices
+from millrace.session import overridden, unset_settings
 from millrace.sources import filesystem
 from millrace.sources.formats import store, write_folder
 from millrace.sources.tables import row_address, with_address
@@ -27,6 +28,8 @@ MAX_PARTITIONS = 250_000
 _SIZE_TOLERANCE = 1.15
 _MIN_SIZING_ROWS = 1_000
 _MIN_CLUSTER_RANGES = 5
+# Spark sorts a task's rows by partition before writing, unless it may open a further file.
+_UNSORTED_WRITE = {"spark.sql.maxConcurrentOutputFileWriters": "2"}
 
 log = logging.getLogger(__name__)
 
@@ -50,11 +53,14 @@ def write_sized(
     """Overwrite ``path`` with Parquet files of about ``target_bytes``; return the stored rows.
 
     A partition that fits lies in one file. A larger one is written by one task per file, among
-    which its rows are dealt by the number ``spread_by``, by default a hash of their values.
+    which its rows are dealt by the number ``spread_by``, by default a hash of their values. A
+    task streams its rows into its file, so its memory does not grow with their unpacked size.
     """
     rows_per_file = _rows_per_file(frame, target_bytes)
     routed = _one_task_per_file(frame, partition_by, rows_per_file, spread_by)
-    return store(routed, path, mode="overwrite", partition_by=partition_by)
+    spark = frame.sparkSession
+    with overridden(spark, unset_settings(spark, _UNSORTED_WRITE)):
+        return store(routed, path, mode="overwrite", partition_by=partition_by)
 
 
 def compact(

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from millrace.functions.keys import key_bucket
 from millrace.operators import layout
 from millrace.plans.slices import asc
-from tests.support import assert_rows, rows_of
+from tests.support import assert_rows, finished_stages, rows_of
 
 
 def test_compaction_gives_a_small_partition_one_file_and_splits_a_large_one(spark, tmp_path):
@@ -24,6 +24,18 @@ def test_compaction_gives_a_small_partition_one_file_and_splits_a_large_one(spar
     assert (result.files_before, result.files_after) == (20, len(large) + 2)
 
 
+def test_compaction_does_not_hold_the_rows_of_a_file_in_memory(spark, tmp_path):
+    count, width, source = 100_000, 2_000, str(tmp_path / "source")
+    rows = spark.range(count).withColumns({"text": F.repeat(F.lit("x"), width), "part": F.lit(1)})
+    rows.write.parquet(source)
+
+    with finished_stages(spark) as stages:
+        result = layout.compact(spark, source, str(tmp_path / "target"), ["part"])
+    assert (result.files_after, result.rows.count()) == (1, count)
+    [writer] = [stage for stage in stages if stage.outputRecords() == count]
+    assert writer.peakExecutionMemory() + writer.memoryBytesSpilled() < count * width / 10
+
+
 def test_compaction_keeps_a_column_that_only_some_files_have(spark, frame, tmp_path):
     for rows in (frame("id int, old int", (1, 1)), frame("id int, new int", (2, 2))):
         rows.write.parquet(str(tmp_path / "source"), mode="append")
